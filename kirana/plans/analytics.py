@@ -44,7 +44,7 @@ def category_quarter_revenue(star: LenientStar) -> DataFrame:
         m.share_pct(F.col(_REV), year_total).alias("revenue_share_pct"),
         F.col(_REV),
     ).orderBy(
-        F.col("year").asc_nulls_first(), F.col("quarter").asc_nulls_first(), F.col(_REV).desc_nulls_last()
+        F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(), F.col(_REV).desc_nulls_last()
     ).drop(_REV)
 
 
@@ -68,7 +68,7 @@ def store_region_rank(star: LenientStar) -> DataFrame:
         "unique_customers", m.per_crore(_REV).alias("revenue_crore"), "profit_crore",
         "avg_margin", per_sqft.alias("revenue_per_sqft"), rank.cast("int").alias("rank_in_region"),
         F.col(_REV),
-    ).orderBy(F.col("region").asc_nulls_first(), F.col(_REV).desc_nulls_last()).drop(_REV)
+    ).orderBy(F.col("region").asc_nulls_last(), F.col(_REV).desc_nulls_last()).drop(_REV)
 
 
 def loyalty_segments(star: LenientStar) -> DataFrame:
@@ -135,7 +135,7 @@ def category_yoy(star: LenientStar) -> DataFrame:
     out = g.select("year", "category", "revenue_crore", "profit_crore", prev.alias("prev_year"))
     return out.select(
         "*", _growth(F.col("revenue_crore"), F.col("prev_year")).alias("yoy_growth")
-    ).orderBy(F.col("category").asc_nulls_first(), F.col("year").asc_nulls_first())
+    ).orderBy(F.col("category").asc_nulls_last(), F.col("year").asc_nulls_last())
 
 
 def monthly_rolling_revenue(star: LenientStar) -> DataFrame:
@@ -360,7 +360,7 @@ def price_band_category(star: LenientStar) -> DataFrame:
     return g.select(
         "price_band", "category", "transactions", "avg_revenue",
         m.per_crore(_REV).alias("revenue_crore"), "avg_margin", "return_rate", F.col(_REV),
-    ).orderBy(F.col("price_band").asc_nulls_first(), F.col(_REV).desc_nulls_last()).drop(_REV)
+    ).orderBy(F.col("price_band").asc_nulls_last(), F.col(_REV).desc_nulls_last()).drop(_REV)
 
 
 def festival_basket_uplift(star: LenientStar) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.operators.star import LenientStar
-from kirana.plans import analytics
+from kirana.plans import analytics, reports, views
 from kirana.sources.staging import read_staging
 
 
@@ -99,5 +99,112 @@ def promotion_lift_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     return analytics.promotion_lift_vs_baseline(lenient_star(spark, root))
 
 
+# ---- semantic views ------------------------------------------------------------
+
+def v_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return views.v_daily_sales(lenient_star(spark, root))
+
+
+def v_category_performance(spark: SparkSession, root: str) -> DataFrame:
+    return views.v_category_performance(lenient_star(spark, root))
+
+
+def v_store_performance(spark: SparkSession, root: str) -> DataFrame:
+    return views.v_store_performance(lenient_star(spark, root))
+
+
+def semantic_views_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Register the three views over the default star; one row per view with its row count."""
+    return views.publish_views(lenient_star(spark, root))
+
+
+# ---- console reports ---------------------------------------------------------------
+
+def report_yoy(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_yoy(lenient_star(spark, root))
+
+
+def report_region_format(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_region_format(lenient_star(spark, root))
+
+
+def report_festival(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_festival(lenient_star(spark, root))
+
+
+def report_loyalty_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_loyalty_share(lenient_star(spark, root))
+
+
+def report_quality(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_quality(lenient_star(spark, root))
+
+
+def report_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_kpis(lenient_star(spark, root))
+
+
+# ---- dashboard and workbook -----------------------------------------------------------
+
+def dash_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_kpis(lenient_star(spark, root))
+
+
+def dash_yearly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_yearly(lenient_star(spark, root))
+
+
+def dash_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_category(lenient_star(spark, root))
+
+
+def dash_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_monthly(lenient_star(spark, root))
+
+
+def dash_region(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_region(lenient_star(spark, root))
+
+
+def dash_promotion(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_promotion(lenient_star(spark, root))
+
+
+def dash_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_loyalty(lenient_star(spark, root))
+
+
+def dash_festival(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_festival(lenient_star(spark, root))
+
+
+def dash_price_band(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_price_band(lenient_star(spark, root))
+
+
+def dash_top_stores(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dash_top_stores(lenient_star(spark, root))
+
+
+def monthly_revenue_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_revenue_bands(reports.dash_monthly(lenient_star(spark, root)))
+
+
+def approx_monthly_revenue_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_monthly_revenue_bands(reports.dash_monthly(lenient_star(spark, root)))
+
+
+def category_margin_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_margin_bands(reports.dash_category(lenient_star(spark, root)))
+
+
+def promotion_discount_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reports.promotion_discount_bands(reports.dash_promotion(lenient_star(spark, root)))
+
+
+def loyalty_revenue_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.loyalty_revenue_mix(reports.dash_loyalty(lenient_star(spark, root)))
+
+
 def _date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
