@@ -406,3 +406,20 @@ def promotion_lift_vs_baseline(star: LenientStar, baseline: str = "No Promotion"
         m.rnd("_mean", 0).alias("avg_basket_size"),
         F.when(F.col("promotion_name") == baseline, F.lit(100.0).cast("double")).otherwise(lift).alias("lift_index"),
     ).orderBy(F.col("lift_index").desc_nulls_last(), "promotion_name")
+
+
+def tier_revenue(sales: DataFrame) -> DataFrame:
+    """Per loyalty tier: transactions, distinct customers, revenue and revenue share.
+
+    ``sales`` carries the tier and customer id each row is credited to.
+    """
+    g = sales.groupBy("loyalty_tier").agg(
+        m.rows().alias("transactions"),
+        m.distinct("customer_id").alias("customers"),
+        m.money_sum().alias(_REV),
+    )
+    total = F.sum(_REV).over(Window.partitionBy())
+    return g.select(
+        "loyalty_tier", "transactions", "customers", m.per_crore(_REV).alias("revenue_crore"),
+        m.share_pct(F.col(_REV), total).alias("share_pct"), F.col(_REV),
+    ).orderBy(F.col(_REV).desc_nulls_last()).drop(_REV)

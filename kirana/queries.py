@@ -12,10 +12,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from kirana.operators.star import LenientStar
+from pyspark.sql import functions as F
+
+from kirana.operators import dimensions as dims
+from kirana.operators import quality, scd
+from kirana.operators.facts import StrictStar, price_sales as _price_sales
+from kirana.operators.keys import assign_keys
+from kirana.operators.star import FACT_COLUMNS, LenientStar
+from kirana.functions import measures as m
 from kirana.plans import analytics, reports, views
-from kirana.sources.staging import read_staging
+from kirana.sources.staging import read_staging, read_table
+
+#: Run date of the strict load when none is given: the day after the calendar
+#: ends, so results do not change with the clock.
+DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 
 
 def lenient_star(spark: SparkSession, root: str) -> LenientStar:
@@ -206,5 +216,149 @@ def loyalty_revenue_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.loyalty_revenue_mix(reports.dash_loyalty(lenient_star(spark, root)))
 
 
-def _date(value: str | dt.date) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+# ---- dimension and fact builders ----------------------------------------------------
+
+def dim_customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return dims.dim_customer_snapshot(read_table(spark, root, "stg_customers"))
+
+
+def dim_customer_clean(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    return dims.dim_customer_clean(read_table(spark, root, "stg_customers"), run_date)
+
+
+def dim_product_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return dims.dim_product_snapshot(read_table(spark, root, "stg_products"))
+
+
+def dim_product_clean(spark: SparkSession, root: str) -> DataFrame:
+    return dims.dim_product_clean(read_table(spark, root, "stg_products"))
+
+
+def dim_store_build(spark: SparkSession, root: str) -> DataFrame:
+    return dims.dim_store(read_table(spark, root, "stg_stores"), read_table(spark, root, "region_map"))
+
+
+def dim_promotion_build(spark: SparkSession, root: str) -> DataFrame:
+    return dims.dim_promotion(read_table(spark, root, "promotions"))
+
+
+def dim_date_build(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension (it depends on no staging table)."""
+    return dims.dim_date(spark)
+
+
+def price_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _price_sales(read_staging(spark, root))
+
+
+def fact_sales_lenient(spark: SparkSession, root: str) -> DataFrame:
+    return lenient_star(spark, root).fact
+
+
+def strict_star(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> StrictStar:
+    return StrictStar(read_staging(spark, root), run_date)
+
+
+def fact_sales_strict(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    return strict_star(spark, root, run_date).fact
+
+
+def strict_rejects_by_reason(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    return strict_star(spark, root, run_date).rejects_by_reason()
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Gapless customer keys in natural-key order, assigned without a single-task sort."""
+    customers = read_table(spark, root, "stg_customers").select("src_customer_id", "etl_load_date")
+    return assign_keys(customers, ["src_customer_id", "etl_load_date"], "customer_key")
+
+
+# ---- data quality --------------------------------------------------------------------
+
+def dq_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_null_counts(read_table(spark, root, "stg_sales"), read_table(spark, root, "stg_customers"))
+
+
+def dq_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_duplicates(read_table(spark, root, "stg_sales"))
+
+
+def dq_negative_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_negative_revenue(read_table(spark, root, "stg_sales"))
+
+
+def dq_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_orphans(read_table(spark, root, "stg_sales"), read_table(spark, root, "stg_customers"))
+
+
+def dq_date_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_date_range(read_table(spark, root, "stg_sales"))
+
+
+def dq_gate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_gate(read_staging(spark, root))
+
+
+def staging_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.staging_column_profile(read_staging(spark, root))
+
+
+def dq_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Key and not-null checks over the default star."""
+    star = lenient_star(spark, root)
+    return quality.dq_constraints(star.dimensions(), star.fact)
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    star = lenient_star(spark, root)
+    return quality.table_inventory(star.staging, star.dimensions(), star.fact)
+
+
+def load_totals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_totals(lenient_star(spark, root).sales())
+
+
+# ---- type-2 customer history -------------------------------------------------------
+
+def _history(spark: SparkSession, root: str) -> tuple[LenientStar, scd.Scd2Result]:
+    star = lenient_star(spark, root)
+    if star.staging.changes is None:
+        raise ValueError(f"no customer_changes table under {root}")
+    return star, scd.scd2_apply(star.dim_customer, star.staging.changes)
+
+
+def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension with the change feed applied as type-2 history."""
+    return _history(spark, root)[1].dimension
+
+
+def scd_history(spark: SparkSession, root: str) -> DataFrame:
+    return scd.scd_history(_history(spark, root)[1].dimension)
+
+
+def scd_audit(spark: SparkSession, root: str) -> DataFrame:
+    return scd.scd_audit(_history(spark, root)[1].dimension)
+
+
+def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str]) -> DataFrame:
+    star, applied = _history(spark, root)
+    dim = applied.dimension
+    versions = scd.versions_for_lookup(star.dim_customer, dim)
+    default_row = dim.where(F.col("customer_key") == 1).select(*attrs).first()
+    default = default_row.asDict() if default_row is not None else {}
+    sales = star.sales(keys=["product", "store", "promotion"])
+    return scd.credit_versions(sales, versions, default, attrs)
+
+
+def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The default fact with each sale credited to the customer version valid on its date."""
+    rows = _point_in_time_sales(spark, root, {})
+    keyed = assign_keys(rows.select(*[c for c in FACT_COLUMNS if c != "sales_key"], "src_txn_id"),
+                        ["src_txn_id"], "sales_key")
+    return keyed.select(*FACT_COLUMNS)
+
+
+def tier_revenue_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue and customers per loyalty tier as held when each sale happened."""
+    rows = _point_in_time_sales(spark, root, {"loyalty_tier": "loyalty_tier", "customer_id": "customer_id"})
+    return analytics.tier_revenue(m.net(rows))

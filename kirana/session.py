@@ -8,6 +8,8 @@ so a hot customer, product or store id is split across tasks at run time.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the warehouse jobs were tuned with.  None is required for
@@ -29,8 +31,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
 
     The folder comes from ``SparkContext.getCheckpointDir()`` or, failing that,
-    the ``spark.checkpoint.dir`` setting.  No folder is invented here: on a
-    cluster only the operator knows which storage is shared.
+    the ``spark.checkpoint.dir`` setting.  On a cluster nothing is invented:
+    only the operator knows which storage is shared, so an unset folder is an
+    error.  A single-machine (``local``) session without one gets a fresh
+    folder of its own under the system temporary directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,9 +44,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage"
+            )
+        configured = tempfile.mkdtemp(prefix="kirana-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
