@@ -287,12 +287,17 @@ def fact_quality_scorecard(star: LenientStar) -> DataFrame:
     )
 
 
-def _kpis(sales: DataFrame) -> DataFrame:
+#: Relative standard deviation of the approximate distinct counts (HyperLogLog++).
+APPROX_RSD = 0.01
+
+
+def _kpis(sales: DataFrame, approximate: bool = False) -> DataFrame:
+    distinct = (lambda c: F.approx_count_distinct(c, APPROX_RSD)) if approximate else m.distinct
     g = sales.agg(
         m.rows().alias("total_transactions"),
-        m.distinct("customer_key").alias("unique_customers"),
-        m.distinct("store_key").alias("active_stores"),
-        m.distinct("product_key").alias("products_sold"),
+        distinct("customer_key").alias("unique_customers"),
+        distinct("store_key").alias("active_stores"),
+        distinct("product_key").alias("products_sold"),
         m.revenue_crore().alias("total_gmv_crore"),
         m.revenue_crore("gross_profit").alias("total_profit_crore"),
         m.margin().alias("avg_margin_pct"),
@@ -308,6 +313,12 @@ def executive_kpis(star: LenientStar) -> DataFrame:
     return _kpis(m.net(star.sales(keys=["customer", "store", "product"])))
 
 
+def approx_executive_kpis(star: LenientStar) -> DataFrame:
+    """Net executive KPIs with HyperLogLog++ distinct counts (about 1% standard
+    error), which need no shuffle of the distinct values on very large facts."""
+    return _kpis(m.net(star.sales(keys=["customer", "store", "product"])), approximate=True)
+
+
 def executive_kpis_with_returns(star: LenientStar) -> DataFrame:
     """One-row KPIs over all rows, so the return count and rate are real."""
     return _kpis(star.sales(keys=["customer", "store", "product"]))

@@ -60,6 +60,17 @@ def v_store_performance(star: LenientStar) -> DataFrame:
     )
 
 
+def approx_store_year_customers(star: LenientStar, rsd: float = 0.01) -> DataFrame:
+    """The store view with a HyperLogLog++ count of unique customers."""
+    return store_year_sales(star).groupBy(*STORE_VIEW_KEYS).agg(
+        m.rows().alias("transactions"),
+        m.revenue_crore().alias("revenue_crore"),
+        m.revenue_crore("gross_profit").alias("profit_crore"),
+        m.margin().alias("avg_margin_pct"),
+        F.approx_count_distinct("customer_key", rsd).alias("unique_customers"),
+    )
+
+
 def views(star: LenientStar) -> dict[str, DataFrame]:
     return {
         "v_daily_sales": v_daily_sales(star),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import dimensions as dims
+from kirana.jobs import warehouse as jobs
 from kirana.operators import quality, scd
 from kirana.operators.facts import StrictStar, price_sales as _price_sales
 from kirana.operators.keys import assign_keys
@@ -81,6 +82,14 @@ def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     return analytics.executive_kpis(lenient_star(spark, root))
 
 
+def approx_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_executive_kpis(lenient_star(spark, root))
+
+
+def approx_store_year_customers(spark: SparkSession, root: str) -> DataFrame:
+    return views.approx_store_year_customers(lenient_star(spark, root))
+
+
 def executive_kpis_with_returns(spark: SparkSession, root: str) -> DataFrame:
     return analytics.executive_kpis_with_returns(lenient_star(spark, root))
 
@@ -362,3 +371,39 @@ def tier_revenue_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue and customers per loyalty tier as held when each sale happened."""
     rows = _point_in_time_sales(spark, root, {"loyalty_tier": "loyalty_tier", "customer_id": "customer_id"})
     return analytics.tier_revenue(m.net(rows))
+
+
+# ---- loads and exports (each run writes into a fresh folder of its own) -----------------
+
+def staging_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed staging tables written from the exports under ``root``; returns the sales table."""
+    return jobs.staging_ingest(spark, root, jobs.run_folder(spark, "staging"))
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Default end-to-end load; returns the written fact."""
+    return jobs.warehouse_build(spark, read_staging(spark, root), jobs.run_folder(spark, "warehouse"))
+
+
+def warehouse_build_strict(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Strict end-to-end load (gate, cleaned dimensions, audit row, constraint report)."""
+    return jobs.warehouse_build_strict(
+        spark, read_staging(spark, root), jobs.run_folder(spark, "warehouse-strict"), run_date
+    )
+
+
+def etl_audit_row(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    return jobs.etl_audit_row(spark, read_staging(spark, root), jobs.run_folder(spark, "audit"), run_date)
+
+
+def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental run against a new fact location (so the whole backlog is new)."""
+    return jobs.incremental_sales_load(spark, read_staging(spark, root), jobs.run_folder(spark, "increment"))
+
+
+def reports_export(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.reports_export(spark, read_staging(spark, root), jobs.run_folder(spark, "reports"))
+
+
+def console_report(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.console_report(spark, read_staging(spark, root))
