@@ -131,6 +131,21 @@ class LenientStar:
             "dim_promotion": self.dim_promotion,
         }
 
+    def materialized(self) -> "LenientStar":
+        """Write the dimensions to the checkpoint folder so later plans (a
+        streaming query's static side, for one) read plain stored rows."""
+        for name in ("dim_customer", "dim_product", "dim_store", "dim_promotion"):
+            self.__dict__[name] = reliable_checkpoint(getattr(self, name))
+        return self
+
+    def over_sales(self, sales: DataFrame) -> "LenientStar":
+        """The same dimensions around another set of staged sales rows."""
+        other = LenientStar(self.staging.with_sales(sales), self.calendar, self.as_of)
+        for name in ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_promotion"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
     def _dim(self, name: str) -> _Dim:
         if name == "customer":
             return _Dim(self.dim_customer, "customer_key", "customer_id", "src_customer_id")

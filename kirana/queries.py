@@ -10,12 +10,14 @@ calls; the building blocks live in :mod:`kirana.operators` and
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import dimensions as dims
 from kirana.jobs import warehouse as jobs
+from kirana.streaming import loads as streams
 from kirana.operators import quality, scd
 from kirana.operators.facts import StrictStar, price_sales as _price_sales
 from kirana.operators.keys import assign_keys
@@ -407,3 +409,32 @@ def reports_export(spark: SparkSession, root: str) -> DataFrame:
 
 def console_report(spark: SparkSession, root: str) -> DataFrame:
     return jobs.console_report(spark, read_staging(spark, root))
+
+
+# ---- streaming (each run keeps its output and checkpoint in a fresh folder) ----------
+
+def _stream_folder(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    out = jobs.run_folder(spark, purpose)
+    return out, os.path.join(out, "_checkpoint")
+
+
+def stream_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the staged sales of ``root`` into the fact; returns all loaded rows."""
+    out, cp = _stream_folder(spark, "stream-fact")
+    return streams.stream_fact_load(read_staging(spark, root), os.path.join(root, "stg_sales.parquet"), out, cp)
+
+
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_folder(spark, "stream-daily")
+    return streams.stream_daily_sales(read_staging(spark, root), os.path.join(root, "stg_sales.parquet"), out, cp)
+
+
+def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_folder(spark, "stream-quality")
+    return streams.stream_quality_counts(spark, os.path.join(root, "stg_sales.parquet"), out, cp)
+
+
+def stream_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_folder(spark, "stream-history")
+    base = dims.dim_customer_snapshot(read_table(spark, root, "stg_customers"))
+    return streams.stream_customer_history(base, os.path.join(root, "customer_changes.parquet"), out, cp)
