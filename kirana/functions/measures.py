@@ -65,6 +65,25 @@ def count_pct(part, whole, digits: int = 2) -> Column:
     return rnd(div(num, dec(whole, 18, 0)), digits)
 
 
+def cents(c) -> Column:
+    """A DECIMAL(p,2) amount as whole cents (paise) in a BIGINT, exactly."""
+    return (_col(c) * F.lit(100).cast("decimal(3,0)")).cast("bigint")
+
+
+def ratio_half_up(num: Column, den: Column) -> Column:
+    """round(num / den) half away from zero for BIGINT operands with den > 0.
+
+    Integer arithmetic only: sign(num) * ((2|num| + den) div (2 den)).
+    """
+    q = F.call_function("div", F.abs(num) * 2 + den, den * 2)
+    return F.signum(num).cast("bigint") * q
+
+
+def hundredths_to_pct(q: Column) -> Column:
+    """A BIGINT count of hundredths as DECIMAL(6,2); null when it does not fit."""
+    return q.try_cast("decimal(8,0)") * F.lit("0.01").cast("decimal(2,2)")
+
+
 # ---- aggregate expressions -------------------------------------------------
 
 def rows() -> Column:

@@ -20,7 +20,8 @@ from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
 from kirana.operators.keys import assign_keys
 from kirana.operators.lookup import sized_join
-from kirana.operators.star import FACT_COLUMNS, batch_id
+from kirana.functions.measures import hundredths_to_pct
+from kirana.operators.star import FACT_COLUMNS, batch_id, margin_hundredths
 from kirana.session import reliable_checkpoint
 from kirana.sources.staging import Staging
 
@@ -31,9 +32,8 @@ REJECT_REASONS = (
 
 
 def strict_margin(revenue: Column, profit: Column) -> Column:
-    """100 x profit / revenue at 2 dp as DECIMAL(6,2)."""
-    raw = F.round(F.try_divide(profit * F.lit(100).cast("decimal(3,0)"), revenue), 2)
-    return raw.try_cast("decimal(6,2)")
+    """100 x profit / revenue at 2 dp as DECIMAL(6,2) (revenue is positive here)."""
+    return hundredths_to_pct(margin_hundredths(revenue, profit)).try_cast("decimal(6,2)")
 
 
 @dataclass

@@ -6,23 +6,21 @@ rows are range-partitioned and sorted on the natural key (a tie-breaker column
 spreads a hot key or a block of identical rows over several partitions), the
 sorted result is checkpointed so its partitions are fixed, each partition is
 counted, and every row's key is its partition's running offset plus its
-position inside the partition.  Only one row per partition reaches the small
-offset table, which is broadcast back.
+position inside the partition.  Only one number per partition reaches the
+driver; the offsets travel back inside the plan as a literal array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.session import reliable_checkpoint
 
 _TIE = "_kirana_tie"
 _PID = "_kirana_pid"
-_POS = "_kirana_pos"
-_OFF = "_kirana_off"
 
 # monotonically_increasing_id() packs the partition index above the low 33 bits.
 _POSITION_BITS = 33
@@ -46,25 +44,35 @@ def assign_keys(
 
     Rows that tie on ``order_by`` get consecutive keys in an unspecified order.
     The key column comes first in the result.  Eager: the sorted rows are
-    written to the session's checkpoint folder.
+    written to the session's checkpoint folder, and one count per partition
+    (a list as long as the partition count) comes back to the driver, where
+    the running offsets are taken.  The result carries ``row_count`` so
+    callers can size joins without counting again.
     """
     spec = sort_spec(order_by)
     ordered = df.withColumn(_TIE, F.monotonically_increasing_id()).orderBy(*spec, F.col(_TIE))
     ordered = reliable_checkpoint(ordered.drop(_TIE))
 
-    pid = F.spark_partition_id().cast("long")
-    tagged = ordered.select(
-        "*",
-        pid.alias(_PID),
-        (F.monotonically_increasing_id() - F.shiftleft(pid, _POSITION_BITS)).alias(_POS),
+    pid = F.spark_partition_id()
+    sizes = dict(
+        ordered.groupBy(pid.alias(_PID)).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
-    # One row per partition: the running offsets are a tiny, bounded table.
-    sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
-    keyed = tagged.join(F.broadcast(offsets), _PID)
-    key_col = (F.lit(start).cast("long") + F.col(_OFF) + F.col(_POS)).alias(key)
-    return keyed.select(key_col, *[F.col(c) for c in df.columns])
+    parts = ordered.rdd.getNumPartitions()
+    offsets, running = [], 0
+    for p in range(parts):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"), pid + 1)
+    pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)
+    key_col = (F.lit(start).cast("long") + offset + pos).alias(key)
+    keyed = ordered.select(key_col, *[F.col(c) for c in df.columns])
+    keyed.row_count = running
+    return keyed
+
+
+def known_rows(df: DataFrame) -> int | None:
+    """Row count recorded by :func:`assign_keys`, if ``df`` came straight from it."""
+    return getattr(df, "row_count", None)
 
 
 def next_key_start(df: DataFrame, key: str) -> int:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -30,10 +31,11 @@ from pyspark.sql import functions as F
 
 from kirana import schemas
 from kirana.functions import calendar as cal_fn
+from kirana.functions import measures as m
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
-from kirana.operators.keys import assign_keys
-from kirana.operators.lookup import sized_join
+from kirana.operators.keys import assign_keys, known_rows
+from kirana.operators.lookup import broadcast_row_limit, sized_join
 from kirana.session import reliable_checkpoint
 from kirana.sources.staging import Staging
 
@@ -59,10 +61,17 @@ def batch_id(sale_date: Column) -> Column:
     return F.concat_ws("", F.lit("BATCH_"), F.date_format(sale_date, "yyyy-MM"))
 
 
+def margin_hundredths(revenue: Column, profit: Column) -> Column:
+    """100 x profit / revenue in hundredths of a percent, rounded half away from
+    zero, for positive revenue; computed on whole paise in BIGINT arithmetic so
+    the per-row work stays out of wide-decimal division."""
+    return m.ratio_half_up(m.cents(profit) * 10000, m.cents(revenue))
+
+
 def lenient_margin(revenue: Column, profit: Column) -> Column:
-    """100 x profit / revenue at 2 dp when revenue is positive, else 0."""
-    raw = F.round(F.try_divide(profit * F.lit(100).cast("decimal(3,0)"), revenue), 2)
-    return F.when(revenue > 0, raw).otherwise(F.lit(0)).try_cast("decimal(6,2)")
+    """100 x profit / revenue at 2 dp when revenue is positive, else 0 (DECIMAL(6,2))."""
+    pct = m.hundredths_to_pct(margin_hundredths(revenue, profit))
+    return F.when(revenue > 0, pct).otherwise(F.lit(0)).try_cast("decimal(6,2)")
 
 
 def calendar_date(sale_date: Column, cal: Calendar) -> Column:
@@ -131,6 +140,20 @@ class LenientStar:
             "dim_promotion": self.dim_promotion,
         }
 
+    def prepare(self, names) -> "LenientStar":
+        """Build the named dimensions (``customer``, ``product``, ...) at once.
+
+        Each build is a few small Spark jobs; running them from separate
+        driver threads lets the scheduler overlap them instead of queueing.
+        """
+        todo = [f"dim_{n}" for n in names if f"dim_{n}" not in self.__dict__]
+        if len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                built = dict(zip(todo, pool.map(lambda n: getattr(type(self), n).func(self), todo)))
+            for name, df in built.items():
+                self.__dict__.setdefault(name, df)
+        return self
+
     def materialized(self) -> "LenientStar":
         """Write the dimensions to the checkpoint folder so later plans (a
         streaming query's static side, for one) read plain stored rows."""
@@ -158,13 +181,15 @@ class LenientStar:
         raise ValueError(f"unknown dimension {name!r}")
 
     # ---- lookups -----------------------------------------------------------
-    def _lookup(self, name: str, attrs: dict[str, str]) -> tuple[DataFrame, dict]:
-        """One row per natural id: the highest key carrying it and its attributes.
-
-        Also returns the key-1 row's attributes, the fallback of unknown ids.
-        """
+    def _lookup_table(self, name: str) -> tuple[DataFrame, dict]:
+        """One row per natural id: the highest key carrying it with all its
+        attributes (checkpointed once per star), plus the key-1 row's
+        attributes, the fallback of unknown ids."""
+        cache = self.__dict__.setdefault("_lookups", {})
+        if name in cache:
+            return cache[name]
         d = self._dim(name)
-        cols = list(attrs)
+        cols = [c for c in d.table.columns if c not in (d.key,)]
         best = F.max(F.struct(F.col(d.key), *[F.col(c) for c in cols])).alias("_best")
         lookup = (
             d.table.where(F.col(d.natural).isNotNull())
@@ -176,17 +201,25 @@ class LenientStar:
                 *[F.col(f"_best.{c}").alias(f"_lk_{c}") for c in cols],
             )
         )
-        default = {}
-        if cols:
-            row = d.table.where(F.col(d.key) == DEFAULT_MEMBER_KEY).select(*cols).first()
-            default = row.asDict() if row is not None else {c: None for c in cols}
-        return lookup, default
+        lookup = reliable_checkpoint(lookup)
+        row = d.table.where(F.col(d.key) == DEFAULT_MEMBER_KEY).select(*cols).first()
+        default = row.asDict() if row is not None else {c: None for c in cols}
+        cache[name] = (lookup, default)
+        return cache[name]
+
+    def _lookup(self, name: str, attrs: dict[str, str]) -> tuple[DataFrame, dict]:
+        lookup, default = self._lookup_table(name)
+        return lookup.select("_lk_id", "_lk_key", *[f"_lk_{c}" for c in attrs]), default
 
     def _attach(self, df: DataFrame, name: str, attrs: dict[str, str]) -> DataFrame:
         d = self._dim(name)
         lookup, default = self._lookup(name, attrs)
         types = {f.name: f.dataType for f in d.table.schema.fields}
-        joined = sized_join(df, lookup, d.fact_id, "_lk_id", "left")
+        # A lookup has at most one row per dimension row, so a dimension whose
+        # size is already known decides the join without counting again.
+        rows = known_rows(d.table)
+        small = None if rows is None else rows <= broadcast_row_limit(df.sparkSession)
+        joined = sized_join(df, lookup, d.fact_id, "_lk_id", "left", broadcast=small)
         matched = F.col("_lk_key").isNotNull()
         extra = [
             F.when(matched, F.col("_lk_key")).otherwise(F.lit(DEFAULT_MEMBER_KEY)).cast("long").alias(d.key)
@@ -218,6 +251,7 @@ class LenientStar:
         for k in keys:
             if wanted.get(k) is None:
                 wanted[k] = []
+        self.prepare([n for n, v in wanted.items() if v is not None])
         for name in ("promotion", "store", "product", "customer"):
             if wanted[name] is not None:
                 df = self._attach(df, name, _attr_map(wanted[name]))

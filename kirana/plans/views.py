@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.functions import calendar as cal_fn
 from kirana.functions import measures as m
 from kirana.operators.star import LenientStar
 
@@ -17,9 +18,10 @@ VIEW_NAMES = ("v_daily_sales", "v_category_performance", "v_store_performance")
 
 def v_daily_sales(star: LenientStar) -> DataFrame:
     """Per calendar day with sales: transactions, units, revenue, profit, margin, returns."""
-    keys = ["full_date", "year", "month_name", "quarter", "is_weekend", "is_festival_month"]
-    sales = star.sales(date=keys)
-    return sales.groupBy(*keys).agg(
+    # Every other day attribute is a function of the date: group on the date
+    # alone and derive the labels from the few aggregated rows.
+    sales = star.sales(date=["full_date"])
+    g = sales.groupBy("full_date").agg(
         m.rows().alias("transactions"),
         m.units().alias("units_sold"),
         m.rnd(F.sum("gross_revenue"), 2).alias("gross_revenue"),
@@ -27,6 +29,9 @@ def v_daily_sales(star: LenientStar) -> DataFrame:
         m.margin().alias("avg_margin_pct"),
         F.sum(F.col("return_flag").cast("bigint")).alias("returns"),
     )
+    day = cal_fn.attributes(F.col("full_date"), star.calendar)
+    labels = [day[c].alias(c) for c in ("year", "month_name", "quarter", "is_weekend", "is_festival_month")]
+    return g.select("full_date", *labels, *[c for c in g.columns if c != "full_date"])
 
 
 def v_category_performance(star: LenientStar) -> DataFrame:

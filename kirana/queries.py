@@ -31,9 +31,37 @@ from kirana.sources.staging import read_staging, read_table
 DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 
 
-def lenient_star(spark: SparkSession, root: str) -> LenientStar:
-    """The default star over the staging tables under ``root``."""
-    return LenientStar(read_staging(spark, root))
+_BUILT_STARS: dict[tuple, LenientStar] = {}
+
+
+def _staging_signature(root: str) -> tuple | None:
+    """Identity of the staging files under a local ``root`` (path, size, mtime)."""
+    if not os.path.isdir(root):
+        return None
+    entries = []
+    for name in sorted(os.listdir(root)):
+        path = os.path.join(root, name)
+        st = os.stat(path)
+        entries.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(entries)
+
+
+def lenient_star(spark: SparkSession, root: str, reuse: bool = True) -> LenientStar:
+    """The default star over the staging tables under ``root``.
+
+    Its dimensions are built once per session and staging state: a later
+    report over the same unchanged files reuses the checkpointed dimensions,
+    as reports over a loaded warehouse would.
+    """
+    signature = _staging_signature(root) if reuse else None
+    if signature is None:
+        return LenientStar(read_staging(spark, root))
+    key = (spark.sparkContext.applicationId, os.path.abspath(root), signature)
+    star = _BUILT_STARS.get(key)
+    if star is None:
+        star = LenientStar(read_staging(spark, root))
+        _BUILT_STARS[key] = star
+    return star
 
 
 def category_quarter_revenue(spark: SparkSession, root: str) -> DataFrame:
