@@ -18,6 +18,21 @@ from pyspark.sql.types import StructType
 from kirana import schemas
 
 
+#: CSV options for staging files: headed, text kept exactly (padding is data
+#: that quality checks must see), empty fields read as null.
+CSV_OPTIONS = {
+    "header": True,
+    "inferSchema": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a headed CSV export that keeps leading and trailing spaces."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
 class MissingColumnError(ValueError):
     """A staging export lacks a declared column."""
 
@@ -54,12 +69,7 @@ def read_table(
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        raw = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
     else:
         raise ValueError(f"unsupported staging format {fmt!r}")
     return bind_schema(raw, schema, name)
