@@ -116,3 +116,23 @@ def test_point_in_time_crediting(spark):
         (42, "2021-01-01", "DEFAULT"),  # unknown id: key 1's attributes
         (0, "2021-01-01", "DEFAULT"),
     ])
+
+
+def test_day_by_day_replay_equals_one_pass(spark, tmp_path):
+    from kirana.jobs.history import replay_days
+
+    changes = _changes(spark, CHANGES)
+    out = str(tmp_path / "replay")
+    replayed = replay_days(spark, _base(spark), changes, out)
+    at_once = scd.scd2_apply(_base(spark), changes).dimension
+
+    def shown(df):
+        cols = [c for c in df.columns if c != "customer_key"]
+        return sorted(map(tuple, df.select(*cols).collect()), key=str)
+
+    assert shown(replayed) == shown(at_once)
+    # A rerun resumes from the committed days and changes nothing.
+    again = replay_days(spark, _base(spark), changes, out)
+    assert shown(again) == shown(at_once)
+    per_customer = again.groupBy("customer_id").agg(F.sum("is_current").alias("c")).collect()
+    assert all(r.c == 1 for r in per_customer)
