@@ -4,8 +4,8 @@ incremental fact loads, audit logging and report export.
 Every writer overwrites whole tables (or appends only committed batches), so
 a rerun after a stop part-way yields the same contents.  The fact is laid out
 by ``etl_batch_id`` (one folder per sale month); a month holding a large share
-of the rows is spread over several writer tasks by a hash bucket of its key
-instead of landing in one task.
+of the rows is split over several writer tasks by adaptive execution's
+rebalancing instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from kirana.sources.staging import Staging, read_table
 
 STAGING_TABLES = ("stg_sales", "stg_customers", "stg_products", "stg_stores")
 DIMENSION_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_promotion")
-#: Writer tasks a single sale month may be spread over.
-BATCH_WRITE_BUCKETS = 8
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,11 +49,15 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
 
 
 def write_fact(fact: DataFrame, root: str, name: str = "fact_sales", mode: str = "overwrite") -> str:
-    """Write the fact partitioned by ``etl_batch_id``, sorted by date and key inside files."""
+    """Write the fact partitioned by ``etl_batch_id``, sorted by date and key inside files.
+
+    The rebalance hint groups rows by month for few files per folder while
+    adaptive execution splits a month too large for one task and merges
+    small ones.
+    """
     path = _table(root, name)
-    bucket = F.pmod(F.xxhash64("sales_key"), F.lit(BATCH_WRITE_BUCKETS))
     (
-        fact.repartition("etl_batch_id", bucket)
+        fact.hint("rebalance", "etl_batch_id")
         .sortWithinPartitions("etl_batch_id", "date_key", "sales_key")
         .write.mode(mode)
         .partitionBy("etl_batch_id")

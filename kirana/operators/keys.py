@@ -50,7 +50,11 @@ def assign_keys(
     callers can size joins without counting again.
     """
     spec = sort_spec(order_by)
-    ordered = df.withColumn(_TIE, F.monotonically_increasing_id()).orderBy(*spec, F.col(_TIE))
+    # Never fewer sort partitions than the input has splits, so a large table
+    # is not squeezed into the default shuffle width.
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    ordered = tagged.repartitionByRange(parts, *spec, F.col(_TIE)).sortWithinPartitions(*spec, F.col(_TIE))
     ordered = reliable_checkpoint(ordered.drop(_TIE))
 
     pid = F.spark_partition_id()
