@@ -4,7 +4,8 @@ Each ``sql/<report>.sql`` file is the report written in DuckDB SQL over the
 staging tables (registered as views under their own names).  Files that start
 with a comma, or that read ``star``, ``fact`` or a ``dim_`` relation, continue
 the common table expressions of ``sql/lenient_star.sql``, the default star
-written in SQL.  Tests run both engines and compare.
+written in SQL; files that read ``applied`` also get ``sql/type2_history.sql``,
+the change feed applied as type-2 history.  Tests run both engines and compare.
 """
 
 from __future__ import annotations
@@ -14,18 +15,22 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 STAR_PRELUDE = "lenient_star"
+HISTORY_PRELUDE = "type2_history"
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != STAR_PRELUDE)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in (STAR_PRELUDE, HISTORY_PRELUDE))
 
 
 def statement(name: str) -> str:
     """The complete DuckDB statement for report ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     code = "\n".join(ln for ln in body.splitlines() if not ln.lstrip().startswith("--")).strip()
-    uses_star = code.startswith(",") or re.search(r"\b(FROM|JOIN)\s+(star|fact|dim_\w+)\b", code)
+    uses_history = re.search(r"\b(FROM|JOIN)\s+applied\b", code)
+    uses_star = uses_history or code.startswith(",") or re.search(r"\b(FROM|JOIN)\s+(star|fact|dim_\w+)\b", code)
     if not uses_star:
         return body
     prelude = (SQL_DIR / f"{STAR_PRELUDE}.sql").read_text()
+    if uses_history:
+        prelude += (SQL_DIR / f"{HISTORY_PRELUDE}.sql").read_text()
     return prelude + ("" if code.startswith(",") else "\n") + body
