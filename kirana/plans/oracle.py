@@ -26,7 +26,7 @@ def statement(name: str) -> str:
     """The complete DuckDB statement for report ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     code = "\n".join(ln for ln in body.splitlines() if not ln.lstrip().startswith("--")).strip()
-    uses_history = re.search(r"\b(FROM|JOIN)\s+applied\b", code)
+    uses_history = re.search(r"\b(FROM|JOIN)\s+applied\b", code) is not None
     uses_star = uses_history or code.startswith(",") or re.search(r"\b(FROM|JOIN)\s+(star|fact|dim_\w+)\b", code)
     if not uses_star:
         return body
