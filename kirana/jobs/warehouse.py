@@ -70,6 +70,36 @@ def read_fact(spark: SparkSession, root: str, name: str = "fact_sales") -> DataF
     return spark.read.parquet(_table(root, name)).select(*FACT_COLUMNS)
 
 
+# ---- warehouse layout ------------------------------------------------------------------
+
+#: Tables of each warehouse layer with their declared schemas.
+LAYERS = {
+    "staging": {"stg_customers": schemas.STG_CUSTOMERS, "stg_products": schemas.STG_PRODUCTS,
+                "stg_stores": schemas.STG_STORES, "stg_sales": schemas.STG_SALES},
+    "dimensions": {"dim_date": schemas.DIM_DATE, "dim_customer": schemas.DIM_CUSTOMER,
+                   "dim_product": schemas.DIM_PRODUCT, "dim_store": schemas.DIM_STORE,
+                   "dim_promotion": schemas.DIM_PROMOTION},
+    "facts": {"fact_sales": schemas.FACT_SALES},
+    "analytics": {"etl_audit_log": schemas.ETL_AUDIT_LOG},
+}
+
+
+def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Create the four layers as folders of empty, typed Parquet tables.
+
+    Existing tables are left untouched, so this is safe to run before every
+    load.  Returns ``layer, table_name, path`` for each table.
+    """
+    rows = []
+    for layer, tables in LAYERS.items():
+        for name, schema in tables.items():
+            path = os.path.join(root, layer, name)
+            if _existing(spark, path) is None:
+                spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            rows.append((layer, name, path))
+    return spark.createDataFrame(rows, "layer string, table_name string, path string")
+
+
 # ---- ingest ------------------------------------------------------------------------
 
 def staging_ingest(spark: SparkSession, source_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:

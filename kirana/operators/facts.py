@@ -10,6 +10,7 @@ in :mod:`kirana.operators.star`.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -92,8 +93,19 @@ class StrictStar:
              "promotion_name", "promotion_key"),
         ]
 
+    def prepare(self) -> "StrictStar":
+        """Build every dimension the strict load needs, concurrently."""
+        todo = [n for n in ("dim_customer", "dim_product", "dim_store", "dim_promotion") if n not in self.__dict__]
+        if todo:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                built = dict(zip(todo, pool.map(lambda n: getattr(type(self), n).func(self), todo)))
+            for name, df in built.items():
+                self.__dict__.setdefault(name, df)
+        return self
+
     def fact_rows(self) -> DataFrame:
         """Strict fact rows before sales keys are assigned."""
+        self.prepare()
         df = self.staging.sales.where((F.col("gross_revenue") > 0) & (F.col("quantity") > 0))
         for _, lookup, col, key in self._matches():
             joined = sized_join(df, lookup, col, "_m_id", "inner")
@@ -115,6 +127,14 @@ class StrictStar:
         keyed = assign_keys(self.fact_rows(), ["src_txn_id"], "sales_key")
         return keyed.select(*FACT_COLUMNS)
 
+    def share_dimensions(self, other) -> "StrictStar":
+        """Reuse the date, store and promotion dimensions of another star over
+        the same staging tables (both loads build them the same way)."""
+        for name in ("dim_date", "dim_store", "dim_promotion"):
+            if name in other.__dict__:
+                self.__dict__.setdefault(name, other.__dict__[name])
+        return self
+
     def rejects_by_reason(self) -> DataFrame:
         """Each staged row's first failing check, counted per reason.
 
@@ -122,6 +142,7 @@ class StrictStar:
         dimension, so no staged row is multiplied; 'loaded' counts rows that
         yield at least one strict fact row.
         """
+        self.prepare()
         df = self.staging.sales.select(
             "sale_date", "src_customer_id", "src_product_id", "src_store_id", "promotion_name",
             "gross_revenue", "quantity",

@@ -295,7 +295,10 @@ def fact_sales_lenient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strict_star(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> StrictStar:
-    return StrictStar(read_staging(spark, root), run_date)
+    """The strict star; it shares the date, store and promotion dimensions of
+    the default star already built for the same staging folder, if any."""
+    default = lenient_star(spark, root)
+    return StrictStar(default.staging, run_date).share_dimensions(default)
 
 
 def fact_sales_strict(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

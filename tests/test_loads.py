@@ -192,3 +192,13 @@ def test_warehouse_build_writes_the_star(spark):
     assert inventory["fact_sales"] == st.sales.count()
     assert os.path.isdir(os.path.join(out, "fact_sales"))
     assert any(n.startswith("etl_batch_id=") for n in os.listdir(os.path.join(out, "fact_sales")))
+
+
+def test_create_warehouse_makes_typed_empty_tables(spark):
+    out = _scratch()
+    listing = {(r.layer, r.table_name): r.path for r in jobs.create_warehouse(spark, out).collect()}
+    assert len(listing) == 11
+    fact = spark.read.parquet(listing[("facts", "fact_sales")])
+    assert fact.count() == 0 and fact.columns == FACT_COLUMNS
+    # Running again leaves existing tables alone.
+    assert jobs.create_warehouse(spark, out).count() == 11
