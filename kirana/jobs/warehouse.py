@@ -231,7 +231,7 @@ def reports_export(spark: SparkSession, staging: Staging, out_root: str) -> Data
         "dash_region": reports.dash_region(star),
         "dash_top_stores": reports.dash_top_stores(star),
         "dash_promotion": reports.dash_promotion(star),
-        "table_inventory": quality.table_inventory(staging, star.dimensions(), star.fact),
+        "table_inventory": quality.table_inventory(staging, star.dimensions(), star.fact_rows()),
     }
     counts = []
     for name in EXPORTED_REPORTS:

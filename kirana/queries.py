@@ -24,6 +24,7 @@ from kirana.operators.keys import assign_keys
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.functions import measures as m
 from kirana.plans import analytics, reports, views
+from kirana.session import reliable_checkpoint
 from kirana.sources.staging import read_staging, read_table
 
 #: Run date of the strict load when none is given: the day after the calendar
@@ -353,7 +354,8 @@ def dq_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     star = lenient_star(spark, root)
-    return quality.table_inventory(star.staging, star.dimensions(), star.fact)
+    # Sales keys do not change how many rows the fact has, so count it unkeyed.
+    return quality.table_inventory(star.staging, star.dimensions(), star.fact_rows())
 
 
 def load_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -363,10 +365,14 @@ def load_totals(spark: SparkSession, root: str) -> DataFrame:
 # ---- type-2 customer history -------------------------------------------------------
 
 def _history(spark: SparkSession, root: str) -> tuple[LenientStar, scd.Scd2Result]:
+    """The default star and its customer history (applied once per star)."""
     star = lenient_star(spark, root)
     if star.staging.changes is None:
         raise ValueError(f"no customer_changes table under {root}")
-    return star, scd.scd2_apply(star.dim_customer, star.staging.changes)
+    if "_history" not in star.__dict__:
+        result = scd.scd2_apply(star.dim_customer, star.staging.changes)
+        star.__dict__["_history"] = scd.Scd2Result(reliable_checkpoint(result.dimension), result.rejected)
+    return star, star.__dict__["_history"]
 
 
 def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
