@@ -51,7 +51,9 @@ def sized_join(
             F.when(F.col(left_key).isNull(), F.pmod(F.spark_partition_id(), F.lit(salt_buckets)))
             .otherwise(F.lit(0)),
         )
-        salted_right = right.withColumn(_SALT + "_r", F.lit(0))
+        # Always 0, but written so the optimizer cannot fold it into a constant
+        # and drop the salt from the shuffle keys.
+        salted_right = right.withColumn(_SALT + "_r", F.pmod(F.xxhash64(F.col(right_key)), F.lit(1)).cast("int"))
         cond = (salted_left[left_key] == salted_right[right_key]) & (
             salted_left[_SALT] == salted_right[_SALT + "_r"]
         )
