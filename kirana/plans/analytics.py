@@ -434,3 +434,19 @@ def tier_revenue(sales: DataFrame) -> DataFrame:
         "loyalty_tier", "transactions", "customers", m.per_crore(_REV).alias("revenue_crore"),
         m.share_pct(F.col(_REV), total).alias("share_pct"), F.col(_REV),
     ).orderBy(F.col(_REV).desc_nulls_last()).drop(_REV)
+
+
+def store_cohort_revenue(star: LenientStar) -> DataFrame:
+    """Net revenue by store opening-year cohort and sale year, with the number
+    of selling stores, to separate new-store growth from like-for-like growth."""
+    sales = m.net(star.sales(store=["opening_year"], date=["year"]))
+    g = sales.groupBy("opening_year", "year").agg(
+        m.distinct("store_key").alias("stores"),
+        m.rows().alias("transactions"),
+        m.money_sum().alias(_REV),
+    )
+    return g.select(
+        "opening_year", "year", "stores", "transactions", m.per_crore(_REV).alias("revenue_crore"),
+        m.rnd(m.div(m.dec(_REV, 24, 2), (F.col("stores") * m.CRORE).cast("decimal(24,0)")), 4)
+        .alias("revenue_per_store_crore"),
+    ).orderBy(F.col("opening_year").asc_nulls_last(), "year")

@@ -475,3 +475,15 @@ def stream_customer_history(spark: SparkSession, root: str) -> DataFrame:
     out, cp = _stream_folder(spark, "stream-history")
     base = dims.dim_customer_snapshot(read_table(spark, root, "stg_customers"))
     return streams.stream_customer_history(base, os.path.join(root, "customer_changes.parquet"), out, cp)
+
+
+# ---- added analyses -------------------------------------------------------------------
+
+def customer_tier_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Loyalty-tier moves per year from the type-2 customer history."""
+    return scd.tier_migration(_history(spark, root)[1].dimension)
+
+
+def store_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue by store opening-year cohort and sale year."""
+    return analytics.store_cohort_revenue(lenient_star(spark, root))

@@ -202,3 +202,16 @@ def test_create_warehouse_makes_typed_empty_tables(spark):
     assert fact.count() == 0 and fact.columns == FACT_COLUMNS
     # Running again leaves existing tables alone.
     assert jobs.create_warehouse(spark, out).count() == 11
+
+
+def test_warehouse_rebuild_gives_identical_tables(spark):
+    root = sample("sf0.001")
+    out = _scratch()
+    first = sorted(map(tuple, jobs.warehouse_build(spark, read_staging(spark, root), out).collect()))
+    dims_first = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=str)
+                  for n in jobs.DIMENSION_TABLES}
+    second = sorted(map(tuple, jobs.warehouse_build(spark, read_staging(spark, root), out).collect()))
+    dims_second = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=str)
+                   for n in jobs.DIMENSION_TABLES}
+    assert first == second
+    assert dims_first == dims_second

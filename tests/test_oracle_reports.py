@@ -27,6 +27,8 @@ ORDERED = {
     "weekday_performance": ["revenue_crore"],
     "store_region_rank": ["region", "revenue_crore"],
     "price_band_category": ["price_band", "revenue_crore"],
+    "customer_tier_migration": ["year"],
+    "store_cohort_revenue": ["opening_year", "year"],
 }
 
 
