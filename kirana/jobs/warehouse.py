@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from kirana import schemas
 from kirana.operators import quality
 from kirana.operators.facts import StrictStar
-from kirana.operators.keys import assign_keys, next_key_start
+from kirana.operators.keys import assign_keys, next_key_start, scan_partitions
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import reports
 from kirana.session import checkpoint_dir
@@ -210,7 +210,8 @@ def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str
     rows = star.fact_rows()
     existing = _existing(spark, _table(fact_root, "fact_sales"))
     start = 1 if existing is None else next_key_start(existing, "sales_key")
-    new = assign_keys(rows, ["src_txn_id"], "sales_key", start=start).select(*FACT_COLUMNS)
+    new = assign_keys(rows, ["src_txn_id"], "sales_key", start=start,
+                      partitions=scan_partitions(sales)).select(*FACT_COLUMNS)
     write_fact(new, fact_root, mode="append")
     return read_fact(spark, fact_root).where(F.col("sales_key") >= F.lit(start))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kirana.functions import calendar as cal_fn
 from kirana.functions.calendar import Calendar
 from kirana.functions.text import clean
-from kirana.operators.keys import assign_keys, known_rows
+from kirana.operators.keys import assign_keys, known_rows, scan_partitions
 from kirana.operators.lookup import sized_join
 
 #: End date of an open (current) history version.
@@ -110,11 +110,12 @@ def _customer_columns(age: Column, cleaned: bool) -> list[Column]:
     ]
 
 
-def _keyed(df: DataFrame, order: list[str], key: str) -> DataFrame:
+def _keyed(df: DataFrame, order: list[str], key: str, source: DataFrame) -> DataFrame:
     """Number rows by natural id and load date; remaining ties are broken on
-    every output column so the numbering never depends on how input is split."""
+    every output column so the numbering never depends on how input is split.
+    ``source`` is the staging scan the rows come from (it sizes the sort)."""
     tie_break = [c for c in df.columns if c not in order and not c.startswith("_")]
-    out = assign_keys(df, [*order, *tie_break], key)
+    out = assign_keys(df, [*order, *tie_break], key, partitions=scan_partitions(source))
     result = out.drop(*[c for c in out.columns if c.startswith("_")])
     result.row_count = known_rows(out)
     return result
@@ -129,7 +130,7 @@ def dim_customer_snapshot(
     """
     age = F.floor(F.datediff(_d(as_of), F.col("dob")) / 365)
     rows = customers.select(*_customer_columns(age, cleaned=False))
-    return _keyed(rows, _CUSTOMER_ORDER, "customer_key")
+    return _keyed(rows, _CUSTOMER_ORDER, "customer_key", customers)
 
 
 def dim_customer_clean(customers: DataFrame, as_of: dt.date) -> DataFrame:
@@ -145,7 +146,7 @@ def dim_customer_clean(customers: DataFrame, as_of: dt.date) -> DataFrame:
     )
     age = F.year(_d(as_of)) - F.year("dob")
     rows = kept.select(*_customer_columns(age, cleaned=True))
-    return _keyed(rows, _CUSTOMER_ORDER, "customer_key")
+    return _keyed(rows, _CUSTOMER_ORDER, "customer_key", customers)
 
 
 # ---- product ----------------------------------------------------------------
@@ -171,13 +172,13 @@ def _product_columns(cleaned: bool) -> list[Column]:
 
 def dim_product_snapshot(products: DataFrame) -> DataFrame:
     """Default product dimension: every staged row with margin, price band and launch year."""
-    return _keyed(products.select(*_product_columns(False)), ["product_id", "_load_date"], "product_key")
+    return _keyed(products.select(*_product_columns(False)), ["product_id", "_load_date"], "product_key", products)
 
 
 def dim_product_clean(products: DataFrame) -> DataFrame:
     """Cleaned product dimension: active, named rows with trimmed text (a null id is kept)."""
     kept = products.where((F.col("is_active") == 1) & F.col("product_name").isNotNull())
-    return _keyed(kept.select(*_product_columns(True)), ["product_id", "_load_date"], "product_key")
+    return _keyed(kept.select(*_product_columns(True)), ["product_id", "_load_date"], "product_key", products)
 
 
 # ---- store ------------------------------------------------------------------
@@ -208,7 +209,7 @@ def dim_store(stores: DataFrame, region_map: DataFrame, default_region: str = DE
         "is_active",
         F.col("etl_load_date").alias("_load_date"),
     )
-    return _keyed(rows, ["store_id", "_load_date"], "store_key")
+    return _keyed(rows, ["store_id", "_load_date"], "store_key", stores)
 
 
 # ---- promotion --------------------------------------------------------------

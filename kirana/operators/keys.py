@@ -34,11 +34,21 @@ def sort_spec(cols: Sequence[str | Column]) -> list[Column]:
     return out
 
 
+def scan_partitions(df: DataFrame) -> int:
+    """Split count of a plain table scan (planning only, nothing runs).
+
+    Use it on a source table, not on a plan with shuffles: adaptive execution
+    would run those shuffles just to report the final partition count.
+    """
+    return df.rdd.getNumPartitions()
+
+
 def assign_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
     key: str,
     start: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
@@ -47,12 +57,13 @@ def assign_keys(
     written to the session's checkpoint folder, and one count per partition
     (a list as long as the partition count) comes back to the driver, where
     the running offsets are taken.  The result carries ``row_count`` so
-    callers can size joins without counting again.
+    callers can size joins without counting again.  ``partitions`` is the
+    least number of sort partitions, normally the source scan's split count.
     """
     spec = sort_spec(order_by)
-    # Never fewer sort partitions than the input has splits, so a large table
-    # is not squeezed into the default shuffle width.
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    # ``partitions`` (the source scan's split count) keeps a large table from
+    # being squeezed into the default shuffle width.
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     ordered = tagged.repartitionByRange(parts, *spec, F.col(_TIE)).sortWithinPartitions(*spec, F.col(_TIE))
     ordered = reliable_checkpoint(ordered.drop(_TIE))

@@ -185,9 +185,15 @@ def credit_versions(
         (d.isNull() & (F.col("_v_cur") == 1))
         | (d.isNotNull() & (F.col("_v_from").isNull() | (F.col("_v_from") <= d)) & (d < F.col("_v_to")))
     )
-    cond = (F.col("src_customer_id") == F.col("_v_id")) & in_range
-    right = F.broadcast(v) if fits_broadcast(v) else v
-    joined = sales.join(right, cond, "left")
+    if fits_broadcast(v):
+        joined = sales.join(F.broadcast(v), (F.col("src_customer_id") == F.col("_v_id")) & in_range, "left")
+    else:
+        # Null ids never match: spread them by a salt instead of one hash bucket.
+        left = sales.withColumn("_v_salt", F.when(F.col("src_customer_id").isNull(),
+                                                  F.pmod(F.spark_partition_id(), F.lit(64))).otherwise(F.lit(0)))
+        right = v.withColumn("_v_salt_r", F.pmod(F.xxhash64("_v_id"), F.lit(1)).cast("int"))
+        cond = (F.col("src_customer_id") == F.col("_v_id")) & (F.col("_v_salt") == F.col("_v_salt_r")) & in_range
+        joined = left.join(right, cond, "left").drop("_v_salt", "_v_salt_r")
     matched = F.col("_v_key").isNotNull()
     types = {f.name: f.dataType for f in versions.schema.fields}
     extra = [F.when(matched, F.col("_v_key")).otherwise(F.lit(1)).cast("long").alias("customer_key")]

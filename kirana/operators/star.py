@@ -34,7 +34,7 @@ from kirana.functions import calendar as cal_fn
 from kirana.functions import measures as m
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
-from kirana.operators.keys import assign_keys, known_rows
+from kirana.operators.keys import assign_keys, known_rows, scan_partitions
 from kirana.operators.lookup import broadcast_row_limit, sized_join
 from kirana.session import reliable_checkpoint
 from kirana.sources.staging import Staging
@@ -269,6 +269,7 @@ class LenientStar:
     @cached_property
     def fact(self) -> DataFrame:
         """The lenient fact: one row per staged sale, sales_key gapless by src_txn_id."""
-        keyed = assign_keys(self.fact_rows(), ["src_txn_id"], "sales_key")
+        keyed = assign_keys(self.fact_rows(), ["src_txn_id"], "sales_key",
+                            partitions=scan_partitions(self.staging.sales))
         return keyed.select(*FACT_COLUMNS)
 

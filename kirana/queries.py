@@ -20,7 +20,7 @@ from kirana.jobs import warehouse as jobs
 from kirana.streaming import loads as streams
 from kirana.operators import quality, scd
 from kirana.operators.facts import StrictStar, price_sales as _price_sales
-from kirana.operators.keys import assign_keys
+from kirana.operators.keys import assign_keys, scan_partitions
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.functions import measures as m
 from kirana.plans import analytics, reports, views
@@ -313,7 +313,8 @@ def strict_rejects_by_reason(spark: SparkSession, root: str, run_date: dt.date =
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Gapless customer keys in natural-key order, assigned without a single-task sort."""
     customers = read_table(spark, root, "stg_customers").select("src_customer_id", "etl_load_date")
-    return assign_keys(customers, ["src_customer_id", "etl_load_date"], "customer_key")
+    return assign_keys(customers, ["src_customer_id", "etl_load_date"], "customer_key",
+                       partitions=scan_partitions(customers))
 
 
 # ---- data quality --------------------------------------------------------------------
@@ -402,7 +403,7 @@ def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The default fact with each sale credited to the customer version valid on its date."""
     rows = _point_in_time_sales(spark, root, {})
     keyed = assign_keys(rows.select(*[c for c in FACT_COLUMNS if c != "sales_key"], "src_txn_id"),
-                        ["src_txn_id"], "sales_key")
+                        ["src_txn_id"], "sales_key", partitions=scan_partitions(read_table(spark, root, "stg_sales")))
     return keyed.select(*FACT_COLUMNS)
 
 
