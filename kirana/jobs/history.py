@@ -4,7 +4,7 @@ Each day's changes are applied (with the rules of
 :func:`kirana.operators.scd.scd2_apply`) to the dimension the previous day
 produced, and every day's dimension is written before the next day starts.
 A stopped replay resumes after the last day whose folder was committed
-(Spark writes ``_SUCCESS`` only when a write completes).  The final
+(a write becomes readable only when it completes).  The final
 dimension equals applying all changes at once, new keys apart, because the
 rules order each customer's changes by date either way.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,16 @@ def _day_path(root: str, day: dt.date) -> str:
     return os.path.join(root, f"day={day.isoformat()}")
 
 
-def _committed(root: str, day: dt.date) -> bool:
-    return os.path.exists(os.path.join(_day_path(root, day), "_SUCCESS"))
+def _committed(spark: SparkSession, root: str, day: dt.date) -> DataFrame | None:
+    """The day's dimension if its write committed, else None.
+
+    Uncommitted output stays under a hidden temporary folder, so a day whose
+    write did not finish has no readable files.
+    """
+    try:
+        return spark.read.parquet(_day_path(root, day))
+    except AnalysisException:
+        return None
 
 
 def replay_days(spark: SparkSession, base: DataFrame, changes: DataFrame, out_root: str) -> DataFrame:
@@ -38,8 +47,9 @@ def replay_days(spark: SparkSession, base: DataFrame, changes: DataFrame, out_ro
             .select("effective_date").distinct().orderBy("effective_date").collect()]
     current = base
     for day in days:
-        if _committed(out_root, day):
-            current = spark.read.parquet(_day_path(out_root, day))
+        done = _committed(spark, out_root, day)
+        if done is not None:
+            current = done
             continue
         todays = changes.where(F.col("effective_date") == F.lit(day.isoformat()).cast("date"))
         result = scd.scd2_apply(current, todays)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -118,12 +119,15 @@ def read_staging(
 ) -> Staging:
     """Read every staging table found under ``root``.
 
-    The customer change feed is optional: it is loaded when present and
-    ``with_changes`` is true.
+    The customer change feed is optional: it is loaded when it can be read
+    (on any file system Spark reaches) and ``with_changes`` is true.
     """
     changes = None
-    if with_changes and os.path.exists(_path(root, "customer_changes", fmt)):
-        changes = read_table(spark, root, "customer_changes", fmt)
+    if with_changes:
+        try:
+            changes = read_table(spark, root, "customer_changes", fmt)
+        except AnalysisException:
+            changes = None
     return Staging(
         sales=read_table(spark, root, "stg_sales", fmt),
         customers=read_table(spark, root, "stg_customers", fmt),
