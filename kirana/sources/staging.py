@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kirana import schemas
@@ -138,12 +137,3 @@ def read_staging(
         changes=changes,
     )
 
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def typed_literal_row(spark: SparkSession, schema: StructType, values: dict) -> DataFrame:
-    """One-row DataFrame with ``values`` under ``schema`` (used for audit rows)."""
-    cols = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return spark.range(1).select(*cols)
