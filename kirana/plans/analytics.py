@@ -10,8 +10,9 @@ a lazy DataFrame.  Conventions shared by all of them:
 * text groups compare exactly, so padded or re-cased values stay apart and a
   null value forms its own group.
 
-Windows here run over already aggregated rows (one per group), never over
-base sales rows.
+Windows here run over aggregated rows whose number is bounded by the domain
+(tiers, months, weekdays, promotions, categories) or by a top-n; rankings of
+store groups, whose number grows with the data, use distributed positions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
+from kirana.operators.ranking import rank_desc
 from kirana.operators.star import LenientStar
 
 _REV = "_rev"
@@ -50,7 +52,11 @@ def category_quarter_revenue(star: LenientStar) -> DataFrame:
 
 def store_region_rank(star: LenientStar) -> DataFrame:
     """Net store performance by region, state, city, format, tier and (hidden)
-    floor area, ranked by revenue within each region."""
+    floor area, ranked by revenue within each region.
+
+    Store groups grow with the data, so the rank is computed with distributed
+    positions rather than a window holding a whole region in one task.
+    """
     attrs = ["region", "state", "city", "store_format", "store_tier", "area_sqft"]
     sales = m.net(star.sales(store=attrs, keys=["customer"]))
     g = sales.groupBy(*attrs).agg(
@@ -60,15 +66,14 @@ def store_region_rank(star: LenientStar) -> DataFrame:
         m.revenue_crore("gross_profit").alias("profit_crore"),
         m.margin().alias("avg_margin"),
     )
+    ranked = rank_desc(g, ["region"], _REV, "rank_in_region")
     area = F.col("area_sqft")
     per_sqft = F.when(area != 0, m.rnd(m.div(F.col(_REV), area.cast("decimal(10,0)")), 0))
-    rank = F.rank().over(Window.partitionBy("region").orderBy(F.col(_REV).desc_nulls_last()))
-    return g.select(
+    return ranked.select(
         "region", "state", "city", "store_format", "store_tier", "transactions",
         "unique_customers", m.per_crore(_REV).alias("revenue_crore"), "profit_crore",
-        "avg_margin", per_sqft.alias("revenue_per_sqft"), rank.cast("int").alias("rank_in_region"),
-        F.col(_REV),
-    ).orderBy(F.col("region").asc_nulls_last(), F.col(_REV).desc_nulls_last()).drop(_REV)
+        "avg_margin", per_sqft.alias("revenue_per_sqft"), "rank_in_region", "_rank_pos",
+    ).orderBy("_rank_pos").drop("_rank_pos")
 
 
 def loyalty_segments(star: LenientStar) -> DataFrame:
@@ -325,12 +330,17 @@ def executive_kpis_with_returns(star: LenientStar) -> DataFrame:
 
 
 def _top_groups(sales: DataFrame, keys: list[str], n: int, extra_aggs, tie_keys=None) -> DataFrame:
+    """The ``n`` groups with the highest revenue, ranked over all groups.
+
+    The rank of a top group depends only on groups with strictly more revenue,
+    which are all among the top ``n``; so the distributed top-n comes first and
+    the rank window then runs over ``n`` rows, however many groups exist.
+    """
     g = sales.groupBy(*keys).agg(m.money_sum().alias(_REV), *extra_aggs)
-    rank = F.rank().over(Window.orderBy(F.col(_REV).desc_nulls_last()))
     tie = [F.col(k).asc_nulls_last() for k in (tie_keys or keys)]
-    return g.select("*", rank.cast("int").alias("rank")).orderBy(
-        F.col(_REV).desc_nulls_last(), *tie
-    ).limit(n)
+    top = g.orderBy(F.col(_REV).desc_nulls_last(), *tie).limit(n)
+    rank = F.rank().over(Window.orderBy(F.col(_REV).desc_nulls_last()))
+    return top.select("*", rank.cast("int").alias("rank")).orderBy(F.col(_REV).desc_nulls_last(), *tie)
 
 
 def top_stores(star: LenientStar, n: int = 10) -> DataFrame:

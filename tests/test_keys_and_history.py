@@ -136,3 +136,20 @@ def test_day_by_day_replay_equals_one_pass(spark, tmp_path):
     assert shown(again) == shown(at_once)
     per_customer = again.groupBy("customer_id").agg(F.sum("is_current").alias("c")).collect()
     assert all(r.c == 1 for r in per_customer)
+
+
+def test_distributed_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from kirana.operators.ranking import rank_desc
+
+    rows = [("a" if i % 3 else None, float(i % 7) if i % 11 else None) for i in range(120)]
+    df = spark.createDataFrame(rows, "grp string, v double").repartition(5)
+    ranked = rank_desc(df, ["grp"], "v", "r")
+    got = sorted((r.grp or "", -1.0 if r.v is None else r.v, r.r) for r in ranked.collect())
+    w = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_last())
+    expected = sorted((r.grp or "", -1.0 if r.v is None else r.v, r.r)
+                      for r in df.select("grp", "v", F.rank().over(w).alias("r")).collect())
+    assert got == expected
+    positions = [r._rank_pos for r in ranked.orderBy("_rank_pos").collect()]
+    assert positions == list(range(1, len(rows) + 1))
