@@ -58,12 +58,12 @@ def assign_keys(
     (a list as long as the partition count) comes back to the driver, where
     the running offsets are taken.  The result carries ``row_count`` so
     callers can size joins without counting again.  ``partitions`` is the
-    least number of sort partitions, normally the source scan's split count.
+    number of sort partitions, normally the source scan's split count.
     """
     spec = sort_spec(order_by)
-    # ``partitions`` (the source scan's split count) keeps a large table from
-    # being squeezed into the default shuffle width.
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
+    # The source scan's split count follows the input size (and the core count
+    # for small inputs); without it, fall back to the session's shuffle width.
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     ordered = tagged.repartitionByRange(parts, *spec, F.col(_TIE)).sortWithinPartitions(*spec, F.col(_TIE))
     ordered = reliable_checkpoint(ordered.drop(_TIE))
