@@ -21,12 +21,15 @@ _POS = "_rank_pos"
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
+    """Inner join on ``cols`` where nulls match nulls (``cols`` is never empty)."""
+    if not cols:
+        raise ValueError("a join needs at least one key column")
     renamed = right.select(*[F.col(c).alias(prefix + c) for c in cols], *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
         part = left[c].eqNullSafe(renamed[prefix + c])
         cond = part if cond is None else cond & part
-    joined = left.join(renamed, cond, "inner") if cols else left.join(renamed, how="inner")
+    joined = left.join(renamed, cond, "inner")
     return joined.drop(*[prefix + c for c in cols])
 
 
