@@ -15,6 +15,9 @@ Layout:
                 view publishing and report export
     streaming/  Structured Streaming loads of the fact, daily view, quality
                 counts and customer history
+    queries     one function per named query, taking (spark, staging folder)
+    schemas     declared schemas of staging and warehouse tables
+    session     checkpoint folder handling and recommended settings
 """
 
 __version__ = "0.1.0"
