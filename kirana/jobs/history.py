@@ -40,19 +40,29 @@ def _committed(spark: SparkSession, root: str, day: dt.date) -> DataFrame | None
         return None
 
 
-def replay_days(spark: SparkSession, base: DataFrame, changes: DataFrame, out_root: str) -> DataFrame:
-    """Apply ``changes`` day by day, persisting each day's dimension under
-    ``out_root``; returns the final dimension."""
+def replay_days(
+    spark: SparkSession, base: DataFrame, changes: DataFrame, out_root: str, days_per_step: int = 1
+) -> DataFrame:
+    """Apply ``changes`` in ascending change-day order, persisting the dimension
+    after every step under ``out_root``; returns the final dimension.
+
+    A step applies ``days_per_step`` consecutive change days (one by default).
+    Several days in one step give the same history as one day at a time,
+    because the rules order each customer's changes by date; larger steps only
+    commit less often.  A stopped run resumes after the last committed step.
+    """
     days = [r[0] for r in changes.where(F.col("effective_date").isNotNull())
             .select("effective_date").distinct().orderBy("effective_date").collect()]
     current = base
-    for day in days:
-        done = _committed(spark, out_root, day)
+    for i in range(0, len(days), max(1, days_per_step)):
+        step = days[i:i + max(1, days_per_step)]
+        done = _committed(spark, out_root, step[-1])
         if done is not None:
             current = done
             continue
-        todays = changes.where(F.col("effective_date") == F.lit(day.isoformat()).cast("date"))
+        todays = changes.where(F.col("effective_date").between(
+            F.lit(step[0].isoformat()).cast("date"), F.lit(step[-1].isoformat()).cast("date")))
         result = scd.scd2_apply(current, todays)
-        result.dimension.write.mode("overwrite").parquet(_day_path(out_root, day))
-        current = spark.read.parquet(_day_path(out_root, day))
+        result.dimension.write.mode("overwrite").parquet(_day_path(out_root, step[-1]))
+        current = spark.read.parquet(_day_path(out_root, step[-1]))
     return current.select(*scd.DIM_COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import dimensions as dims
 from kirana.jobs import warehouse as jobs
+from kirana.jobs.history import replay_days
 from kirana.streaming import loads as streams
 from kirana.operators import quality, scd
 from kirana.operators.facts import StrictStar, price_sales as _price_sales
@@ -399,6 +400,20 @@ def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str])
     return scd.credit_versions(sales, versions, default, attrs)
 
 
+#: Change days the registered replay applies per committed step.
+REPLAY_DAYS_PER_STEP = 64
+
+
+def scd2_replay_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the change feed in date order onto the default customer dimension,
+    committing the dimension after every step of change days (resumable)."""
+    star = lenient_star(spark, root)
+    if star.staging.changes is None:
+        raise ValueError(f"no customer_changes table under {root}")
+    return replay_days(spark, star.dim_customer, star.staging.changes,
+                       jobs.run_folder(spark, "replay"), days_per_step=REPLAY_DAYS_PER_STEP)
+
+
 def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The default fact with each sale credited to the customer version valid on its date."""
     rows = _point_in_time_sales(spark, root, {})

@@ -136,6 +136,9 @@ def test_day_by_day_replay_equals_one_pass(spark, tmp_path):
     assert shown(again) == shown(at_once)
     per_customer = again.groupBy("customer_id").agg(F.sum("is_current").alias("c")).collect()
     assert all(r.c == 1 for r in per_customer)
+    # Several change days per committed step give the same history.
+    stepped = replay_days(spark, _base(spark), changes, str(tmp_path / "stepped"), days_per_step=2)
+    assert shown(stepped) == shown(at_once)
 
 
 def test_distributed_rank_matches_window_rank(spark):
