@@ -15,18 +15,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.operators import dimensions as dims
+from kirana.functions import measures as m
 from kirana.jobs import warehouse as jobs
 from kirana.jobs.history import replay_days
-from kirana.streaming import loads as streams
+from kirana.operators import dimensions as dims
 from kirana.operators import quality, scd
-from kirana.operators.facts import StrictStar, price_sales as _price_sales
+from kirana.operators.facts import StrictStar
+from kirana.operators.facts import price_sales as _price_sales
 from kirana.operators.keys import assign_keys, scan_partitions
 from kirana.operators.star import FACT_COLUMNS, LenientStar
-from kirana.functions import measures as m
 from kirana.plans import analytics, reports, views
 from kirana.session import reliable_checkpoint
 from kirana.sources.staging import read_staging, read_table
+from kirana.streaming import loads as streams
 
 #: Run date of the strict load when none is given: the day after the calendar
 #: ends, so results do not change with the clock.
