@@ -1,8 +1,9 @@
 """Joining the fact to dimension lookups without a fixed broadcast guess.
 
 A lookup side is broadcast only after its row count has been measured and
-found under a limit (``kirana.lookup.broadcastRows``, default 2,000,000 rows
-of a handful of narrow columns).  Larger lookups are shuffle-joined.  In the
+found under a row limit (``kirana.lookup.broadcastRows``, default 2,000,000)
+and its estimated size under a byte limit (``kirana.lookup.broadcastBytes``,
+default 256 MiB, from the columns' default widths).  Larger lookups are shuffle-joined.  In the
 shuffle join, fact rows whose key is null cannot match anything, so they are
 spread by a salt instead of all hashing to one partition; a hot non-null key
 is split by adaptive execution's skew-join handling, which replicates the one
@@ -13,8 +14,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+)
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 _SALT = "_kirana_salt"
 
 
@@ -22,10 +34,33 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("kirana.lookup.broadcastRows", str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("kirana.lookup.broadcastBytes", str(DEFAULT_BROADCAST_BYTES)))
+
+
+#: Estimated bytes per value by type (text counts 20, as Spark's size estimates do).
+_WIDTHS = {
+    IntegerType: 4, DateType: 4, LongType: 8, DoubleType: 8, DecimalType: 16, BooleanType: 1,
+    StringType: 20,
+}
+
+
+def row_width(schema: StructType) -> int:
+    """Estimated bytes per row of ``schema`` (unknown types count 32)."""
+    return sum(_WIDTHS.get(type(f.dataType), 32) for f in schema.fields) + 8
+
+
+def can_broadcast(spark: SparkSession, rows: int, schema: StructType) -> bool:
+    """Whether ``rows`` rows of ``schema`` fit both the row and the byte limit."""
+    return rows <= broadcast_row_limit(spark) and rows * row_width(schema) <= broadcast_byte_limit(spark)
+
+
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Count ``df`` (an action) and report whether it is small enough to broadcast."""
-    limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+    """Count ``df`` up to the row limit (an action) and check both limits."""
+    spark = df.sparkSession
+    limit = broadcast_row_limit(spark) if limit is None else limit
+    rows = df.limit(limit + 1).count()
+    return rows <= limit and rows * row_width(df.schema) <= broadcast_byte_limit(spark)
 
 
 def sized_join(

@@ -35,7 +35,7 @@ from kirana.functions import measures as m
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
 from kirana.operators.keys import assign_keys, known_rows, scan_partitions
-from kirana.operators.lookup import broadcast_row_limit, sized_join
+from kirana.operators.lookup import can_broadcast, sized_join
 from kirana.session import reliable_checkpoint
 from kirana.sources.staging import Staging
 
@@ -218,7 +218,7 @@ class LenientStar:
         # A lookup has at most one row per dimension row, so a dimension whose
         # size is already known decides the join without counting again.
         rows = known_rows(d.table)
-        small = None if rows is None else rows <= broadcast_row_limit(df.sparkSession)
+        small = None if rows is None else can_broadcast(df.sparkSession, rows, lookup.schema)
         joined = sized_join(df, lookup, d.fact_id, "_lk_id", "left", broadcast=small)
         matched = F.col("_lk_key").isNotNull()
         extra = [
