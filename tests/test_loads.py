@@ -215,3 +215,19 @@ def test_warehouse_rebuild_gives_identical_tables(spark):
                    for n in jobs.DIMENSION_TABLES}
     assert first == second
     assert dims_first == dims_second
+
+
+def test_strict_rerun_replaces_star_and_appends_audit(spark):
+    root = sample("sf0.001")
+    out = _scratch()
+    first = jobs.warehouse_build_strict(spark, read_staging(spark, root), out, D(2025, 1, 1))
+    n_first = first.count()
+    second = jobs.warehouse_build_strict(spark, read_staging(spark, root), out, D(2025, 1, 1))
+    assert second.count() == n_first
+    audit = spark.read.parquet(os.path.join(out, "etl_audit_log")).collect()
+    assert len(audit) == 2
+    assert all(r.records_loaded == n_first and r.status == "SUCCESS" for r in audit)
+    assert all(r.records_extracted - r.records_loaded == r.records_rejected for r in audit)
+    constraints = {r.constraint_name: r.violations for r in
+                   spark.read.parquet(os.path.join(out, "dq_constraints")).collect()}
+    assert len(constraints) == 15 and constraints["pk_sales_key"] == 0
