@@ -156,3 +156,21 @@ def test_distributed_rank_matches_window_rank(spark):
     assert got == expected
     positions = [r._rank_pos for r in ranked.orderBy("_rank_pos").collect()]
     assert positions == list(range(1, len(rows) + 1))
+
+
+def test_point_in_time_without_changes_equals_current_keys(spark):
+    import os
+
+    from kirana.operators.star import LenientStar
+    from kirana.sources.staging import read_staging
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    star = LenientStar(read_staging(spark, root))
+    no_changes = _changes(spark, [])
+    applied = scd.scd2_apply(star.dim_customer, no_changes).dimension
+    versions = scd.versions_for_lookup(star.dim_customer, applied)
+    credited = scd.credit_versions(star.sales(keys=["product", "store", "promotion"]), versions, {})
+    current = star.sales(keys=["customer"])
+    cols = ["src_txn_id", "sale_date", "src_customer_id", "gross_revenue", "customer_key"]
+    assert sorted(map(tuple, credited.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, current.select(*cols).collect()), key=str)
