@@ -11,7 +11,8 @@ follow from it:
    follow them, and by the whole block of text that their neighbours cover.  Where
    two blocks are equal, all suffixes in the later one are settled at once.
 3. Blocks that share only part of their text, at the edges of a copied passage,
-   go down one level: each of their suffixes is sorted by its own bytes.
+   go down a level: they are cut into smaller cells, which are sorted in the same
+   way, and at last into single suffixes.
 
 Every task first settles what repeats within its own batch, so a passage that a
 third of all documents share reaches the sort once per batch, and the sorted
@@ -21,6 +22,7 @@ rows are read as a stream with one row of state.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,11 @@ from pyspark.sql import functions as F
 from kirana.llm.storage import written
 from kirana.llm.text import SEGMENT, byte_values, flat, mix, powers, runs
 
-_SUFFIX = "key long, block long, doc long, lo int, hi int, settled boolean"
-_FOUND = "doc long, lo int, hi int, repeated boolean"
+#: ``place`` packs the first start, the distance to the sampled position and the number of further starts.
+_SUFFIX = "key long, block long, doc long, place long"
+_FOUND = "doc long, lo int, hi int, sample int, repeated boolean"
+#: Starts per cell at the second and third level.
+_CELLS = (8, 1)
 
 
 def _prefix_sums(data: np.ndarray) -> list[np.ndarray]:
@@ -51,11 +56,11 @@ def _range_hash(sums: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
 
 def _reach(length: int) -> int:
     """Positions per sampling window: a power of two that leaves a third of a passage after the sample."""
-    return 1 << ((2 * length // 3).bit_length() - 1)
+    return min(256, 1 << ((2 * length // 3).bit_length() - 1))
 
 
 def sampled_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Blocks of the texts in a flat buffer: key, block hash, text number, first and last start.
+    """Blocks of the texts in a flat buffer: key, block hash, text number, first and last start, sampled position.
 
     A block is a run of passages (of ``length`` bytes) with the same sampled
     position; its key hashes the bytes after that position which all of them hold.
@@ -86,55 +91,74 @@ def sampled_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
         keep = lo <= hi
         lo, hi, at, text = lo[keep], hi[keep], at[keep], text[keep]
         one, two = _prefix_sums(part)
-        parts.append((_range_hash(one, at, at + length - reach + 1), _range_hash(two, lo, hi + length), text, lo + start - offsets[text], hi + start - offsets[text]))
-    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else tuple(np.zeros(0, np.int64) for _ in range(5))
+        parts.append((_range_hash(one, at, at + length - reach + 1), _range_hash(two, lo, hi + length), text, *(x + start - offsets[text] for x in (lo, hi, at))))
+    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else tuple(np.zeros(0, np.int64) for _ in range(6))
 
 
-def _suffixes(docs: np.ndarray, key: np.ndarray, block: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> pa.RecordBatch:
-    """Rows for the sort.  What repeats an earlier row of the batch is settled here."""
+def _suffixes(docs: np.ndarray, key: np.ndarray, block: np.ndarray, lo: np.ndarray, hi: np.ndarray, sample: np.ndarray) -> pa.RecordBatch:
+    """Rows for the sort.
+
+    What repeats an earlier row of the batch is settled here: such rows have a
+    negative place, neighbouring ones are joined, and ``block`` is the last start.
+    """
     order = np.lexsort((lo, docs))
     order = order[np.argsort((key + block * np.uint64(3))[order], kind="stable")]
-    docs, key, block, lo, hi = docs[order], key[order], block[order], lo[order], hi[order]
+    docs, key, block, lo, hi, sample = (x[order] for x in (docs, key, block, lo, hi, sample))
     same = np.zeros(len(key), bool)
     same[1:] = (key[1:] == key[:-1]) & (block[1:] == block[:-1])
     head = np.maximum.accumulate(np.where(same, 0, np.arange(len(key))))
     settled = (docs != docs[head]) | (lo != lo[head])
-    keep = settled | ~same
-    key = np.where(settled, mix(docs.view(np.uint64)), key)
-    columns = [key.view(np.int64), np.where(settled, 0, block.view(np.int64)), docs, lo.astype(np.int32), hi.astype(np.int32), settled]
-    return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["key", "block", "doc", "lo", "hi", "settled"])
-
-
-def _sample(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    keep = ~same
+    place = (lo << 16) | ((sample - lo) << 8) | (hi - lo)
+    done, start, stop = docs[settled], lo[settled], hi[settled]
+    order = np.lexsort((start, done))
+    done, start, stop = done[order], start[order], stop[order]
+    opens = np.ones(len(done), bool)
+    opens[1:] = (done[1:] != done[:-1]) | (start[1:] != stop[:-1] + 1)
+    closes = np.append(opens[1:], np.ones(min(1, len(done)), bool))
+    columns = [
+        np.append(key[keep], mix(done[opens].view(np.uint64))).view(np.int64),
+        np.append(block[keep].view(np.int64), stop[closes]),
+        np.append(docs[keep], done[opens]),
+        np.append(place[keep], -1 - start[opens]),
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "block", "doc", "place"])
+
+
+def _sampled(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column(0).to_numpy(), []
             for lo, hi in runs(batch.column(1)):
-                key, block, text, first, last = sampled_blocks(*flat(batch.column(1)[lo:hi]), length)
-                found.append((ids[lo:hi][text], key, block, first, last))
+                key, block, text, *places = sampled_blocks(*flat(batch.column(1)[lo:hi]), length)
+                found.append((ids[lo:hi][text], key, block, *places))
             if found:
                 yield _suffixes(*(np.concatenate(x) for x in zip(*found)))
 
     return run
 
 
-def _single(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every single suffix of the undecided blocks, keyed by its own bytes."""
+def _split(length: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Undecided blocks in cells of at most ``width`` starts, counted from the sampled position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column(0).to_numpy(), []
             for i, ranges in enumerate(batch.column(2)):
                 data, _ = flat(batch.column(1)[i : i + 1])
-                ranges = ranges.values
-                lows, highs = ranges.field(0).to_numpy(), ranges.field(1).to_numpy()
-                counts = (highs - lows + 1).astype(np.int64)
-                at = np.unique(np.repeat(lows - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum()))
+                lo, hi, at = (ranges.values.field(j).to_numpy().astype(np.int64) for j in range(3))
+                near, far = (at - hi) // width, (at - lo) // width
+                block = np.repeat(np.arange(len(lo)), far - near + 1)
+                cell = np.arange(len(block)) - np.repeat(np.cumsum(far - near + 1) - far - 1, far - near + 1)
+                last = at[block] - cell * width
+                first = last - width + 1
+                lows, highs = np.maximum(first, lo[block]), np.minimum(last, hi[block])
                 for start in range(0, len(data), SEGMENT):
-                    here = at[(at >= start) & (at < start + SEGMENT)] - start
-                    if len(here):
-                        one, two = _prefix_sums(data[start : start + SEGMENT + length])
-                        found.append((np.full(len(here), ids[i]), _range_hash(one, here, here + length), _range_hash(two, here, here + length), here + start, here + start))
+                    here = (lows >= start) & (lows < start + SEGMENT)
+                    if here.any():
+                        one, two = _prefix_sums(data[start : start + SEGMENT + 3 * length])
+                        a, b, f, t = (x[here] - start for x in (lows, highs, first, last))
+                        found.append((np.full(len(a), ids[i]), _range_hash(one, t, f + length), _range_hash(two, a, b + length), a + start, b + start, at[block][here]))
             if found:
                 yield _suffixes(*(np.concatenate(x) for x in zip(*found)))
 
@@ -150,41 +174,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     carried, crowded = None, False
     for batch in batches:
-        settled = batch.column(5).to_numpy(zero_copy_only=False)
-        columns = [batch.column(i).to_numpy() for i in range(5)]
-        done = [c[settled] for c in columns[2:]]
-        if len(done[0]):
-            yield _found(*done, True)
-        columns = [c[~settled] for c in columns]
+        columns = [c.to_numpy() for c in batch.columns]
+        settled = columns[3] < 0
+        if settled.any():
+            _, stop, doc, place = (c[settled] for c in columns)
+            yield _found(doc, -1 - place, stop, -1 - place, True)
+            columns = [c[~settled] for c in columns]
         if not len(columns[0]):
             continue
         if carried is not None:
             columns = [np.append(old, c) for old, c in zip(carried, columns)]
-        key, block, doc, lo, hi = columns
+        key, block, doc, place = columns
+        lo = place >> 16
+        hi, sample = lo + (place & 255), lo + (place >> 8 & 255)
         opens = np.append(True, (key[1:] != key[:-1]) | (block[1:] != block[:-1]))
         head = np.maximum.accumulate(np.where(opens, np.arange(len(key)), 0))
         repeated = (doc != doc[head]) | (lo != lo[head])
         heads = np.flatnonzero(opens)
         group = np.cumsum(np.append(0, key[heads][1:] != key[heads][:-1]))
         sizes = np.bincount(group)
-        was_crowded = crowded and carried is not None
-        sizes[0] += was_crowded
+        sizes[0] += crowded
         undecided = heads[sizes[group] > 1]
-        if was_crowded:
+        if crowded:
             undecided = undecided[undecided > 0]
-        if repeated.any():
-            yield _found(doc[repeated], lo[repeated], hi[repeated], True)
-        if len(undecided):
-            yield _found(doc[undecided], lo[undecided], hi[undecided], False)
+        for chosen, again in ((repeated, True), (undecided, False)):
+            yield _found(*(x[chosen] for x in (doc, lo, hi, sample)), again)
         carried, crowded = [c[heads[-1:]] for c in columns], bool(sizes[-1] > 1)
 
 
-def _found(doc: np.ndarray, lo: np.ndarray, hi: np.ndarray, repeated: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(lo), pa.array(hi), pa.array(np.full(len(doc), repeated))], ["doc", "lo", "hi", "repeated"])
+def _found(doc: np.ndarray, lo: np.ndarray, hi: np.ndarray, sample: np.ndarray, repeated: bool) -> pa.RecordBatch:
+    columns = [pa.array(doc), *(pa.array(x.astype(np.int32)) for x in (lo, hi, sample)), pa.array(np.full(len(doc), repeated))]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "lo", "hi", "sample", "repeated"])
 
 
 def _sorted_pairs(suffixes: DataFrame) -> DataFrame:
-    return suffixes.repartition("key").sortWithinPartitions("key", "block", "doc", "lo").mapInArrow(_compare, _FOUND)
+    return suffixes.repartition("key").sortWithinPartitions("key", "block", "doc", "place").mapInArrow(_compare, _FOUND)
 
 
 def _cut(length: int, characters: bool) -> Callable[[pa.Array, pa.Array], pa.Array]:
@@ -225,11 +249,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     docs = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     keyed = docs.where(F.col("doc").isNotNull())
-    first = written(_sorted_pairs(keyed.mapInArrow(_sample(length), _SUFFIX)))
-    passage = F.struct("lo", "hi")
-    undecided = first.where(~F.col("repeated")).groupBy("doc").agg(F.collect_list(passage).alias("ranges"))
-    second = _sorted_pairs(keyed.join(undecided, "doc").select("doc", "text", "ranges").mapInArrow(_single(length), _SUFFIX))
-    repeated = first.unionByName(second).where("repeated").groupBy("doc").agg(F.collect_list(passage).alias("ranges"))
+    levels = [written(_sorted_pairs(keyed.mapInArrow(_sampled(length), _SUFFIX)))]
+    for width in _CELLS:
+        undecided = levels[-1].where(~F.col("repeated")).groupBy("doc").agg(F.collect_list(F.struct("lo", "hi", "sample")).alias("ranges"))
+        rows = keyed.join(undecided, "doc").select("doc", "text", "ranges")
+        levels.append(_sorted_pairs(rows.mapInArrow(_split(length, width), _SUFFIX)))
+    repeated = reduce(DataFrame.unionByName, levels).where("repeated").groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     none = F.lit(None).cast("array<struct<lo:int,hi:int>>").alias("ranges")
     rows = keyed.join(repeated, "doc", "left").unionByName(docs.where(F.col("doc").isNull()).select("*", none))
     kind = f"kept {'string' if characters else 'binary'}, n_bytes long, spans array<struct<start:long,end:long>>"

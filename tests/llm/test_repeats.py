@@ -56,7 +56,7 @@ def test_segments_do_not_matter(spark, monkeypatch):
     import pyarrow as pa
 
     whole = repeats.sampled_blocks(*repeats.flat(pa.array(data)), 100)
-    covered = lambda b: {(t, p) for _, _, t, lo, hi in zip(*b) for p in range(lo, hi + 1)}
+    covered = lambda b: {(t, p) for _, _, t, lo, hi, _ in zip(*b) for p in range(lo, hi + 1)}
     monkeypatch.setattr(repeats, "SEGMENT", 300)
     cut = repeats.sampled_blocks(*repeats.flat(pa.array(data)), 100)
     expected = {(i, p) for i, t in enumerate(data) for p in range(len(t.encode()) - 99)}
