@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import language, quality, repeats, toxicity
+from kirana.llm import language, quality, repeats, similar, toxicity
 
 #: A document is flagged, or counts as good, from this score on.
 CUT = 0.3
@@ -65,3 +65,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("result.spans").cast("long").alias("n_spans"),
         F.sha2("result.kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, by links."""
+    return similar.similar_documents(_table(spark, folder, "documents"), similar.Rule(words=3, percent=90))
