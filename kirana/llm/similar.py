@@ -134,6 +134,7 @@ def _keyed(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy(), kind="stable")))
             seen, docs, made = set(), [], []
             for doc, x in zip(batch.column(0).to_numpy(), sets(batch.column(1), rule.words)):
                 if len(x) and (same := (len(x), int(mix(x).sum(dtype=np.uint64)))) not in seen:
@@ -238,7 +239,7 @@ def similar_documents(documents: DataFrame, rule: Rule, key: str = "doc_id", tex
     members = written(candidates.join(first, F.col("node") == F.col("first")).select(F.col("node").alias("doc"), "component", "n"))
     blocks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_ELEMENTS)).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size")
     chosen = members.join(blocks, "component").select("doc", "component", "blocks").distinct()
-    elements = keyed.join(chosen, "doc").select("doc", "text", "component", "blocks").mapInArrow(_elements(rule.words), "doc long, elements array<long>, component long, blocks int")
+    elements = keyed.join(chosen.hint("merge"), "doc").select("doc", "text", "component", "blocks").mapInArrow(_elements(rule.words), "doc long, elements array<long>, component long, blocks int")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     spread = elements.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     spread = spread.select("doc", "elements", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
