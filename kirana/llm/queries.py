@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import language, quality, repeats, similar, toxicity
+from kirana.llm import benchmark, language, licences, mixing, neighbours, quality, repeats, similar, toxicity, url_rules
 
 #: A document is flagged, or counts as good, from this score on.
 CUT = 0.3
@@ -70,3 +70,41 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, by links."""
     return similar.similar_documents(_table(spark, folder, "documents"), similar.Rule(words=3, percent=90))
+
+
+#: Rules for the crawl: pages of .com are wanted but for the English part of example.com,
+#: of which only www is; of .net neither Spanish nor French pages are.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, the url rule that fits best, and its verdict."""
+    pages = _table(spark, folder, "pages").select("page_id", url_rules.host(F.col("url")).alias("host"), url_rules.path(F.col("url")).alias("path"))
+    judged = pages.withColumn("judged", url_rules.judge(F.col("host"), F.col("path"), url_rules.trie(URL_RULES)))
+    return judged.select("page_id", "host", "path", "judged.rule", "judged.verdict")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in random order, repeated or left out so that small sources weigh more than their size."""
+    return mixing.mix(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold an item of the benchmark: doc_id, item_id, score and overlaps."""
+    return benchmark.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents: doc_id, paragraph, family, probability, similarity."""
+    return licences.find_notices(_table(spark, folder, "documents"))

@@ -21,7 +21,7 @@ rows are read as a stream with one row of state.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -235,19 +235,21 @@ def _cut(length: int, characters: bool) -> Callable[[pa.Array, pa.Array], pa.Arr
     return run
 
 
-def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, characters: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, characters: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Take out every byte of a passage of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller key, or before in the same one.
-    All passages are judged on the input.  Returns ``key`` and ``result``: the
-    bytes kept, the length before, and the spans taken out (end exclusive).  With
+    All passages are judged on the input.  Returns ``key``, the ``carried`` columns and
+    ``result``: the bytes kept, the length before, and the spans taken out (end exclusive).  With
     ``characters`` the rest is a string, without characters that were cut in half.
 
     Null texts are empty.  Keys are integers; rows with the same key must have
     the same text and are treated alike; rows without a key neither lose text
     nor cause others to.
     """
-    docs = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    others = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carried)]
+    all_docs = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), *others)
+    docs = all_docs.select("doc", "text")
     keyed = docs.where(F.col("doc").isNotNull())
     levels = [written(_sorted_pairs(keyed.mapInArrow(_sampled(length), _SUFFIX)))]
     for width in _CELLS:
@@ -256,6 +258,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         levels.append(_sorted_pairs(rows.mapInArrow(_split(length, width), _SUFFIX)))
     repeated = reduce(DataFrame.unionByName, levels).where("repeated").groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     none = F.lit(None).cast("array<struct<lo:int,hi:int>>").alias("ranges")
-    rows = keyed.join(repeated, "doc", "left").unionByName(docs.where(F.col("doc").isNull()).select("*", none))
+    rows = all_docs.where(F.col("doc").isNotNull()).join(repeated, "doc", "left")
+    rows = rows.unionByName(all_docs.where(F.col("doc").isNull()).select("*", none))
     kind = f"kept {'string' if characters else 'binary'}, n_bytes long, spans array<struct<start:long,end:long>>"
-    return rows.select(F.col("doc").alias(key), F.arrow_udf(_cut(length, characters), kind)("text", "ranges").alias("result"))
+    back = [F.col(f"carried_{i}").alias(c) for i, c in enumerate(carried)]
+    return rows.select(F.col("doc").alias(key), *back, F.arrow_udf(_cut(length, characters), kind)("text", "ranges").alias("result"))
