@@ -10,15 +10,16 @@ Pairs are found through keys that similar sets must share:
 
 The boundary is where leaving out one element no longer suffices: from there on
 the number of subsets grows with the square of the size, that of slices in
-proportion.  A list yields a star, not all pairs.  Stars give groups of
-candidates, in which the sets themselves are compared, in blocks of bounded size.
+proportion.  A short list yields its pairs, a long one a star and never all pairs.
+Pairs that can't be similar by a small sketch go.  The rest gives groups of candidates,
+in which the sets themselves are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,13 @@ from kirana.llm.text import SPACES, flat, mix, runs, shingle_hashes, word_hashes
 
 #: Sets, and elements of sets, that are compared at a time.
 BLOCK_SETS, BLOCK_ELEMENTS = 1024, 1 << 20
+#: All pairs are made in lists of so many documents at most; longer lists give a star.
+SHORT = 8
+#: Words of 64 bits in which the parities of a set are kept.
+PARITY = 64
+_PARITIES = [f"p{i}" for i in range(PARITY)]
+#: Documents in which frequent keys are counted.
+SAMPLE = 30_000
 _STEP = 2**0.5
 
 
@@ -98,8 +106,27 @@ def sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield x[np.append(True, x[1:] != x[:-1])] if len(x) else x
 
 
-def keys(x: np.ndarray, rule: Rule) -> np.ndarray:
-    """What a set has in common with every similar one, at least once."""
+@dataclass(frozen=True)
+class Frequent:
+    """Keys that many sampled sets have, in order, and how many."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def of(self, made: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(made), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, made), len(self.keys) - 1)
+        return np.where(self.keys[at] == made, self.counts[at], 0)
+
+
+def keys(x: np.ndarray, rule: Rule, frequent: Frequent | None = None) -> np.ndarray:
+    """What a set has in common with every similar one, at least once.
+
+    Similar sets share more slices than one.  So each set leaves out as many as it can
+    spare, the most frequent first: in any order that all sets follow, the last
+    slice that two similar sets share stays in both.
+    """
     n, out = len(x), []
     scrambled = mix(x + np.uint64(1))
     if n <= rule.light():
@@ -113,64 +140,142 @@ def keys(x: np.ndarray, rule: Rule) -> np.ndarray:
             at = np.concatenate([[0], np.searchsorted(x, _edges(slices)), [n]])
             number = np.arange(slices, dtype=np.uint64) + np.uint64(k << 32)
             made = mix((sums[at[1:]] - sums[at[:-1]]) ^ mix(number))
-            filled = at[1:] > at[:-1]
-            # Sets with too few filled slices may agree in empty ones alone.
-            out.append(made[filled] if filled.sum() >= differ else made)
+            filled = made[at[1:] > at[:-1]]
+            if len(filled) < differ:
+                # Sets with too few filled slices may agree in empty ones alone.
+                out.append(made)
+            elif frequent is None:
+                out.append(filled)
+            else:
+                out.append(filled[np.lexsort((filled, frequent.of(filled)))[:differ]])
     return np.unique(np.concatenate(out))
 
 
 def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size and hashes of each set, and for each of many bins whether it holds an odd number of elements."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(x), int(mix(x).sum(dtype=np.uint64).view(np.int64)), int(mix(x ^ np.uint64(0x5555)).sum(dtype=np.uint64).view(np.int64))) for x in sets(batch.column(1), words)]
-            columns = np.array(rows, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in columns)], ["doc", "n", "one", "two"])
+            rows = np.zeros((batch.num_rows, 3 + PARITY), np.int64)
+            for row, x in zip(rows, sets(batch.column(1), words)):
+                row[0] = len(x)
+                row[1:3] = [mix(x ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64) for salt in (0, 0x5555)]
+                odd = np.bincount((x & np.uint64(64 * PARITY - 1)).astype(np.int64), minlength=64 * PARITY) & 1
+                row[3:] = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in rows.T)], ["doc", "n", "one", "two", *_PARITIES])
 
     return run
 
 
-def _keyed(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of key and document, once per key and batch; others of the batch are linked to that one (``near``)."""
+def _counted(keyed: DataFrame, rule: Rule, documents: int) -> Frequent:
+    """Find frequent keys in a bounded sample.  They set an order only; no link depends on them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [keys(x, rule) for x in sets(batch.column(1), rule.words) if len(x)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *made]).view(np.int64))], ["key"])
+
+    share = min(1.0, SAMPLE / max(1, documents))
+    chosen = keyed.where(F.pmod(F.xxhash64(F.lit(11), "doc"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    table = chosen.mapInArrow(run, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    found, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(found)
+    return Frequent(found[order], counts[order])
+
+
+_LINK, _CROWDED, _SINGLE = 0, 1, 2
+
+
+def _keyed(rule: Rule, frequent: Frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of key and document.
+
+    Of a key that many documents of the batch have, only the first goes on, marked as
+    crowded; the others are linked to it here.  Of equal sets only one has keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy(), kind="stable")))
-            seen, docs, made = set(), [], []
+            seen, docs, made, sizes = set(), [], [], []
             for doc, x in zip(batch.column(0).to_numpy(), sets(batch.column(1), rule.words)):
                 if len(x) and (same := (len(x), int(mix(x).sum(dtype=np.uint64)))) not in seen:
                     seen.add(same)
-                    made.append(keys(x, rule))
+                    made.append(keys(x, rule, frequent))
                     docs.append(doc)
+                    sizes.append(len(x))
             if not docs:
                 continue
-            key, doc = np.concatenate(made), np.repeat(docs, [len(k) for k in made])
+            counts = [len(k) for k in made]
+            key, doc, size = np.concatenate(made), np.repeat(docs, counts), np.repeat(sizes, counts)
             order = np.argsort(key, kind="stable")
-            key, doc = key[order], doc[order]
+            key, doc, size = key[order].view(np.int64), doc[order], size[order]
             first = np.append(True, key[1:] != key[:-1])
-            head = doc[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-            pairs = np.unique(np.stack([doc[~first], head[~first]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(key[first].view(np.int64), pairs[0])), pa.array(np.append(doc[first], pairs[0])), pa.array(np.append(doc[first], pairs[1]))], ["key", "doc", "near"])
+            number = np.cumsum(first) - 1
+            head, crowded = doc[first][number], np.bincount(number)[number] > SHORT
+            near = np.unique(np.stack([doc, head])[:, crowded & ~first], axis=1)
+            goes = first | ~crowded
+            kind = np.where(crowded[goes], _CROWDED, _SINGLE)
+            none = np.zeros(near.shape[1], np.int64)
+            columns = [np.append(key[goes], near[0]), np.append(doc[goes], near[0]), np.append(np.zeros_like(kind), near[1]), np.append(kind, none + _LINK), np.append(size[goes], none)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "near", "kind", "size"])
 
     return run
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read rows sorted by key: link every document to the first with its key."""
-    carried = None
+def _lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Read rows sorted by key.
+
+    Short lists give all pairs whose sizes allow a link, to be checked; long and
+    crowded ones a sure star.  The state between batches is the end of the last
+    list and its first document.
+    """
+    carried = [np.zeros(0, np.int64)] * 5
     for batch in batches:
-        key, doc, near = (c.to_numpy() for c in batch.columns)
-        known = doc != near
-        pairs = [np.stack([doc[known], near[known]])]
-        key, doc = key[~known], doc[~known]
-        if carried is not None:
-            key, doc = np.append(carried[0], key), np.append(carried[1], doc)
+        key, doc, near, kind, size = (c.to_numpy() for c in batch.columns)
+        known = kind == _LINK
+        sure, open_pairs = [np.stack([doc[known], near[known]])], []
+        key, doc, kind, size = (x[~known] for x in (key, doc, kind, size))
+        old = len(carried[0])
+        key, doc, size = (np.append(c, x) for c, x in zip((carried[0], carried[1], carried[4]), (key, doc, size)))
+        first = np.append(True, key[1:] != key[:-1])[: len(key)]
+        start = np.maximum.accumulate(np.where(first, np.arange(len(key)), 0)) if len(key) else first.astype(np.int64)
+        place, head = np.arange(len(key)) - start, doc[start]
+        if old:
+            same = (start == 0) & (key == key[0])
+            place[same] += carried[2][0]
+            head[same] = carried[3][0]
+        crowded = np.append(np.zeros(old, bool), kind == _CROWDED)
+        # A crowded document comes first in its list, so it makes the list long from the start.
+        place[crowded] += SHORT
+        place = np.where(crowded[start] & ~crowded, place + SHORT, place)
+        new = np.arange(len(key)) >= old
+        long = new & (place >= SHORT)
+        sure.append(np.stack([doc, head])[:, long])
+        for lag in range(1, SHORT):
+            at = np.flatnonzero(new[lag:] & (key[lag:] == key[:-lag])) + lag
+            grown = at[place[at] == SHORT]
+            sure.append(np.stack([doc[grown - lag], head[grown]]))
+            less, more = np.minimum(size[at], size[at - lag]), np.maximum(size[at], size[at - lag])
+            at = at[(place[at] < SHORT) & (100 * less >= percent * more)]
+            open_pairs.append(np.stack([doc[at], doc[at - lag]]))
         if len(key):
-            first = np.append(True, key[1:] != key[:-1])
-            head = np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))
-            pairs.append(np.stack([doc[~first], doc[head][~first]]))
-            carried = key[head[-1:]], doc[head[-1:]]
-        a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            tail = np.arange(max(start[-1], len(key) - SHORT), len(key))
+            carried = [key[tail], doc[tail], place[tail], head[tail], size[tail]]
+        for pairs, checked in ((sure, True), (open_pairs, False)):
+            a, b = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1) if pairs else (doc[:0], doc[:0])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), checked))], ["a", "b", "sure"])
+
+
+def _possible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose parities differ in more bins than similar sets differ in elements."""
+    pairs = written(pairs.distinct())
+    known = described.select("doc", "n", *_PARITIES).dropDuplicates(["doc"])
+    a = known.select(*(F.col(c).alias(f"a_{c}") for c in known.columns))
+    b = known.select(*(F.col(c).alias(f"b_{c}") for c in known.columns))
+    both = pairs.where("not sure").join(a, F.col("a") == F.col("a_doc")).join(b, F.col("b") == F.col("b_doc"))
+    apart = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in _PARITIES), F.lit(0))
+    near = both.where(apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent))
+    return near.select("a", "b").union(pairs.where("sure").select("a", "b"))
 
 
 def _elements(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -230,12 +335,12 @@ def similar_documents(documents: DataFrame, rule: Rule, key: str = "doc_id", tex
     rows without a key have a null component.
     """
     docs = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    described = written(docs.mapInArrow(_describe(rule.words), "doc long, n long, one long, two long"))
+    described = written(docs.mapInArrow(_describe(rule.words), "doc long, n long, one long, two long, " + ", ".join(f"{p} long" for p in _PARITIES)))
     same = ["n", "one", "two"]
     first = described.where("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("first"))
     keyed = docs.where("doc is not null")
-    stars = keyed.mapInArrow(_keyed(rule), "key long, doc long, near long").repartition("key").sortWithinPartitions("key", "doc")
-    candidates = components(stars.mapInArrow(_stars, "a long, b long"))
+    rows = keyed.mapInArrow(_keyed(rule, _counted(keyed, rule, described.count())), "key long, doc long, near long, kind long, size long").repartition("key").sortWithinPartitions("key", "kind", "doc")
+    candidates = components(_possible(rows.mapInArrow(partial(_lists, percent=rule.percent), "a long, b long, sure boolean"), described, rule.percent))
     members = written(candidates.join(first, F.col("node") == F.col("first")).select(F.col("node").alias("doc"), "component", "n"))
     blocks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_ELEMENTS)).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size")
     chosen = members.join(blocks, "component").select("doc", "component", "blocks").distinct()
