@@ -17,11 +17,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import scd
+from kirana.session import is_committed
 
 
 def _day_path(root: str, day: dt.date) -> str:
@@ -29,15 +29,9 @@ def _day_path(root: str, day: dt.date) -> str:
 
 
 def _committed(spark: SparkSession, root: str, day: dt.date) -> DataFrame | None:
-    """The day's dimension if its write committed, else None.
-
-    Uncommitted output stays under a hidden temporary folder, so a day whose
-    write did not finish has no readable files.
-    """
-    try:
-        return spark.read.parquet(_day_path(root, day))
-    except AnalysisException:
-        return None
+    """The day's dimension if its write finished, else None."""
+    path = _day_path(root, day)
+    return spark.read.parquet(path) if is_committed(spark, path) else None
 
 
 def replay_days(

@@ -199,12 +199,15 @@ def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str
 
     The mark is read from the written fact itself, so it advances only when an
     append commits; a stopped run leaves no rows and its rerun appends the same
-    ones.  New sales keys continue above the highest existing key.  Returns the
+    ones.  Sales without a load date can't be told from loaded ones: the first load takes
+    them, later ones set them aside in the table ``undated_sales``.  New sales keys continue above the highest existing key.  Returns the
     rows this run appended.
     """
     mark = high_water_mark(spark, fact_root)
     sales = staging.sales
     if mark is not None:
+        undated = sales.where(F.col("etl_load_date").isNull())
+        write_table(undated, fact_root, "undated_sales")
         sales = sales.where(F.col("etl_load_date") > F.lit(mark.isoformat()).cast("date"))
     star = LenientStar(staging.with_sales(sales))
     rows = star.fact_rows()
@@ -250,7 +253,7 @@ def console_report(spark: SparkSession, staging: Staging) -> DataFrame:
         df = fn(star)
         parts.append(df.select(
             F.lit(i).alias("report_order"), F.lit(title).alias("report_name"),
-            F.to_json(F.struct(*df.columns)).alias("row_json"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"),
             F.monotonically_increasing_id().alias("row_position"),
         ))
     out = parts[0]

@@ -25,7 +25,6 @@ from kirana.operators.facts import price_sales as _price_sales
 from kirana.operators.keys import assign_keys, scan_partitions
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import analytics, reports, views
-from kirana.session import reliable_checkpoint
 from kirana.sources.staging import read_staging, read_table
 from kirana.streaming import loads as streams
 
@@ -374,7 +373,10 @@ def _history(spark: SparkSession, root: str) -> tuple[LenientStar, scd.Scd2Resul
         raise ValueError(f"no customer_changes table under {root}")
     if "_history" not in star.__dict__:
         result = scd.scd2_apply(star.dim_customer, star.staging.changes)
-        star.__dict__["_history"] = scd.Scd2Result(reliable_checkpoint(result.dimension), result.rejected)
+        folder = jobs.run_folder(spark, "history")
+        dimension = jobs.write_table(result.dimension, folder, "dim_customer")
+        rejected = jobs.write_table(result.rejected, folder, "rejected_changes")
+        star.__dict__["_history"] = scd.Scd2Result(spark.read.parquet(dimension), spark.read.parquet(rejected))
     return star, star.__dict__["_history"]
 
 
@@ -401,18 +403,17 @@ def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str])
     return scd.credit_versions(sales, versions, default, attrs)
 
 
-#: Change days the registered replay applies per committed step.
-REPLAY_DAYS_PER_STEP = 64
+def scd2_replay_batches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replay the change feed day by day onto the default customer dimension.
 
-
-def scd2_replay_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the change feed in date order onto the default customer dimension,
-    committing the dimension after every step of change days (resumable)."""
+    Each day's dimension is written before the next day starts; a run with the same
+    ``out_root`` resumes after the last day whose write finished.
+    """
     star = lenient_star(spark, root)
     if star.staging.changes is None:
         raise ValueError(f"no customer_changes table under {root}")
     return replay_days(spark, star.dim_customer, star.staging.changes,
-                       jobs.run_folder(spark, "replay"), days_per_step=REPLAY_DAYS_PER_STEP)
+                       out_root or jobs.run_folder(spark, "replay"))
 
 
 def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -448,8 +449,11 @@ def warehouse_build_strict(spark: SparkSession, root: str, run_date: dt.date = D
     )
 
 
-def etl_audit_row(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    return jobs.etl_audit_row(spark, read_staging(spark, root), jobs.run_folder(spark, "audit"), run_date)
+def etl_audit_row(
+    spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE, log_root: str | None = None
+) -> DataFrame:
+    """Audit row of a strict load, appended to the log under ``log_root`` (a new one if not given)."""
+    return jobs.etl_audit_row(spark, read_staging(spark, root), log_root or jobs.run_folder(spark, "audit"), run_date)
 
 
 def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished.
+
+    Spark moves files into place one by one and marks the folder last, so a folder
+    that can be read may still be incomplete.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 

@@ -19,12 +19,16 @@ from kirana import schemas
 
 
 #: CSV options for staging files: headed, text kept exactly (padding is data
-#: that quality checks must see), empty fields read as null.
+#: that quality checks must see), empty fields read as null, quotes doubled inside
+#: quoted fields, which may span lines.
 CSV_OPTIONS = {
     "header": True,
     "inferSchema": False,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
 }
 
 

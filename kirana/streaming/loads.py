@@ -26,6 +26,7 @@ from kirana.functions import measures as m
 from kirana.operators import scd
 from kirana.operators.keys import assign_keys
 from kirana.operators.star import FACT_COLUMNS, LenientStar
+from kirana.session import is_committed
 from kirana.sources.staging import Staging
 
 #: Sales keys of micro-batch ``b`` start at ``b * KEY_BLOCK + 1``; a batch may
@@ -171,7 +172,7 @@ def stream_customer_history(
     spark = base_dim.sparkSession
     versions = os.path.join(out_root, "dim_customer_versions")
     base_path = os.path.join(versions, "version=0")
-    if _read_or_none(spark, base_path) is None:
+    if not is_committed(spark, base_path):
         base_dim.write.mode("overwrite").parquet(base_path)
     stream = staged_stream(spark, changes_path, "customer_changes")
 
@@ -189,14 +190,9 @@ def _version_path(root: str, n: int) -> str:
 
 
 def _newest_version(spark: SparkSession, root: str, below: int | None = None) -> int:
+    """The newest version whose write finished."""
     listed = spark.read.parquet(root).select("version").distinct()
     if below is not None:
         listed = listed.where(F.col("version") < below)
-    return int(listed.agg(F.max("version")).first()[0])
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    numbers = (row[0] for row in listed.orderBy(F.desc("version")).toLocalIterator())
+    return int(next(n for n in numbers if is_committed(spark, _version_path(root, n))))
