@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.llm.components import components
@@ -33,9 +33,11 @@ from kirana.llm.text import SPACES, flat, mix, runs, shingle_hashes, word_hashes
 #: Sets, and elements of sets, that are compared at a time.
 BLOCK_SETS, BLOCK_ELEMENTS = 1024, 1 << 20
 #: All pairs are made in lists of so many documents at most; longer lists give a star.
-SHORT = 8
+SHORT = 32
 #: Words of 64 bits in which the parities of a set are kept.
 PARITY = 64
+#: To as many these words are folded for a first look.
+FOLDED = 16
 _PARITIES = [f"p{i}" for i in range(PARITY)]
 #: Documents in which frequent keys are counted.
 SAMPLE = 30_000
@@ -183,14 +185,12 @@ def _counted(keyed: DataFrame, rule: Rule, documents: int) -> Frequent:
     return Frequent(found[order], counts[order])
 
 
-_LINK, _CROWDED, _SINGLE = 0, 1, 2
-
-
 def _keyed(rule: Rule, frequent: Frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of key and document.
+    """Rows of key, document and size of its set.
 
     Of a key that many documents of the batch have, only the first goes on, marked as
-    crowded; the others are linked to it here.  Of equal sets only one has keys.
+    crowded by a negative size; the others are linked to it here, in rows of size 0 with
+    that first document as key.  Of equal sets only one has keys.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,10 +214,9 @@ def _keyed(rule: Rule, frequent: Frequent) -> Callable[[Iterator[pa.RecordBatch]
             head, crowded = doc[first][number], np.bincount(number)[number] > SHORT
             near = np.unique(np.stack([doc, head])[:, crowded & ~first], axis=1)
             goes = first | ~crowded
-            kind = np.where(crowded[goes], _CROWDED, _SINGLE)
-            none = np.zeros(near.shape[1], np.int64)
-            columns = [np.append(key[goes], near[0]), np.append(doc[goes], near[0]), np.append(np.zeros_like(kind), near[1]), np.append(kind, none + _LINK), np.append(size[goes], none)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "near", "kind", "size"])
+            size = np.where(crowded, -size, size)[goes]
+            columns = [np.append(key[goes], near[1]), np.append(doc[goes], near[0]), np.append(size, np.zeros(near.shape[1], np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "size"])
 
     return run
 
@@ -231,10 +230,17 @@ def _lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     """
     carried = [np.zeros(0, np.int64)] * 5
     for batch in batches:
-        key, doc, near, kind, size = (c.to_numpy() for c in batch.columns)
-        known = kind == _LINK
-        sure, open_pairs = [np.stack([doc[known], near[known]])], []
-        key, doc, kind, size = (x[~known] for x in (key, doc, kind, size))
+        key, doc, size = (c.to_numpy() for c in batch.columns)
+        known = size == 0
+        sure, open_pairs = [np.stack([doc[known], key[known]])], []
+        key, doc, size = (x[~known] for x in (key, doc, size))
+        if len(key):
+            # Most keys have one document; only the last of them may go on in the next batch.
+            last = carried[0][-1:] if len(carried[0]) else key[:1] + 1
+            shared = np.append(last, key[:-1]) == key
+            shared[:-1] |= key[1:] == key[:-1]
+            shared[-1] = True
+            key, doc, size = (x[shared] for x in (key, doc, size))
         old = len(carried[0])
         key, doc, size = (np.append(c, x) for c, x in zip((carried[0], carried[1], carried[4]), (key, doc, size)))
         first = np.append(True, key[1:] != key[:-1])[: len(key)]
@@ -244,7 +250,7 @@ def _lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             same = (start == 0) & (key == key[0])
             place[same] += carried[2][0]
             head[same] = carried[3][0]
-        crowded = np.append(np.zeros(old, bool), kind == _CROWDED)
+        crowded, size = size < 0, np.abs(size)
         # A crowded document comes first in its list, so it makes the list long from the start.
         place[crowded] += SHORT
         place = np.where(crowded[start] & ~crowded, place + SHORT, place)
@@ -266,16 +272,22 @@ def _lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), checked))], ["a", "b", "sure"])
 
 
+def _near(pairs: DataFrame, described: DataFrame, percent: int, words: int) -> DataFrame:
+    """Pairs whose parities, folded to ``words`` words, differ in no more bins than similar sets differ in elements."""
+    folded = [reduce(Column.bitwiseXOR, map(F.col, _PARITIES[i::words])) for i in range(words)]
+    a, b = (described.select(*(c.alias(f"{side}_{i}") for i, c in enumerate([*folded, F.col("n"), F.col("doc")]))) for side in "ab")
+    both = pairs.join(a, F.col("a") == F.col(f"a_{words + 1}")).join(b, F.col("b") == F.col(f"b_{words + 1}"))
+    apart = sum((F.bit_count(F.col(f"a_{i}").bitwiseXOR(F.col(f"b_{i}"))) for i in range(words)), F.lit(0))
+    sizes = F.col(f"a_{words}") + F.col(f"b_{words}")
+    return both.where(apart * (100 + percent) <= sizes * (100 - percent)).select("a", "b")
+
+
 def _possible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose parities differ in more bins than similar sets differ in elements."""
+    """Drop pairs that can't be similar by their parities: most by the folded ones, the rest by all."""
     pairs = written(pairs.distinct())
-    known = described.select("doc", "n", *_PARITIES).dropDuplicates(["doc"])
-    a = known.select(*(F.col(c).alias(f"a_{c}") for c in known.columns))
-    b = known.select(*(F.col(c).alias(f"b_{c}") for c in known.columns))
-    both = pairs.where("not sure").join(a, F.col("a") == F.col("a_doc")).join(b, F.col("b") == F.col("b_doc"))
-    apart = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in _PARITIES), F.lit(0))
-    near = both.where(apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent))
-    return near.select("a", "b").union(pairs.where("sure").select("a", "b"))
+    known = described.dropDuplicates(["doc"])
+    near = written(_near(pairs.where("not sure").select("a", "b"), known, percent, FOLDED))
+    return _near(near, known, percent, PARITY).union(pairs.where("sure").select("a", "b"))
 
 
 def _elements(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -339,7 +351,7 @@ def similar_documents(documents: DataFrame, rule: Rule, key: str = "doc_id", tex
     same = ["n", "one", "two"]
     first = described.where("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("first"))
     keyed = docs.where("doc is not null")
-    rows = keyed.mapInArrow(_keyed(rule, _counted(keyed, rule, described.count())), "key long, doc long, near long, kind long, size long").repartition("key").sortWithinPartitions("key", "kind", "doc")
+    rows = keyed.mapInArrow(_keyed(rule, _counted(keyed, rule, described.count())), "key long, doc long, size long").repartition("key").sortWithinPartitions("key", "size", "doc")
     candidates = components(_possible(rows.mapInArrow(partial(_lists, percent=rule.percent), "a long, b long, sure boolean"), described, rule.percent))
     members = written(candidates.join(first, F.col("node") == F.col("first")).select(F.col("node").alias("doc"), "component", "n"))
     blocks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_ELEMENTS)).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1").drop("size")

@@ -11,16 +11,16 @@ def test_lists_for_any_batches():
     rng = random.Random(6)
     rows = []
     for key in range(200):
-        size = rng.choice([1, 2, 3, 8, 9, 10, 30])
-        kinds = [similar._SINGLE] * size
+        size = rng.choice([1, 2, 3, 8, 9, 10, 30, 32, 33, 34, 90])
+        sizes = [10] * size
         if key % 7 == 0:
-            kinds[0] = similar._CROWDED
-        rows += [(key, 1000 * key + i, 1000 * key + i, kind, 10) for i, kind in enumerate(kinds)]
+            sizes[0] = -10
+        rows += [(key, 1000 * key + i, n) for i, n in enumerate(sizes)]
     lists = {}
-    for key, doc, _, kind, _ in rows:
-        lists.setdefault(key, []).append((doc, kind))
+    for key, doc, n in rows:
+        lists.setdefault(key, []).append((doc, n))
     for step in (1, 5, 64, len(rows)):
-        batches = [pa.RecordBatch.from_pydict({n: pa.array([r[i] for r in rows[at : at + step]], pa.int64()) for i, n in enumerate(("key", "doc", "near", "kind", "size"))}) for at in range(0, len(rows), step)]
+        batches = [pa.RecordBatch.from_pydict({n: pa.array([r[i] for r in rows[at : at + step]], pa.int64()) for i, n in enumerate(("key", "doc", "size"))}) for at in range(0, len(rows), step)]
         found = {True: set(), False: set()}
         for batch in similar._lists(iter(batches), 80):
             for a, b, sure in zip(*(c.to_pylist() for c in batch.columns)):
@@ -29,7 +29,7 @@ def test_lists_for_any_batches():
         for members in lists.values():
             docs = [d for d, _ in members]
             star = {(docs[0], d) for d in docs[1:]}
-            if len(docs) > similar.SHORT or members[0][1] == similar._CROWDED:
+            if len(docs) > similar.SHORT or members[0][1] < 0:
                 assert star <= found[True], (step, len(docs))
             else:
                 assert {(a, b) for a in docs for b in docs if a < b} <= found[False]
