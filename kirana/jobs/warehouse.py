@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from kirana import schemas
 from kirana.operators import quality
 from kirana.operators.facts import StrictStar
-from kirana.operators.keys import assign_keys, next_key_start, scan_partitions
+from kirana.operators.keys import assign_keys, known_rows, next_key_start, scan_partitions
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import reports
 from kirana.session import checkpoint_dir
@@ -188,35 +188,48 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def high_water_mark(spark: SparkSession, fact_root: str) -> dt.date | None:
-    """The greatest load date already in the written fact (None when there is no fact)."""
-    fact = _existing(spark, _table(fact_root, "fact_sales"))
-    return None if fact is None else fact.agg(F.max("etl_load_date")).first()[0]
+def loaded_sales(spark: SparkSession, fact_root: str) -> DataFrame | None:
+    """The fact of all finished incremental loads, or None before the first one.
+
+    Each load has a folder of its own, and counts once Spark has marked it finished,
+    so what a stopped load left behind is never read.
+    """
+    table = _table(fact_root, "fact_sales")
+    markers = spark._jvm.org.apache.hadoop.fs.Path(table, "load=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    folders = [status.getPath().getParent().toString() for status in found]
+    if not folders:
+        return None
+    return spark.read.option("basePath", table).parquet(*folders).select(*FACT_COLUMNS)
 
 
 def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str) -> DataFrame:
-    """Append to the fact the staged sales that arrived after the high-water mark.
+    """Add to the fact the staged sales that arrived after the high-water mark.
 
-    The mark is read from the written fact itself, so it advances only when an
-    append commits; a stopped run leaves no rows and its rerun appends the same
-    ones.  Sales without a load date can't be told from loaded ones: the first load takes
-    them, later ones set them aside in the table ``undated_sales``.  New sales keys continue above the highest existing key.  Returns the
-    rows this run appended.
+    The mark is the greatest load date in the finished loads (:func:`loaded_sales`); a
+    stopped run does not move it, and its rerun adds the same rows.  Sales without a
+    load date can't be told from loaded ones: the first load takes them, later ones set
+    them aside in the table ``undated_sales``.  New sales keys continue above the highest
+    existing key.  Returns the rows this run added.
     """
-    mark = high_water_mark(spark, fact_root)
+    existing, start = loaded_sales(spark, fact_root), 1
     sales = staging.sales
-    if mark is not None:
-        undated = sales.where(F.col("etl_load_date").isNull())
-        write_table(undated, fact_root, "undated_sales")
-        sales = sales.where(F.col("etl_load_date") > F.lit(mark.isoformat()).cast("date"))
-    star = LenientStar(staging.with_sales(sales))
-    rows = star.fact_rows()
-    existing = _existing(spark, _table(fact_root, "fact_sales"))
-    start = 1 if existing is None else next_key_start(existing, "sales_key")
-    new = assign_keys(rows, ["src_txn_id"], "sales_key", start=start,
-                      partitions=scan_partitions(sales)).select(*FACT_COLUMNS)
-    write_fact(new, fact_root, mode="append")
-    return read_fact(spark, fact_root).where(F.col("sales_key") >= F.lit(start))
+    if existing is not None:
+        mark = existing.agg(F.max("etl_load_date")).first()[0]
+        start = next_key_start(existing, "sales_key")
+        write_table(sales.where(F.col("etl_load_date").isNull()), fact_root, "undated_sales")
+        if mark is None:
+            sales = sales.where(F.col("etl_load_date").isNotNull())
+        else:
+            sales = sales.where(F.col("etl_load_date") > F.lit(mark.isoformat()).cast("date"))
+    rows = LenientStar(staging.with_sales(sales)).fact_rows()
+    keyed = assign_keys(rows, ["src_txn_id"], "sales_key", start=start, partitions=scan_partitions(sales))
+    new = keyed.select(*FACT_COLUMNS)
+    if not known_rows(keyed):
+        return new
+    loads, name = _table(fact_root, "fact_sales"), f"load={uuid.uuid4().hex}"
+    write_fact(new, loads, name)
+    return read_fact(spark, loads, name)
 
 
 # ---- report export ---------------------------------------------------------------------

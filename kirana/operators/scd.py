@@ -230,25 +230,20 @@ def scd_audit(applied: DataFrame) -> DataFrame:
     ).orderBy(F.col("customer_versions").desc(), F.col("loyalty_tier").asc_nulls_last())
 
 
-def tier_migration(applied: DataFrame) -> DataFrame:
+def tier_migration(base: DataFrame, applied: DataFrame) -> DataFrame:
     """Loyalty-tier moves per year: for every version opened by a change, the
     tier it replaced and the tier it brought, counted by the year it opened.
 
-    The previous version comes from a window over one customer's versions,
-    which holds at most one version per day.
+    ``base`` is the dimension before the changes.  Keys rise along a customer's
+    chain, whose window holds at most one version per day.
     """
-    chain = applied.where(F.col("customer_id").isNotNull())
-    by_start = Window.partitionBy("customer_id").orderBy("scd_start_date", "customer_key")
-    prev = F.lag(F.struct("loyalty_tier", "scd_end_date")).over(by_start)
-    steps = chain.select(
-        "customer_id", "scd_start_date", F.col("loyalty_tier").alias("to_tier"), prev.alias("_prev")
-    ).where(F.col("_prev").isNotNull() & (F.col("_prev.scd_end_date") == F.col("scd_start_date")))
+    along = Window.partitionBy("customer_id").orderBy("customer_key")
+    steps = versions_for_lookup(base, applied).select(
+        "customer_id", "valid_from", F.lag("loyalty_tier").over(along).alias("from_tier"),
+        F.col("loyalty_tier").alias("to_tier"),
+    ).where(F.col("valid_from").isNotNull())
     return (
-        steps.groupBy(
-            F.year("scd_start_date").cast("int").alias("year"),
-            F.col("_prev.loyalty_tier").alias("from_tier"),
-            "to_tier",
-        )
+        steps.groupBy(F.year("valid_from").cast("int").alias("year"), "from_tier", "to_tier")
         .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers"))
         .orderBy("year", F.col("from_tier").asc_nulls_last(), F.col("to_tier").asc_nulls_last())
     )

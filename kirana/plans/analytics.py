@@ -17,7 +17,7 @@ store groups, whose number grows with the data, use distributed positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
@@ -460,3 +460,30 @@ def store_cohort_revenue(star: LenientStar) -> DataFrame:
         m.rnd(m.div(m.dec(_REV, 24, 2), (F.col("stores") * m.CRORE).cast("decimal(24,0)")), 4)
         .alias("revenue_per_store_crore"),
     ).orderBy(F.col("opening_year").asc_nulls_last(), "year")
+
+
+def late_arrival_impact(sales: DataFrame, report_lag_days: int = 2) -> DataFrame:
+    """Net revenue per sale month as first reported against after late arrivals.
+
+    A month is first reported ``report_lag_days`` after its last day.  Sales that
+    arrived later, or miss the sale or load date, are late.
+    """
+    reported = F.date_add(F.last_day("sale_date"), report_lag_days)
+    on_time = F.coalesce(F.col("etl_load_date") <= reported, F.lit(False))
+
+    def revenue(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("gross_revenue"))), F.lit(0)).cast("decimal(24,2)")
+
+    first, late = F.col("first_reported_revenue"), F.col("late_revenue")
+    return (
+        m.net(sales)
+        .groupBy(F.date_format("sale_date", "yyyy-MM").alias("sale_month"))
+        .agg(
+            revenue(on_time).alias("first_reported_revenue"),
+            F.count_if(~on_time).alias("late_rows"),
+            revenue(~on_time).alias("late_revenue"),
+            revenue(F.lit(True)).alias("restated_revenue"),
+        )
+        .withColumn("restatement_pct", F.when(first != 0, 100 * late.cast("double") / first.cast("double")))
+        .orderBy(F.col("sale_month").asc_nulls_last())
+    )

@@ -4,7 +4,7 @@ Each ``sql/<report>.sql`` file is the report written in DuckDB SQL over the
 staging tables (registered as views under their own names).  Files that start
 with a comma, or that read ``star``, ``fact`` or a ``dim_`` relation, continue
 the common table expressions of ``sql/lenient_star.sql``, the default star
-written in SQL; files that read ``applied`` also get ``sql/type2_history.sql``,
+written in SQL; files that read ``applied`` or a ``hist_`` relation also get ``sql/type2_history.sql``,
 the change feed applied as type-2 history.  Tests run both engines and compare.
 """
 
@@ -26,7 +26,7 @@ def statement(name: str) -> str:
     """The complete DuckDB statement for report ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     code = "\n".join(ln for ln in body.splitlines() if not ln.lstrip().startswith("--")).strip()
-    uses_history = re.search(r"\b(FROM|JOIN)\s+applied\b", code) is not None
+    uses_history = re.search(r"\b(FROM|JOIN)\s+(applied|hist_\w+)\b", code) is not None
     uses_star = uses_history or code.startswith(",") or re.search(r"\b(FROM|JOIN)\s+(star|fact|dim_\w+)\b", code)
     if not uses_star:
         return body

@@ -247,17 +247,6 @@ def monthly_revenue_bands(monthly: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_revenue_bands(monthly: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """As :func:`monthly_revenue_bands` with approximate quantile cuts, for very
-    long series; ``accuracy`` bounds the cut's rank error to about 1/accuracy."""
-    everyone = Window.partitionBy()
-    return _band_against(
-        monthly,
-        F.percentile_approx("revenue_crore", 0.75, accuracy).over(everyone),
-        F.percentile_approx("revenue_crore", 0.5, accuracy).over(everyone),
-    )
-
-
 def _band_against(monthly: DataFrame, p75, p50) -> DataFrame:
     cut = monthly.select("year_month", "revenue_crore", p75.alias("_p75"), p50.alias("_p50"))
     band = (

@@ -1,14 +1,6 @@
--- Loyalty-tier moves per year from the type-2 history.
-, steps AS (
-    SELECT customer_id, scd_start_date, loyalty_tier AS to_tier,
-           lag(loyalty_tier) OVER w AS from_tier, lag(scd_end_date) OVER w AS prev_end,
-           row_number() OVER w AS rn
-    FROM applied WHERE customer_id IS NOT NULL
-    WINDOW w AS (PARTITION BY customer_id ORDER BY scd_start_date NULLS FIRST, customer_key)
-)
-SELECT CAST(year(scd_start_date) AS INTEGER) AS year, from_tier, to_tier,
+-- Loyalty-tier moves per year: every accepted change that brought another tier.
+SELECT CAST(year(effective_date) AS INTEGER) AS year, prev_tier AS from_tier, new_tier AS to_tier,
        count(*) AS moves, count(DISTINCT customer_id) AS customers
-FROM steps
-WHERE rn > 1 AND prev_end = scd_start_date
-GROUP BY year(scd_start_date), from_tier, to_tier
+FROM hist_kept
+GROUP BY year(effective_date), prev_tier, new_tier
 ORDER BY year, from_tier NULLS LAST, to_tier NULLS LAST

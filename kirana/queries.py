@@ -242,7 +242,12 @@ def monthly_revenue_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_revenue_bands(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_monthly_revenue_bands(reports.dash_monthly(lenient_star(spark, root)))
+    """Monthly revenue bands where approximate cuts would do.
+
+    There is one row per month, so exact cuts cost nothing more; approximate ones
+    don't interpolate and would be far off in a short series.
+    """
+    return monthly_revenue_bands(spark, root)
 
 
 def category_margin_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -502,7 +507,13 @@ def stream_customer_history(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_tier_migration(spark: SparkSession, root: str) -> DataFrame:
     """Loyalty-tier moves per year from the type-2 customer history."""
-    return scd.tier_migration(_history(spark, root)[1].dimension)
+    star, applied = _history(spark, root)
+    return scd.tier_migration(star.dim_customer, applied.dimension)
+
+
+def late_arrival_impact(spark: SparkSession, root: str, report_lag_days: int = 2) -> DataFrame:
+    """Revenue per sale month as first reported, and what arrived later."""
+    return analytics.late_arrival_impact(read_table(spark, root, "stg_sales"), report_lag_days)
 
 
 def store_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.conftest import sample
 
 from kirana import queries
@@ -68,6 +70,23 @@ def test_undated_sales_are_set_aside(spark):
     assert spark.read.parquet(os.path.join(out, "undated_sales")).count() == 5
 
 
+def test_a_half_written_load_is_done_again(spark):
+    st = read_staging(spark, sample("sf0.001"))
+    out = _scratch()
+    days = [r[0] for r in st.sales.where("etl_load_date is not null").select("etl_load_date").distinct().orderBy("etl_load_date").collect()]
+    early = st.with_sales(st.sales.where(F.col("etl_load_date") <= days[len(days) // 2]))
+    first = jobs.incremental_sales_load(spark, early, out)
+    newest = first.limit(3).withColumn("etl_load_date", F.lit(days[-1]))
+    # Rows of a load that stopped before it was marked as finished.
+    unmarked = newest.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy("etl_batch_id").parquet(os.path.join(out, "fact_sales", "load=stopped"))
+    jobs.incremental_sales_load(spark, st, out)
+    loaded = jobs.loaded_sales(spark, out)
+    dated = st.sales.where("etl_load_date is not null").count()
+    assert loaded.count() == dated
+    assert loaded.agg(F.max("sales_key"), F.count_distinct("sales_key")).first() == (dated, dated)
+
+
 def test_history_is_written_with_its_rejected_changes(spark):
     _, applied = queries._history(spark, sample("sf0.001"))
     assert applied.rejected.first()[0] >= 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from kirana.operators import scd
 from kirana.operators.dimensions import dim_customer_snapshot
 from kirana.operators.keys import assign_keys
-from tests.builders import D, customer, table
+from kirana.operators.star import LenientStar
+from tests.builders import D, customer, product, sale, staging, store, table
 
 
 def test_keys_are_gapless_ordered_and_split_independent(spark):
@@ -174,3 +175,14 @@ def test_point_in_time_without_changes_equals_current_keys(spark):
     cols = ["src_txn_id", "sale_date", "src_customer_id", "gross_revenue", "customer_key"]
     assert sorted(map(tuple, credited.select(*cols).collect()), key=str) == \
         sorted(map(tuple, current.select(*cols).collect()), key=str)
+
+
+def test_moves_start_from_the_latest_export_of_a_customer(spark):
+    # Customer 1 was exported twice; the later export is Gold from an earlier date.
+    people = [customer(1, "Silver", reg=D(2020, 1, 1), load=D(2020, 1, 2)),
+              customer(1, "Gold", reg=D(2019, 1, 1), load=D(2020, 6, 1))]
+    change = {"customer_id": 1, "effective_date": D(2021, 3, 1), "seq": 1, "loyalty_tier": "Platinum"}
+    st = staging(spark, [sale(1, D(2021, 1, 1), 1, 1, 1)], people, [product(1)], [store(1)], [change])
+    base = LenientStar(st).dim_customer
+    moves = scd.tier_migration(base, scd.scd2_apply(base, st.changes).dimension).collect()
+    assert [tuple(r) for r in moves] == [(2021, "Gold", "Platinum", 1, 1)]
