@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from kirana import schemas
+from kirana.functions.calendar import Calendar
+from kirana.jobs.members import MEMBER_KEYS, finished_parts, new_part, with_lasting_keys
 from kirana.operators import quality
+from kirana.operators.dimensions import dim_date
 from kirana.operators.facts import StrictStar
 from kirana.operators.keys import assign_keys, known_rows, next_key_start, scan_partitions
+from kirana.operators.loaded import LoadedStar
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import reports
 from kirana.session import checkpoint_dir
 from kirana.sources.staging import Staging, read_table
 
 STAGING_TABLES = ("stg_sales", "stg_customers", "stg_products", "stg_stores")
-DIMENSION_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_promotion")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -189,18 +192,21 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def loaded_sales(spark: SparkSession, fact_root: str) -> DataFrame | None:
-    """The fact of all finished incremental loads, or None before the first one.
+    """The fact of all finished incremental loads, or None before the first one."""
+    found = finished_parts(spark, _table(fact_root, "fact_sales"))
+    return None if found is None else found.select(*FACT_COLUMNS)
 
-    Each load has a folder of its own, and counts once Spark has marked it finished,
-    so what a stopped load left behind is never read.
-    """
-    table = _table(fact_root, "fact_sales")
-    markers = spark._jvm.org.apache.hadoop.fs.Path(table, "load=*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    folders = [status.getPath().getParent().toString() for status in found]
-    if not folders:
-        return None
-    return spark.read.option("basePath", table).parquet(*folders).select(*FACT_COLUMNS)
+
+def read_star(spark: SparkSession, root: str) -> LoadedStar:
+    """The star that :func:`warehouse_build`, :func:`warehouse_build_strict` or
+    :func:`incremental_sales_load` wrote under ``root``; every report runs on it."""
+    def stored(name: str) -> DataFrame:
+        parts = finished_parts(spark, _table(root, name))
+        return spark.read.parquet(_table(root, name)) if parts is None else parts
+
+    calendar = Calendar()
+    tables = {"dim_date": dim_date(spark, calendar), **{name: stored(name) for name in MEMBER_KEYS}}
+    return LoadedStar(stored("fact_sales").select(*FACT_COLUMNS), tables, calendar)
 
 
 def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str) -> DataFrame:
@@ -210,7 +216,8 @@ def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str
     stopped run does not move it, and its rerun adds the same rows.  Sales without a
     load date can't be told from loaded ones: the first load takes them, later ones set
     them aside in the table ``undated_sales``.  New sales keys continue above the highest
-    existing key.  Returns the rows this run added.
+    existing key.  The dimensions are kept beside the fact with lasting keys
+    (:func:`kirana.jobs.members.with_lasting_keys`).  Returns the rows this run added.
     """
     existing, start = loaded_sales(spark, fact_root), 1
     sales = staging.sales
@@ -222,12 +229,12 @@ def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str
             sales = sales.where(F.col("etl_load_date").isNotNull())
         else:
             sales = sales.where(F.col("etl_load_date") > F.lit(mark.isoformat()).cast("date"))
-    rows = LenientStar(staging.with_sales(sales)).fact_rows()
+    rows = with_lasting_keys(LenientStar(staging.with_sales(sales)), fact_root).fact_rows()
     keyed = assign_keys(rows, ["src_txn_id"], "sales_key", start=start, partitions=scan_partitions(sales))
     new = keyed.select(*FACT_COLUMNS)
     if not known_rows(keyed):
         return new
-    loads, name = _table(fact_root, "fact_sales"), f"load={uuid.uuid4().hex}"
+    loads, name = _table(fact_root, "fact_sales"), new_part()
     write_fact(new, loads, name)
     return read_fact(spark, loads, name)
 
@@ -248,7 +255,7 @@ def reports_export(spark: SparkSession, staging: Staging, out_root: str) -> Data
         "dash_region": reports.dash_region(star),
         "dash_top_stores": reports.dash_top_stores(star),
         "dash_promotion": reports.dash_promotion(star),
-        "table_inventory": quality.table_inventory(staging, star.dimensions(), star.fact_rows()),
+        "table_inventory": quality.table_inventory(staging, star.dimensions(), star.sales()),
     }
     counts = []
     for name in EXPORTED_REPORTS:

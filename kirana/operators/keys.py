@@ -22,6 +22,10 @@ from kirana.session import reliable_checkpoint
 _TIE = "_kirana_tie"
 _PID = "_kirana_pid"
 
+#: Most ranges that rows are sorted into.  A larger scan sorts more rows in each task, on
+#: disk where needed, instead of exchanging blocks between every pair of its splits.
+MAX_RANGES = 10_000
+
 # monotonically_increasing_id() packs the partition index above the low 33 bits.
 _POSITION_BITS = 33
 
@@ -58,12 +62,13 @@ def assign_keys(
     (a list as long as the partition count) comes back to the driver, where
     the running offsets are taken.  The result carries ``row_count`` so
     callers can size joins without counting again.  ``partitions`` is the
-    number of sort partitions, normally the source scan's split count.
+    number of sort partitions, normally the source scan's split count; it is
+    held to ``MAX_RANGES``.
     """
     spec = sort_spec(order_by)
     # The source scan's split count follows the input size (and the core count
     # for small inputs); without it, fall back to the session's shuffle width.
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     ordered = tagged.repartitionByRange(parts, *spec, F.col(_TIE)).sortWithinPartitions(*spec, F.col(_TIE))
     ordered = reliable_checkpoint(ordered.drop(_TIE))

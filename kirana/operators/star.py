@@ -47,7 +47,7 @@ FACT_COLUMNS = schemas.column_names(schemas.FACT_SALES)
 Attrs = Iterable[str] | Mapping[str, str]
 
 
-def _attr_map(attrs: Attrs | None) -> dict[str, str]:
+def attribute_names(attrs: Attrs | None) -> dict[str, str]:
     """Normalise requested attributes to {dimension column: output name}."""
     if not attrs:
         return {}
@@ -81,6 +81,12 @@ def calendar_date(sale_date: Column, cal: Calendar) -> Column:
     return F.when(in_calendar, sale_date).otherwise(start)
 
 
+def with_date_attributes(df: DataFrame, attrs: Mapping[str, str], cal: Calendar) -> DataFrame:
+    """Sales with calendar columns (column: output name) of the day whose key they take."""
+    values = cal_fn.attributes(calendar_date(F.col("sale_date"), cal), cal)
+    return df.select("*", *[values[c].alias(out) for c, out in attrs.items()])
+
+
 def base_sales(sales: DataFrame, cal: Calendar) -> DataFrame:
     """Staged sales with the fact's derived columns but no dimension keys yet."""
     return sales.select(
@@ -154,12 +160,11 @@ class LenientStar:
                 self.__dict__.setdefault(name, df)
         return self
 
-    def materialized(self) -> "LenientStar":
-        """Write the dimensions to the checkpoint folder so later plans (a
-        streaming query's static side, for one) read plain stored rows."""
-        for name in ("dim_customer", "dim_product", "dim_store", "dim_promotion"):
-            self.__dict__[name] = reliable_checkpoint(getattr(self, name))
-        return self
+    def with_dimensions(self, tables: Mapping[str, DataFrame]) -> "LenientStar":
+        """The same sales around the given dimensions (by table name)."""
+        other = LenientStar(self.staging, self.calendar, self.as_of)
+        other.__dict__.update(tables)
+        return other
 
     def over_sales(self, sales: DataFrame) -> "LenientStar":
         """The same dimensions around another set of staged sales rows."""
@@ -254,12 +259,8 @@ class LenientStar:
         self.prepare([n for n, v in wanted.items() if v is not None])
         for name in ("promotion", "store", "product", "customer"):
             if wanted[name] is not None:
-                df = self._attach(df, name, _attr_map(wanted[name]))
-        date_attrs = _attr_map(date)
-        if date_attrs:
-            attrs = cal_fn.attributes(calendar_date(F.col("sale_date"), self.calendar), self.calendar)
-            df = df.select("*", *[attrs[c].alias(out) for c, out in date_attrs.items()])
-        return df
+                df = self._attach(df, name, attribute_names(wanted[name]))
+        return with_date_attributes(df, attribute_names(date), self.calendar)
 
     def fact_rows(self) -> DataFrame:
         """Every staged sale with all five keys, before sales keys are assigned."""

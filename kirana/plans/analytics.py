@@ -271,6 +271,9 @@ def batch_lineage(star: LenientStar, first: int = 20) -> DataFrame:
 
 
 def scorecard_counts(fact: DataFrame) -> DataFrame:
+    """Counts of doubtful rows.  Sales without a ``customer_key`` column are those of a star
+    that gives each sale a customer, so none is missing and no join is needed to see it."""
+    keyed = "customer_key" in fact.columns
     good = (F.col("gross_revenue") > 0) & (F.col("quantity") > 0) & F.col("date_key").isNotNull()
     return fact.agg(
         m.rows().alias("total_records"),
@@ -278,14 +281,14 @@ def scorecard_counts(fact: DataFrame) -> DataFrame:
         m.count_where(F.col("quantity") <= 0).alias("zero_quantity"),
         m.count_where(F.col("profit_margin_pct") < -10).alias("negative_margin"),
         m.count_where(F.col("date_key").isNull()).alias("null_date_key"),
-        m.count_where(F.col("customer_key").isNull()).alias("null_customer_key"),
+        (m.count_where(F.col("customer_key").isNull()) if keyed else F.lit(0).cast("long")).alias("null_customer_key"),
         m.count_where(good).alias("_good"),
     )
 
 
 def fact_quality_scorecard(star: LenientStar) -> DataFrame:
     """One-row quality scorecard over every row of the default fact."""
-    c = scorecard_counts(star.sales(keys=["customer"]))
+    c = scorecard_counts(star.sales())
     return c.select(
         "total_records", "zero_revenue", "zero_quantity", "negative_margin", "null_date_key",
         "null_customer_key", m.count_pct("_good", "total_records").alias("data_quality_score_pct"),

@@ -86,7 +86,7 @@ def report_loyalty_share(star: LenientStar) -> DataFrame:
 
 def report_quality(star: LenientStar) -> DataFrame:
     """The fact scorecard narrowed to totals, bad revenue and quantity, missing date keys, score."""
-    c = analytics.scorecard_counts(star.sales(keys=["customer"]))
+    c = analytics.scorecard_counts(star.sales())
     return c.select(
         "total_records",
         F.col("zero_revenue").alias("bad_revenue"),

@@ -36,16 +36,11 @@ DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 _BUILT_STARS: dict[tuple, LenientStar] = {}
 
 
-def _staging_signature(root: str) -> tuple | None:
-    """Identity of the staging files under a local ``root`` (path, size, mtime)."""
-    if not os.path.isdir(root):
-        return None
-    entries = []
-    for name in sorted(os.listdir(root)):
-        path = os.path.join(root, name)
-        st = os.stat(path)
-        entries.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(entries)
+def _staging_signature(spark: SparkSession, root: str) -> tuple:
+    """Identity of the files under ``root`` on any file system: names, sizes and times only."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    identity = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.bit_xor(identity)).first())
 
 
 def lenient_star(spark: SparkSession, root: str, reuse: bool = True) -> LenientStar:
@@ -55,10 +50,9 @@ def lenient_star(spark: SparkSession, root: str, reuse: bool = True) -> LenientS
     report over the same unchanged files reuses the checkpointed dimensions,
     as reports over a loaded warehouse would.
     """
-    signature = _staging_signature(root) if reuse else None
-    if signature is None:
+    if not reuse:
         return LenientStar(read_staging(spark, root))
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), signature)
+    key = (spark.sparkContext.applicationId, root, _staging_signature(spark, root))
     star = _BUILT_STARS.get(key)
     if star is None:
         star = LenientStar(read_staging(spark, root))
@@ -361,8 +355,8 @@ def dq_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     star = lenient_star(spark, root)
-    # Sales keys do not change how many rows the fact has, so count it unkeyed.
-    return quality.table_inventory(star.staging, star.dimensions(), star.fact_rows())
+    # Keys do not change how many rows the fact has, so count it without them.
+    return quality.table_inventory(star.staging, star.dimensions(), star.sales())
 
 
 def load_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -398,13 +392,13 @@ def scd_audit(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd_audit(_history(spark, root)[1].dimension)
 
 
-def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str]) -> DataFrame:
+def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
     star, applied = _history(spark, root)
     dim = applied.dimension
     versions = scd.versions_for_lookup(star.dim_customer, dim)
     default_row = dim.where(F.col("customer_key") == 1).select(*attrs).first()
     default = default_row.asDict() if default_row is not None else {}
-    sales = star.sales(keys=["product", "store", "promotion"])
+    sales = star.sales(keys=keys)
     return scd.credit_versions(sales, versions, default, attrs)
 
 
@@ -423,7 +417,7 @@ def scd2_replay_batches(spark: SparkSession, root: str, out_root: str | None = N
 
 def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The default fact with each sale credited to the customer version valid on its date."""
-    rows = _point_in_time_sales(spark, root, {})
+    rows = _point_in_time_sales(spark, root, {}, keys=("product", "store", "promotion"))
     keyed = assign_keys(rows.select(*[c for c in FACT_COLUMNS if c != "sales_key"], "src_txn_id"),
                         ["src_txn_id"], "sales_key", partitions=scan_partitions(read_table(spark, root, "stg_sales")))
     return keyed.select(*FACT_COLUMNS)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kirana import schemas
 from kirana.functions import measures as m
+from kirana.jobs.members import with_lasting_keys
 from kirana.operators import scd
 from kirana.operators.keys import assign_keys
 from kirana.operators.star import FACT_COLUMNS, LenientStar
@@ -62,9 +63,12 @@ def _epoch_path(root: str, epoch: int) -> str:
 
 def stream_fact_load(staging: Staging, sales_path: str, out_root: str, checkpoint: str) -> DataFrame:
     """Turn arriving staged sales into lenient fact rows, appended per batch by
-    ``etl_batch_id``; returns everything loaded so far."""
+    ``etl_batch_id``; returns everything loaded so far.
+
+    The dimensions are kept beside the fact, so a restart adds new members and the sales
+    loaded before it keep theirs."""
     spark = staging.spark
-    star = LenientStar(staging).materialized()
+    star = with_lasting_keys(LenientStar(staging), out_root)
     stream = staged_stream(spark, sales_path, "stg_sales")
     rows = star.over_sales(stream).fact_rows()
     target = os.path.join(out_root, "fact_sales")
@@ -96,7 +100,7 @@ def stream_daily_sales(staging: Staging, sales_path: str, out_root: str, checkpo
     """Keep the daily sales view current as sales stream in; returns the view."""
     spark = staging.spark
     stream = staged_stream(spark, sales_path, "stg_sales")
-    rows = LenientStar(staging).materialized().over_sales(stream).sales(date=_DAY_KEYS)
+    rows = LenientStar(staging).over_sales(stream).sales(date=_DAY_KEYS)
     totals = rows.groupBy(*_DAY_KEYS).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
