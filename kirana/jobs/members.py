@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,15 +65,19 @@ def with_lasting_keys(star: LenientStar, root: str) -> LenientStar:
     earlier still point to it.  A changed row is a new member; as the highest key with
     its natural id it is the one that later sales take.  One load at a time may write.
     """
-    spark = star.staging.spark
     star.prepare([name.removeprefix("dim_") for name in MEMBER_KEYS])
-    kept = {}
-    for name, key in MEMBER_KEYS.items():
-        table, fresh = os.path.join(root, name), star.dimensions()[name]
-        stored = finished_parts(spark, table)
-        added = fresh if stored is None else new_members(fresh, stored, key)
-        if known_rows(added) != 0:
-            added.write.parquet(os.path.join(table, new_part()))
-            stored = finished_parts(spark, table)
-        kept[name] = fresh if stored is None else stored.select(*fresh.columns)
-    return star.with_dimensions(kept)
+    fresh = {name: getattr(star, name) for name in MEMBER_KEYS}
+    # Each table takes a few small jobs; threads let the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=len(fresh)) as pool:
+        kept = pool.map(lambda name: _kept(fresh[name], os.path.join(root, name), MEMBER_KEYS[name]), fresh)
+        return star.with_dimensions(dict(zip(fresh, kept)))
+
+
+def _kept(fresh: DataFrame, table: str, key: str) -> DataFrame:
+    """The members stored at ``table``, after adding those of ``fresh`` that it lacks."""
+    stored = finished_parts(fresh.sparkSession, table)
+    added = fresh if stored is None else new_members(fresh, stored, key)
+    if known_rows(added) != 0:
+        added.write.parquet(os.path.join(table, new_part()))
+        stored = finished_parts(fresh.sparkSession, table)
+    return fresh if stored is None else stored.select(*fresh.columns)
