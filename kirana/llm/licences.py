@@ -1,10 +1,10 @@
-"""Licence notices in paragraphs, by a trained classifier and a comparison with templates.
+"""Licence notices in documents, by a trained classifier and a comparison with templates.
 
 A logistic regression over words and word pairs is fitted to variants of known
 notices and to other text.  Its table of weights is small, so scoring is a join and
 a sum.  "Unknown" is a class of its own, and probabilities are calibrated on
-variants held out from fitting.  A prediction stands only if the paragraph resembles
-a notice of its family.
+variants held out from fitting.  A prediction stands only if the lines resemble a
+notice of its family.
 """
 
 from __future__ import annotations
@@ -38,11 +38,13 @@ NOTICES = {
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "You can redistribute this library under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
     ],
     "agpl": ["Licensed under the GNU Affero General Public License, version 3.", "You can redistribute it under the terms of the GNU Affero General Public License"],
     "mpl": ["Licensed under the Mozilla Public License, version 2.0.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
@@ -132,31 +134,84 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _BREAK), "")
 
 
+def _passages(lines: Column, resemblance: float) -> Column:
+    """Neighbouring lines that together resemble a notice: ``paragraph, lines, words``.
+
+    Each line is taken alone and with the lines after it, up to a blank one or until the
+    lines hold as many words as the longest notice.
+    """
+    notices = [sorted(set(_tokens(t))) for texts in NOTICES.values() for t in texts]
+    longest = max(len(_tokens(t)) for texts in NOTICES.values() for t in texts)
+    known = sorted({w for n in notices for w in n})
+    telling = F.lit([w for w in known if w not in COMMON])
+    templates = F.array(*(F.lit(n) for n in notices))
+
+    def reach(ahead: Column) -> Column:
+        """How many of these lines a notice that begins in the first may take."""
+        start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
+
+        def longer(state: Column, line: Column) -> Column:
+            more = F.struct((state["lines"] + 1).alias("lines"), (state["words"] + F.size(line["words"])).alias("words"))
+            stop = F.struct(state["lines"].alias("lines"), F.lit(longest).alias("words"))
+            return F.when(state["words"] >= longest, state).when(F.size(line["words"]) == 0, stop).otherwise(more)
+
+        return F.aggregate(ahead, start, longer)["lines"]
+
+    def resembles(passage: Column) -> Column:
+        held = F.flatten(passage["known"])
+        return F.arrays_overlap(held, telling) & F.exists(templates, lambda n: F.size(F.array_intersect(n, held)) >= resemblance * F.size(n))
+
+    def beginning(all_lines: Column, line: Column, i: Column) -> Column:
+        """Passages that begin in line ``i``."""
+        ends = F.when(F.size(line["known"]) > 0, F.sequence(F.lit(1), reach(F.slice(all_lines, i + 1, longest)))).otherwise(F.array().cast("array<int>"))
+        made = F.transform(ends, lambda k: F.struct(i.alias("paragraph"), k.alias("lines"), F.slice(all_lines, i + 1, k).alias("passage")))
+        close = F.filter(made, lambda m: resembles(m["passage"]))
+        return F.transform(close, lambda m: F.struct(m["paragraph"].alias("paragraph"), m["lines"].alias("lines"), F.flatten(m["passage"]["words"]).alias("words")))
+
+    worded = F.transform(F.transform(lines, _words), lambda w: F.struct(w.alias("words"), F.array_intersect(w, F.lit(known)).alias("known")))
+    # An array of one element, so that the words are made once and not again for every line.
+    return F.flatten(F.flatten(F.transform(F.array(worded), lambda made: F.transform(made, lambda line, i: beginning(made, line, i)))))
+
+
+def _apart(found: Column) -> Column:
+    """Of matches that share a line only the first in order."""
+
+    def add(kept: Column, new: Column) -> Column:
+        shares = F.exists(kept, lambda k: (k["paragraph"] < new["paragraph"] + new["lines"]) & (new["paragraph"] < k["paragraph"] + k["lines"]))
+        return F.when(shares, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
+
+
 def find_notices(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5, resemblance: float = 0.5) -> DataFrame:
-    """Paragraphs that are licence notices: ``key, paragraph, family, probability, similarity``.
+    """Licence notices, on one line or wrapped over several: ``key, paragraph, family, probability, similarity``.
 
-    A paragraph is a line, counted from 0.  ``similarity`` is the largest share of a
-    notice's distinct words that the paragraph holds.  Null and empty texts have no notices;
-    a paragraph without a telling word of any notice is unknown and need not be scored.
+    ``paragraph`` is the line, counted from 0, in which the notice begins.  ``similarity`` is
+    the largest share of a notice's distinct words that its lines hold.  Of readings that share
+    a line the most similar counts, then that of the longest notice, then the shortest.  Null and empty texts have no notices;
+    lines without a telling word of any notice are unknown and need not be scored.
     """
     spark = documents.sparkSession
     families, weights, bias = train()
-    telling = sorted({w for f in weights for w in f.split(" ") if w not in COMMON})
     table = _table(spark, [(f, w) for f, w in weights.items()], "feature string, weights array<double>")
-    lines = documents.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
-    split = lines.select("key", "paragraph", _words(F.col("line")).alias("words")).where(F.arrays_overlap("words", F.lit(telling)))
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.split(text, "\n").alias("lines"))
+    split = rows.select("row", "key", F.inline(_passages(F.col("lines"), resemblance)))
+    place = ["row", "key", "paragraph", "lines", "words"]
     pairs = F.zip_with(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words))"), lambda a, b: F.concat_ws(" ", a, b))
-    spread = split.select("key", "paragraph", "words", F.explode(F.array_union("words", pairs)).alias("feature"))
+    spread = split.select(*place, F.explode(F.array_union("words", pairs)).alias("feature"))
     sums = [F.sum(F.col("weights")[i]).alias(f"s{i}") for i in range(len(families))]
-    summed = spread.join(F.broadcast(table), "feature").groupBy("key", "paragraph", "words").agg(*sums)
+    summed = spread.join(F.broadcast(table), "feature").groupBy(*place).agg(*sums)
     scores = F.array(*(F.exp(F.col(f"s{i}") + F.lit(b)) for i, b in enumerate(bias)))
     total = F.aggregate("scores", F.lit(0.0), lambda a, b: a + b)
     best = F.array_max("scores")
-    judged = summed.withColumn("scores", scores).select("key", "paragraph", "words", F.lit(families)[F.array_position("scores", best).cast("int") - 1].alias("family"), (best / total).alias("probability"))
+    judged = summed.withColumn("scores", scores).select(*place, F.lit(families)[F.array_position("scores", best).cast("int") - 1].alias("family"), (best / total).alias("probability"))
     notices = _table(spark, [(f, [sorted(set(_tokens(t))) for t in texts]) for f, texts in NOTICES.items()], "family string, notices array<array<string>>")
-    shares = F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("words"))) / F.size(n))
-    compared = judged.where(F.col("probability") >= least).join(F.broadcast(notices), "family").withColumn("similarity", F.array_max(shares))
-    return compared.where(F.col("similarity") >= resemblance).select(F.col("key").alias(key), "paragraph", "family", "probability", "similarity")
+    shares = F.transform("notices", lambda n: F.struct((F.size(F.array_intersect(n, F.col("words"))) / F.size(n)).alias("share"), F.size(n).alias("size")))
+    compared = judged.where(F.col("probability") >= least).join(F.broadcast(notices), "family").withColumn("nearest", F.array_max(shares))
+    order = F.struct((-F.col("nearest.share")).alias("unlike"), (-F.col("nearest.size")).alias("brief"), "lines", (-F.col("probability")).alias("unsure"), "paragraph", "family")
+    found = compared.where(F.col("nearest.share") >= resemblance).groupBy("row", "key").agg(F.sort_array(F.collect_list(order)).alias("found"))
+    kept = found.select("key", F.inline(_apart(F.col("found"))))
+    return kept.select(F.col("key").alias(key), "paragraph", "family", (-F.col("unsure")).alias("probability"), (-F.col("unlike")).alias("similarity"))
 
 
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

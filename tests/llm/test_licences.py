@@ -1,7 +1,15 @@
 """Licence notices in made-up documents."""
 
+import textwrap
+
 from kirana.llm import licences
 
+LGPL_HEADER = """\
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""
+
 
 def test_families_and_unknown(spark):
     docs = [(i, f"Some words first.\n{notices[0]}\nlast") for i, notices in enumerate(licences.NOTICES.values())]
@@ -14,5 +22,18 @@ def test_families_and_unknown(spark):
     assert all(0.5 <= r.probability <= 1 for r in got)
 
 
+def test_wrapped_notices(spark):
+    """A notice counts as a whole however its lines are broken, also between other lines."""
+    long = [(f, t) for f, texts in licences.NOTICES.items() for t in texts if len(t) > 60]
+    docs = [(i, "Some words first.\n" + "\n".join(textwrap.wrap(t, 60)) + "\nlast") for i, (_, t) in enumerate(long)]
+    docs += [(100, f"/*\n{LGPL_HEADER}\n */\nint main;"), (101, "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.")]
+    docs += [(102, "This project is licensed under the terms\nof the MIT license.\nThis work is licensed under the GNU General\nPublic License, version 3."), (103, "Released under\n\nthe terms of\n\na license.")]
+    got = licences.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in got)
+    expected = [(i, 1, f) for i, (f, _) in enumerate(long)]
+    assert found == expected + [(100, 1, "lgpl"), (101, 0, "mit"), (101, 1, "apache"), (102, 0, "mit"), (102, 2, "gpl")]
+    assert all(r.similarity == 1 for r in got)
+
+
 def test_no_rows(spark):
     assert licences.find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
