@@ -54,16 +54,47 @@ class FactorizationMachine:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    """Per text a sketch (equal for most near copies) followed by its distinct term hashes."""
+    """The distinct term hashes of each text."""
+    return _distinct(texts, 1)
+
+
+def _distinct_shingles(texts: pa.Array) -> pa.Array:
+    """The distinct hashes of each text's runs of three words, in order."""
+    return _distinct(texts, 3)
+
+
+def _distinct(texts: pa.Array, length: int) -> pa.Array:
     out = []
     for i in range(len(texts)):
         data, _ = flat(texts[i : i + 1])
         _, words = word_hashes(data, PUNCTUATION)
-        shingles, _ = shingle_hashes(words, np.array([0, len(words)]), 3)
-        out.append(np.concatenate([shingles[:0] if not len(shingles) else [shingles.min()], np.unique(words)]).astype(np.uint64).view(np.int64))
+        if length > 1:
+            words, _ = shingle_hashes(words, np.array([0, len(words)]), length)
+        out.append(np.unique(words).view(np.int64))
     return pa.array(out, pa.list_(pa.int64()))
 
 
+def _without_copies(texts: list[tuple[int, np.ndarray, np.ndarray]], least: float = 0.8) -> list[tuple[int, np.ndarray]]:
+    """Label and terms of all texts but near copies of one with the same label.
+
+    Near copies share ``least`` of all their shingles.  Only texts with the same
+    smallest shingle are compared, as most near copies have.
+    """
+    alike: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]] = {}
+    for label, terms, shingles in sorted(texts, key=lambda t: (t[0], len(t[1]), t[1].tobytes(), t[2].tobytes())):
+        if not len(terms):
+            continue
+        kept = alike.setdefault((label, int(shingles[0])), [])
+        if kept:
+            sizes = np.array([len(x) for _, x in kept])
+            held = np.isin(np.concatenate([x for _, x in kept]), shingles)
+            common = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+            if (common >= least * (sizes + len(shingles) - common)).any():
+                continue
+        kept.append((terms, shingles))
+    return [(label, terms) for (label, _), kept in sorted(alike.items(), key=lambda k: k[0]) for terms, _ in kept]
+
+
 def _informative(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: int, least: float = 10.8):
     """The terms whose presence depends on the label, by the likelihood-ratio test."""
     known, at = np.unique(terms, return_inverse=True)
@@ -85,19 +116,14 @@ def _informative(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: i
 def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text", max_documents: int = 10_000, max_terms: int = 4_000, factors: int = 4, epochs: int = 300) -> FactorizationMachine:
     """Fit on at most about ``max_documents`` labelled texts, chosen by a hash of their key.
 
-    Labels other than 0 and 1 are passed over; null texts count as empty.  Of near copies in the sample one is used.  Without both labels the
+    Labels other than 0 and 1 are passed over; null texts count as empty.  Of near copies with the same label one is used.  Without both labels the
     machine knows no terms and gives every text the same score.
     """
-    terms_of = F.arrow_udf(_distinct_terms, "array<long>")
+    terms_of, shingles_of = (F.arrow_udf(f, "array<long>") for f in (_distinct_terms, _distinct_shingles))
     rows = labelled_sample(documents, labels, label, key, text, max_documents)
-    sample = rows.select("label", terms_of("text").alias("terms")).toArrow()
-    seen: dict[int, tuple[int, np.ndarray]] = {}
-    for y, x in zip(sample["label"].to_numpy(), sample["terms"]):
-        x = x.values.to_numpy()
-        if len(x):
-            key, new = int(x[0]), (int(y), x[1:].view(np.uint64))
-            seen[key] = min(seen.get(key, new), new, key=lambda t: (t[0], len(t[1]), t[1].tobytes()))
-    texts = [seen[k] for k in sorted(seen)]
+    sample = rows.select("label", terms_of("text").alias("terms"), shingles_of("text").alias("shingles")).toArrow()
+    hashes = ([x.values.to_numpy().view(np.uint64) for x in sample[c]] for c in ("terms", "shingles"))
+    texts = _without_copies(list(zip(sample["label"].to_pylist(), *hashes)))
     toxic = np.array([y for y, _ in texts], float)
     bias = float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
     nothing = FactorizationMachine(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, factors)), bias)

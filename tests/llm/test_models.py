@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kirana.llm import language, quality, queries, toxicity
@@ -56,6 +58,18 @@ def test_word_pairs_matter(spark):
     assert sum((r.s >= 0.5) == r.toxic for r in rows) / len(rows) > 0.97
 
 
+def test_only_near_copies_are_left_out_of_fitting():
+    """Made-up texts: many share a line, few are copies, and copies with another label stay."""
+    line = " ".join(f"common{i}" for i in range(40))
+    own = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(50)]
+    rows = [(i % 2, f"{line} {text}") for i, text in enumerate(own)]
+    rows += [(0, f"{line} {own[0]}"), (0, f"{line} {own[2]} end"), (1, f"{line} {own[4]}"), (0, "")]
+    texts = pa.array([t for _, t in rows])
+    hashes = ([np.array(x, np.int64).view(np.uint64) for x in f(texts).to_pylist()] for f in (toxicity._distinct_terms, toxicity._distinct_shingles))
+    kept = toxicity._without_copies(list(zip([y for y, _ in rows], *hashes)))
+    assert 51 <= len(kept) <= 52 and sum(y for y, _ in kept) == 26
+
+
 def test_odd_texts_get_scores(spark, sf001):
     odd = spark.createDataFrame(ODD, "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (2, 1), (3, None), (9, 1)], "doc_id long, label int")
