@@ -7,13 +7,18 @@ fixed remainder class are held out.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import benchmark, language, licences, mixing, neighbours, quality, repeats, similar, toxicity, url_rules
+from kirana.llm import benchmark, language, licences, mixing, neighbours, quality, repeats, similar, token_counts, toxicity, url_rules
+from kirana.session import checkpoint_dir
 
 #: A document is flagged, or counts as good, from this score on.
 CUT = 0.3
+#: Tokens that a training example holds.
+CONTEXT = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +113,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the documents: doc_id, paragraph, family, probability, similarity."""
     return licences.find_notices(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None, stored: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and whether it is too long for one training example.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that in TOKENIZER_DIR.
+    Counts are kept in ``stored``, by default for as long as the session's checkpoints.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    vocabulary = token_counts.Vocabulary.read(path, squeeze=True)
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, stored or f"{checkpoint_dir(spark)}/token-counts")
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
