@@ -1,10 +1,10 @@
 """Spelling variants: words of a corpus that are one edit away from a much more frequent word.
 
 Words one edit apart agree in their first or in their last letters, so each block of the
-sorted vocabulary (and of the vocabulary sorted from the end) is searched on its own.  In a
-block, the words are read in order, and the edit distance to all words looked for is kept as a
-band of three cells for each prefix.  The next word goes on from the prefix that it shares with the last one;
-once a prefix is more than one edit away from everything looked for, all words that share it are skipped.
+sorted vocabulary (and of the vocabulary sorted from the end) is searched on its own.  Words
+next to each other share a prefix, and so the first rows of their edit matrices.  Each row is
+a band of three cells, made once for all words that share the prefix; where it says that the
+prefix is more than one edit away from a word, all words that share it are skipped for that one.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from kirana.llm.text import SPACES, flat, runs, word_hashes
 SHARED = 3
 #: Words of a block that are searched at a time.
 BLOCK = 50_000
+#: Words looked for at a time, and comparisons so few that they are made one by one.
+TOGETHER, FEW = 2_000, 16
 _FAR = 9
 
 
@@ -63,53 +65,86 @@ def vocabulary(documents: DataFrame, letters: int = 7, least: int = 2, text: str
     return counted.where(F.col("n") >= least)
 
 
-class _Sought:
-    """The words looked for, as one array of code points."""
+class _Letters:
+    """Words as one array of code points, with a zero before each word and two behind it."""
 
     def __init__(self, words: list[str]):
         self.lengths = np.array([len(w) for w in words], np.int64)
-        # A zero before each word and two behind it stand for letters that it lacks.
         self.codes = np.frombuffer("".join(f"\0{w}\0\0" for w in words).encode("utf-32-le"), np.uint32)
         self.starts = np.cumsum(self.lengths + 3) - self.lengths - 2
 
-    def step(self, alive: np.ndarray, cells: np.ndarray, depth: int, letter: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lengthen the prefix by ``letter`` and keep the words that are still within one edit of it.
 
-        ``cells`` has the edits from the prefix to as many letters of each word less one, as many, and one more.
-        """
-        possible = self.lengths[alive] >= depth
-        alive, (less, same, more) = alive[possible], cells[:, possible]
-        at = self.starts[alive] + depth
-        less = np.minimum(less + (self.codes[at - 1] != letter), same + 1)
-        same = np.minimum(np.minimum(same + (self.codes[at] != letter), more + 1), less + 1)
-        more = np.minimum(more + (self.codes[at + 1] != letter), same + 1)
-        cells = np.stack([less, same, more])
-        near = cells.min(axis=0) <= 1
-        return alive[near], cells[:, near]
+class _Sorted(_Letters):
+    """Sorted words.  Those with the same first letters are a range of them."""
+
+    def __init__(self, words: list[str]):
+        super().__init__(words)
+        self.shared = np.array([0, *(len(commonprefix(pair)) for pair in zip(words, words[1:]))])[: len(words)]
+        self.ranges: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def at(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ranges that share ``depth + 1`` letters start, and where they stop."""
+        while len(self.ranges) <= depth:
+            new = np.flatnonzero(self.shared <= len(self.ranges))
+            long = self.lengths[new] > len(self.ranges)
+            self.ranges.append((new[long], np.append(new[1:], len(self.lengths))[long]))
+        return self.ranges[depth]
+
+
+def _differ_once(a: str, b: str) -> bool:
+    """Whether exactly one edit turns ``a`` into ``b``."""
+    if len(a) > len(b):
+        a, b = b, a
+    if a == b or len(b) - len(a) > 1:
+        return False
+    at = 0
+    while at < len(a) and a[at] == b[at]:
+        at += 1
+    return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
 def one_edit_apart(sought: list[str], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all pairs one inserted, deleted or replaced code point apart.  ``words`` must be sorted."""
-    index, before = _Sought(sought), ""
-    everything = np.arange(len(sought))
-    first = np.repeat(np.array([[_FAR], [0], [1]], np.int8), len(sought), axis=1)
-    prefixes, pairs = [(everything, first)], [np.zeros((2, 0), np.int64)]
-    for number, word in enumerate(words):
-        shared = len(commonprefix([before, word]))
-        before = word
-        if shared >= len(prefixes) - 1 and not len(prefixes[-1][0]):
-            continue
-        del prefixes[shared + 1 :]
-        while len(prefixes) <= len(word) and len(prefixes[-1][0]):
-            depth = len(prefixes) - 1
-            prefixes.append(index.step(*prefixes[-1], depth, ord(word[depth])))
-        if len(prefixes) > len(word):
-            alive, cells = prefixes[-1]
-            longer = index.lengths[alive] - len(word)
-            close = np.abs(longer) <= 1
-            found = alive[close][cells[longer[close] + 1, np.flatnonzero(close)] == 1]
-            pairs.append(np.stack([found, np.full(len(found), number)]))
-    return tuple(np.concatenate(pairs, axis=1))
+    """Indices of all pairs one inserted, deleted or replaced code point apart.  ``words`` must be sorted and distinct."""
+    found, known = [np.zeros((2, 0), np.int64)], _Sorted(words)
+    for lo in range(0, len(sought), TOGETHER):
+        for a, b in _scan(sought[lo : lo + TOGETHER], words, known):
+            found.append(np.stack([np.asarray(a, np.int64) + lo, b]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _scan(sought: list[str], words: list[str], known: _Sorted) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare the words looked for with prefixes one letter longer at a time.
+
+    ``start`` and ``stop`` are the words that share a prefix.  ``less``, ``same`` and ``more`` are the edits from it to
+    as many letters of a word looked for less one, as many, and one more.
+    """
+    letters = _Letters(sought)
+    query = np.arange(len(sought))
+    start, stop = np.zeros(len(query), np.int64), np.full(len(query), len(words))
+    less, same, more = (np.full(len(query), x, np.int8) for x in (_FAR, 0, 1))
+    depth = 0
+    while (stop - start).sum() > FEW:
+        first, last = known.at(depth)
+        a, b = np.searchsorted(first, start), np.searchsorted(first, stop)
+        times = b - a
+        old = np.repeat(np.arange(len(query)), times)
+        at = np.arange(len(old)) + np.repeat(a - np.cumsum(times) + times, times)
+        query, start, stop = query[old], first[at], last[at]
+        letter, mine = known.codes[known.starts[start] + depth], letters.starts[query] + depth
+        less = np.minimum(less[old] + (letters.codes[mine - 1] != letter), same[old] + 1)
+        same = np.minimum(np.minimum(same[old] + (letters.codes[mine] != letter), more[old] + 1), less + 1)
+        more = np.minimum(more[old] + (letters.codes[mine + 1] != letter), same + 1)
+        depth += 1
+        longer = letters.lengths[query] - depth
+        edits = np.select([longer == -1, longer == 0, longer == 1], [less, same, more], _FAR)
+        done = (known.lengths[start] == depth) & (edits == 1)
+        yield query[done], start[done]
+        near = (np.minimum(np.minimum(less, same), more) <= 1) & (longer >= 0)
+        query, start, stop, less, same, more = (x[near] for x in (query, start, stop, less, same, more))
+    # A word that ends with the prefix has been compared already.
+    left = [(q, w) for q, a, b in zip(query.tolist(), start.tolist(), stop.tolist()) for w in range(a, b)
+            if len(words[w]) > depth and _differ_once(sought[q], words[w])]
+    yield [q for q, _ in left], np.array([w for _, w in left], np.int64)
 
 
 def _search(table: pa.Table) -> pa.Table:
