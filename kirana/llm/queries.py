@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.jobs.warehouse import run_folder
 from kirana.llm import benchmark, language, licences, mixing, neighbours, quality, repeats, similar, token_counts, toxicity, url_rules
-from kirana.session import checkpoint_dir
 
 #: A document is flagged, or counts as good, from this score on.
 CUT = 0.3
@@ -119,9 +119,10 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     """Every document's number of tokens, and whether it is too long for one training example.
 
     ``tokenizers`` is the folder of the vocabulary files, by default that in TOKENIZER_DIR.
-    Counts are kept in ``stored``, by default for as long as the session's checkpoints.
+    Counts are kept in ``stored``, to be used again by later runs; without it
+    this run starts from an empty cache.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    vocabulary = token_counts.Vocabulary.read(path, squeeze=True)
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, stored or f"{checkpoint_dir(spark)}/token-counts")
+    vocabulary = token_counts.Vocabulary.read(path, by_word=True)
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, stored or run_folder(spark, "token-counts"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)

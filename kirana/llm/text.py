@@ -99,11 +99,11 @@ def segments(data: np.ndarray, is_separator: np.ndarray) -> Iterator[tuple[int,
         lo = hi
 
 
-def word_hashes(data: np.ndarray, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts and its 64-bit hash, with A-Z and a-z alike."""
+def word_hashes(data: np.ndarray, separators: bytes = SPACES, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and its 64-bit hash, with A-Z and a-z alike if ``lower``."""
     is_separator = np.zeros(256, bool)
     is_separator[list(separators)] = True
-    values = byte_values(separators)
+    values = byte_values(separators, lower)
     all_starts, all_hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for lo, hi in segments(data, is_separator):
         part = data[lo:hi]

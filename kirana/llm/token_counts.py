@@ -10,50 +10,49 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.jobs.members import finished_parts, new_part
-from kirana.llm.text import runs
+from kirana.llm.text import SPACES, flat, runs, word_hashes
 from kirana.operators.lookup import can_broadcast
 
 #: Bytes of text that are encoded at a time; their tokens take about a hundred times as much.
 PIECE = 1 << 18
-_SPACES = "[\\x20\\x09-\\x0D]+"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's file: ``.json`` for the tokenizers library, ``.model`` for sentencepiece.
 
-    ``squeeze`` says that the tokenizer takes any run of white space as a mere break between words.
-    Texts that differ in it only then share a count, and long ones are encoded in pieces.
+    ``by_word`` says that the tokenizer takes white space as a mere break between words, so that
+    the tokens of a text are those of its words.  Then a word that occurs again is not encoded
+    again, and texts that differ only in white space around them share a count.
     """
 
     data: bytes
     kind: str
-    squeeze: bool = False
+    by_word: bool = False
 
     @classmethod
-    def read(cls, path: str, squeeze: bool = False) -> Vocabulary:
+    def read(cls, path: str, by_word: bool = False) -> Vocabulary:
         """Read the file on the driver; tasks get its contents, not its path."""
         with open(path, "rb") as file:
-            return cls(file.read(), os.path.splitext(path)[1], squeeze)
+            return cls(file.read(), os.path.splitext(path)[1], by_word)
 
     @cached_property
     def digest(self) -> str:
-        return hashlib.sha256(self.data + bytes([self.squeeze])).hexdigest()
+        return hashlib.sha256(self.data + bytes([self.by_word])).hexdigest()
 
     def normalised(self, text: Column) -> Column:
         text = F.coalesce(text, F.lit(""))
-        return F.regexp_replace(text, _SPACES, " ") if self.squeeze else text
+        return F.btrim(text, F.lit(SPACES.decode())) if self.by_word else text
 
 
 @cache
@@ -76,23 +75,25 @@ def _encoder(data: bytes, kind: str):
     raise ValueError(f"no tokenizer is known for {kind!r} files")
 
 
-def _pieces(text: str, size: int) -> list[str]:
-    """``text`` cut at white space into pieces of about ``size`` characters."""
-    return re.findall(rf"(?s).{{1,{size}}}[^\x20\x09-\x0D]*", text)
+def _by_word(texts: pa.Array, count) -> np.ndarray:
+    """Tokens of each text, from those of its distinct words."""
+    data, offsets = flat(texts)
+    starts, hashes = word_hashes(data, SPACES, lower=False)
+    space = np.isin(data, np.frombuffer(SPACES, np.uint8))
+    ends = np.flatnonzero(space & ~np.append(True, space[:-1]))
+    _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+    raw = data.tobytes()
+    tokens = np.array(count([raw[a:b].decode() for a, b in zip(starts[first], ends[first])]), np.int64)
+    return np.bincount(np.searchsorted(offsets, starts, "right") - 1, tokens[word] if len(word) else None, len(texts)).astype(np.int64)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     count = _encoder(vocabulary.data, vocabulary.kind)
     for batch in batches:
         content, texts = batch.columns
-        numbers = []
-        for lo, hi in runs(texts, PIECE):
-            part = texts[lo:hi].to_pylist()
-            if vocabulary.squeeze and len(part) == 1 and len(part[0]) > PIECE:
-                numbers.append(sum(count([piece])[0] for piece in _pieces(part[0], PIECE)))
-            else:
-                numbers += count(part)
-        yield pa.RecordBatch.from_arrays([content, pa.array(numbers, pa.int64())], ["content", "n_tokens"])
+        for lo, hi in runs(texts) if vocabulary.by_word else runs(texts, PIECE):
+            numbers = _by_word(texts[lo:hi], count) if vocabulary.by_word else count(texts[lo:hi].to_pylist())
+            yield pa.RecordBatch.from_arrays([content[lo:hi], pa.array(numbers, pa.int64())], ["content", "n_tokens"])
 
 
 def _missing(texts: DataFrame, known: DataFrame | None) -> DataFrame:

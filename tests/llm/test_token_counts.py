@@ -32,7 +32,7 @@ def test_counts_equal_the_tokenizer(spark, folder):
 
     path = tokenizer_file("word_bpe_49k.json")
     alone = Tokenizer.from_file(path)
-    found = count_tokens(documents(spark, TEXTS), Vocabulary.read(path, squeeze=True), folder)
+    found = count_tokens(documents(spark, TEXTS), Vocabulary.read(path, by_word=True), folder)
     assert found.columns == ["doc_id", "n_bytes", "n_tokens"]
     expected = {(i, len((t or "").encode()), len(alone.encode(t or "", add_special_tokens=False))) for i, t in enumerate(TEXTS)}
     assert {tuple(r) for r in found.collect()} == expected
@@ -48,7 +48,7 @@ def test_sentence_pieces(spark, folder):
 
 
 def test_only_new_texts_are_encoded(spark, folder):
-    vocabulary = Vocabulary.read(tokenizer_file("word_bpe_49k.json"), squeeze=True)
+    vocabulary = Vocabulary.read(tokenizer_file("word_bpe_49k.json"), by_word=True)
     other = Vocabulary.read(tokenizer_file("byte_bpe_50k.json"))
 
     def stored():
@@ -58,17 +58,17 @@ def test_only_new_texts_are_encoded(spark, folder):
         spark.conf.set("kirana.lookup.broadcastRows", limit)
         count_tokens(documents(spark, ["one", "two", "two "]), vocabulary, folder)
         count_tokens(documents(spark, ["two", "one", "three", None]), vocabulary, folder)
-        assert {r["count"] for r in stored()} == {5}
+        assert {r["count"] for r in stored()} == {4}  # "two " counts as "two"
     spark.conf.unset("kirana.lookup.broadcastRows")
     assert count_tokens(documents(spark, ["one"]), other, folder).first().n_tokens == 1
-    assert sorted(r["count"] for r in stored()) == [1, 5]
+    assert sorted(r["count"] for r in stored()) == [1, 4]
     spoilt = spark.read.parquet(f"{folder}/load=*").withColumn("n_tokens", F.col("n_tokens") + 100)
     spoilt.write.parquet(f"{folder}/{token_counts.new_part()}")
     assert count_tokens(documents(spark, ["one"]), other, folder).first().n_tokens == 101
 
 
 def test_empty_table(spark, folder):
-    vocabulary = Vocabulary.read(tokenizer_file("word_bpe_49k.json"), squeeze=True)
+    vocabulary = Vocabulary.read(tokenizer_file("word_bpe_49k.json"), by_word=True)
     for _ in range(2):
         assert count_tokens(documents(spark, TEXTS).limit(0), vocabulary, folder).count() == 0
 
