@@ -39,6 +39,8 @@ PARITY = 64
 #: To as many these words are folded for a first look.
 FOLDED = 16
 _PARITIES = [f"p{i}" for i in range(PARITY)]
+#: Bytes of text whose keys are held at a time.
+TOGETHER = 1 << 22
 #: Documents in which frequent keys are counted.
 SAMPLE = 30_000
 _STEP = 2**0.5
@@ -188,35 +190,42 @@ def _counted(keyed: DataFrame, rule: Rule, documents: int) -> Frequent:
 def _keyed(rule: Rule, frequent: Frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of key, document and size of its set.
 
-    Of a key that many documents of the batch have, only the first goes on, marked as
-    crowded by a negative size; the others are linked to it here, in rows of size 0 with
-    that first document as key.  Of equal sets only one has keys.
+    They are made for about ``TOGETHER`` bytes of text at a time.  Of a key that many of these
+    documents have, only the first goes on, marked as crowded by a negative size; the others are
+    linked to it here, in rows of size 0 with that first document as key.  Of equal sets in a
+    batch only one has keys.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # In the order of documents, so that the first of equal sets is the one with keys.
             batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy(), kind="stable")))
-            seen, docs, made, sizes = set(), [], [], []
-            for doc, x in zip(batch.column(0).to_numpy(), sets(batch.column(1), rule.words)):
-                if len(x) and (same := (len(x), int(mix(x).sum(dtype=np.uint64)))) not in seen:
-                    seen.add(same)
-                    made.append(keys(x, rule, frequent))
-                    docs.append(doc)
-                    sizes.append(len(x))
-            if not docs:
-                continue
-            counts = [len(k) for k in made]
-            key, doc, size = np.concatenate(made), np.repeat(docs, counts), np.repeat(sizes, counts)
-            order = np.argsort(key, kind="stable")
-            key, doc, size = key[order].view(np.int64), doc[order], size[order]
-            first = np.append(True, key[1:] != key[:-1])
-            number = np.cumsum(first) - 1
-            head, crowded = doc[first][number], np.bincount(number)[number] > SHORT
-            near = np.unique(np.stack([doc, head])[:, crowded & ~first], axis=1)
-            goes = first | ~crowded
-            size = np.where(crowded, -size, size)[goes]
-            columns = [np.append(key[goes], near[1]), np.append(doc[goes], near[0]), np.append(size, np.zeros(near.shape[1], np.int64))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "size"])
+            seen: set[tuple[int, int]] = set()
+            for lo, hi in runs(batch.column(1), TOGETHER):
+                yield from _keys_of(batch.slice(lo, hi - lo), seen)
+
+    def _keys_of(batch: pa.RecordBatch, seen: set[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+        docs, made, sizes = [], [], []
+        for doc, x in zip(batch.column(0).to_numpy(), sets(batch.column(1), rule.words)):
+            if len(x) and (same := (len(x), int(mix(x).sum(dtype=np.uint64)))) not in seen:
+                seen.add(same)
+                made.append(keys(x, rule, frequent))
+                docs.append(doc)
+                sizes.append(len(x))
+        if not docs:
+            return
+        counts = [len(k) for k in made]
+        key, doc, size = np.concatenate(made), np.repeat(docs, counts), np.repeat(sizes, counts)
+        order = np.argsort(key, kind="stable")
+        key, doc, size = key[order].view(np.int64), doc[order], size[order]
+        first = np.append(True, key[1:] != key[:-1])
+        number = np.cumsum(first) - 1
+        head, crowded = doc[first][number], np.bincount(number)[number] > SHORT
+        near = np.unique(np.stack([doc, head])[:, crowded & ~first], axis=1)
+        goes = first | ~crowded
+        size = np.where(crowded, -size, size)[goes]
+        columns = [np.append(key[goes], near[1]), np.append(doc[goes], near[0]), np.append(size, np.zeros(near.shape[1], np.int64))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "size"])
 
     return run
 

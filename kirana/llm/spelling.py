@@ -37,7 +37,7 @@ def _words(batches: Iterator[pa.RecordBatch], letters: int) -> Iterator[pa.Recor
     letter = np.zeros(256, bool)
     letter[[*range(65, 91), *range(97, 123)]] = True
     for batch in batches:
-        for lo, hi in runs(batch.column(0)):
+        for lo, hi in runs(batch.column(0), 1 << 22):
             data, _ = flat(batch.column(0)[lo:hi])
             # In UTF-8 the letters from U+00C0 to U+00FF are the byte C3 and one more.
             lead = data == 0xC3

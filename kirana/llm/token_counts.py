@@ -25,6 +25,8 @@ from kirana.operators.lookup import can_broadcast
 
 #: Bytes of text that are encoded at a time; their tokens take about a hundred times as much.
 PIECE = 1 << 18
+#: Bytes of text among whose words repeated ones are looked for.
+TOGETHER = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
     count = _encoder(vocabulary.data, vocabulary.kind)
     for batch in batches:
         content, texts = batch.columns
-        for lo, hi in runs(texts) if vocabulary.by_word else runs(texts, PIECE):
+        for lo, hi in runs(texts, TOGETHER if vocabulary.by_word else PIECE):
             numbers = _by_word(texts[lo:hi], count) if vocabulary.by_word else count(texts[lo:hi].to_pylist())
             yield pa.RecordBatch.from_arrays([content[lo:hi], pa.array(numbers, pa.int64())], ["content", "n_tokens"])
 
