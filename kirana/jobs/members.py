@@ -21,16 +21,21 @@ MEMBER_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "di
                "dim_promotion": "promotion_key"}
 
 
-def new_part() -> str:
-    """Folder name of the next part of a table."""
-    return f"load={uuid.uuid4().hex}"
+def new_part(label: str = "") -> str:
+    """Folder name of the next part of a table; ``label`` comes first in it."""
+    return f"load={label}{uuid.uuid4().hex}"
 
 
-def finished_parts(spark: SparkSession, table: str) -> DataFrame | None:
-    """All finished parts of the table at ``table``, or None before the first one."""
+def finished_folders(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the finished parts of the table at ``table``."""
     markers = spark._jvm.org.apache.hadoop.fs.Path(table, "load=*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    folders = [status.getPath().getParent().toString() for status in found]
+    return [status.getPath().getParent().toString() for status in found]
+
+
+def finished_parts(spark: SparkSession, table: str) -> DataFrame | None:
+    """All finished parts of the table at ``table``, or None before the first one."""
+    folders = finished_folders(spark, table)
     if not folders:
         return None
     return spark.read.option("basePath", table).parquet(*folders).drop("load")

@@ -118,16 +118,21 @@ def staging_ingest(spark: SparkSession, source_root: str, target_root: str, fmt:
     )
 
 
+def write_star(star: LenientStar | StrictStar, root: str) -> dict[str, DataFrame]:
+    """Write a star's dimensions and fact under ``root``; returns the dimensions by table name."""
+    dims = star.prepare([name.removeprefix("dim_") for name in MEMBER_KEYS]).dimensions()
+    for name, df in dims.items():
+        write_table(df, root, name)
+    write_fact(star.fact, root)
+    return dims
+
+
 # ---- default build -------------------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, staging: Staging, out_root: str) -> DataFrame:
     """Build and write the five dimensions and the lenient fact; also write the
     table inventory and control totals.  Returns the written fact."""
-    star = LenientStar(staging)
-    dims = star.dimensions()
-    for name, df in dims.items():
-        write_table(df, out_root, name)
-    write_fact(star.fact, out_root)
+    dims = write_star(LenientStar(staging), out_root)
     written = {name: spark.read.parquet(_table(out_root, name)) for name in dims}
     fact = read_fact(spark, out_root)
     write_table(quality.table_inventory(staging, written, fact), out_root, "table_inventory")
@@ -156,11 +161,7 @@ def warehouse_build_strict(
     and a constraint report over the written star.  Returns the written fact."""
     started = time.time()
     quality.enforce_gate(quality.dq_gate(staging))
-    star = StrictStar(staging, run_date)
-    dims = star.dimensions()
-    for name, df in dims.items():
-        write_table(df, out_root, name)
-    write_fact(star.fact, out_root)
+    dims = write_star(StrictStar(staging, run_date), out_root)
     fact = read_fact(spark, out_root)
     extracted = staging.sales.count()
     loaded = fact.count()

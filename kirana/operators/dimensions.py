@@ -128,9 +128,13 @@ def dim_customer_snapshot(
 
     Age is whole days from birth to ``as_of`` divided by 365, rounded down.
     """
+    return _keyed(customer_rows(customers, as_of), _CUSTOMER_ORDER, "customer_key", customers)
+
+
+def customer_rows(customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """The rows of :func:`dim_customer_snapshot` before they get keys, with ``_load_date``."""
     age = F.floor(F.datediff(_d(as_of), F.col("dob")) / 365)
-    rows = customers.select(*_customer_columns(age, cleaned=False))
-    return _keyed(rows, _CUSTOMER_ORDER, "customer_key", customers)
+    return customers.select(*_customer_columns(age, cleaned=False))
 
 
 def dim_customer_clean(customers: DataFrame, as_of: dt.date) -> DataFrame:

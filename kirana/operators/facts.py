@@ -93,9 +93,9 @@ class StrictStar:
              "promotion_name", "promotion_key"),
         ]
 
-    def prepare(self) -> "StrictStar":
-        """Build every dimension the strict load needs, concurrently."""
-        todo = [n for n in ("dim_customer", "dim_product", "dim_store", "dim_promotion") if n not in self.__dict__]
+    def prepare(self, names=("customer", "product", "store", "promotion")) -> "StrictStar":
+        """Build the named dimensions concurrently, by default all that the strict load needs."""
+        todo = [f"dim_{n}" for n in names if f"dim_{n}" not in self.__dict__]
         if todo:
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                 built = dict(zip(todo, pool.map(lambda n: getattr(type(self), n).func(self), todo)))

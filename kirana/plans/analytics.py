@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
+from kirana.functions.text import clean
+from kirana.operators.loaded import LoadedStar
+from kirana.operators.quantiles import exact_quantiles
 from kirana.operators.ranking import rank_desc
 from kirana.operators.star import LenientStar
 
@@ -465,6 +468,45 @@ def store_cohort_revenue(star: LenientStar) -> DataFrame:
     ).orderBy(F.col("opening_year").asc_nulls_last(), "year")
 
 
+def basket_size_distribution(star: LenientStar) -> DataFrame:
+    """Net line revenue per store format and year: how many lines, their mean and exact quartiles.
+
+    Shows whether growth comes from more lines or from bigger ones.  Lines without revenue count
+    in ``lines`` only.
+    """
+    keys = ["store_format", "year"]
+    lines = m.net(star.sales(store=["store_format"], date=["year"])).select(*keys, "gross_revenue")
+    totals = lines.groupBy(*keys).agg(
+        m.rows().alias("lines"), m.money_sum().cast("decimal(24,2)").alias("revenue"),
+        m.exact_mean("gross_revenue").cast("double").alias("mean_line"))
+    quartiles = exact_quantiles(lines.withColumn("paise", m.cents("gross_revenue")), keys, "paise", [0.25, 0.5, 0.75])
+    found = quartiles.select(*(F.col(k).alias(f"_{k}") for k in keys), "quantiles")
+    same = F.col("store_format").eqNullSafe(F.col("_store_format")) & F.col("year").eqNullSafe(F.col("_year"))
+    values = [(F.col("quantiles")[i] / 100).alias(name) for i, name in enumerate(["lower_quartile", "median_line", "upper_quartile"])]
+    return totals.join(found, same, "left").select(*keys, "lines", "revenue", "mean_line", *values).orderBy(*(F.col(k).asc_nulls_last() for k in keys))
+
+
+def load_path_comparison(default: LoadedStar, strict: LoadedStar) -> DataFrame:
+    """Net lines and revenue per year and category in two written stars, and what the strict one leaves out.
+
+    Categories are compared without the spaces at their ends, as only the strict load trims them.
+    """
+    def side(star: LoadedStar, name: str) -> DataFrame:
+        sales = m.net(star.sales(product=["category"], date=["year"]))
+        return sales.select("year", clean("category").alias("category"), "gross_revenue", F.lit(name).alias("load"))
+
+    rows = side(default, "default").unionByName(side(strict, "strict")).groupBy("year", "category")
+
+    def of(name: str, what: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("load") == name, what)), F.lit(0))
+
+    found = rows.agg(
+        *(of(name, F.lit(1)).cast("long").alias(f"{name}_lines") for name in ("default", "strict")),
+        *(of(name, F.col("gross_revenue")).cast("decimal(24,2)").alias(f"{name}_revenue") for name in ("default", "strict")))
+    gap = (F.col("default_revenue") - F.col("strict_revenue")).cast("decimal(25,2)")
+    return found.withColumn("revenue_gap", gap).orderBy(F.col("year").asc_nulls_last(), F.col("category").asc_nulls_last())
+
+
 def late_arrival_impact(sales: DataFrame, report_lag_days: int = 2) -> DataFrame:
     """Net revenue per sale month as first reported against after late arrivals.
 

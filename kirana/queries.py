@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
 from kirana.jobs import warehouse as jobs
+from kirana.jobs.customer_exports import load_customer_exports
 from kirana.jobs.history import replay_days
+from kirana.jobs.refresh import refresh_star
 from kirana.operators import dimensions as dims
 from kirana.operators import quality, scd
 from kirana.operators.facts import StrictStar
 from kirana.operators.facts import price_sales as _price_sales
 from kirana.operators.keys import assign_keys, scan_partitions
+from kirana.operators.latest import latest_sales, without_id
+from kirana.operators.loaded import LoadedStar
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import analytics, reports, views
+from kirana.plans import customers as customer_plans
+from kirana.plans.cube import sales_cube as _sales_cube
 from kirana.sources.staging import read_staging, read_table
 from kirana.streaming import loads as streams
 
@@ -513,3 +519,54 @@ def late_arrival_impact(spark: SparkSession, root: str, report_lag_days: int = 2
 def store_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue by store opening-year cohort and sale year."""
     return analytics.store_cohort_revenue(lenient_star(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles of line revenue per store format and year."""
+    return analytics.basket_size_distribution(lenient_star(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first quarter buy again in later ones."""
+    return customer_plans.customer_retention(read_table(spark, root, "stg_sales"))
+
+
+# ---- reports and loads that run on written tables -----------------------------------------
+
+def _written_star(spark: SparkSession, star: LenientStar | StrictStar, out: str) -> LoadedStar:
+    jobs.write_star(star, out)
+    return jobs.read_star(spark, out)
+
+
+def sales_cube(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Totals of the written strict star at all levels of time, place and product, written as a table."""
+    out = jobs.run_folder(spark, "cube")
+    strict = _written_star(spark, strict_star(spark, root, run_date), out)
+    return spark.read.parquet(jobs.write_table(_sales_cube(strict), out, "sales_cube"))
+
+
+def load_path_comparison(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """What the strict load leaves out, from a default and a strict star that are both written."""
+    out = jobs.run_folder(spark, "comparison")
+    default = _written_star(spark, lenient_star(spark, root), os.path.join(out, "default"))
+    strict = _written_star(spark, strict_star(spark, root, run_date), os.path.join(out, "strict"))
+    return analytics.load_path_comparison(default, strict)
+
+
+def sales_deduplicate(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each staged sale, written; rows without an id go to a table of their own."""
+    sales, out = read_table(spark, root, "stg_sales"), jobs.run_folder(spark, "latest-sales")
+    jobs.write_table(without_id(sales), out, "sales_without_id")
+    return spark.read.parquet(jobs.write_table(latest_sales(sales), out, "stg_sales"))
+
+
+def customer_export_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The customer history under ``out_root`` (a new one if not given) after the staged exports."""
+    return load_customer_exports(spark, read_table(spark, root, "stg_customers"), out_root or jobs.run_folder(spark, "customers"))
+
+
+def warehouse_refresh(spark: SparkSession, root: str, cut: dt.date = dt.date(2025, 1, 31)) -> DataFrame:
+    """The fact after two loads into a new star: what arrived up to ``cut``, and the rest."""
+    staging, out = read_staging(spark, root), jobs.run_folder(spark, "refresh")
+    refresh_star(spark, staging, out, until=cut)
+    return refresh_star(spark, staging, out)

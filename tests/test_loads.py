@@ -209,10 +209,10 @@ def test_warehouse_rebuild_gives_identical_tables(spark):
     out = _scratch()
     first = sorted(map(tuple, jobs.warehouse_build(spark, read_staging(spark, root), out).collect()))
     dims_first = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=str)
-                  for n in jobs.DIMENSION_TABLES}
+                  for n in jobs.MEMBER_KEYS}
     second = sorted(map(tuple, jobs.warehouse_build(spark, read_staging(spark, root), out).collect()))
     dims_second = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=str)
-                   for n in jobs.DIMENSION_TABLES}
+                   for n in jobs.MEMBER_KEYS}
     assert first == second
     assert dims_first == dims_second
 

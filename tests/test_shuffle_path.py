@@ -7,7 +7,7 @@ import pytest
 from kirana import queries
 from tests.conftest import assert_same_rows, rows_of, sample
 
-NAMES = ["executive_kpis", "category_quarter_revenue", "loyalty_segments", "fact_quality_scorecard",
+NAMES = ["executive_kpis", "category_quarter_revenue", "loyalty_segments", "load_path_comparison",
          "dq_orphans", "tier_revenue_point_in_time"]
 
 
