@@ -34,7 +34,7 @@ def _committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The parts of ``table`` that belong to committed loads."""
     loads = {os.path.basename(f) for f in finished_folders(spark, os.path.join(root, "commits"))}
     parts = [f for f in finished_folders(spark, os.path.join(root, table)) if os.path.basename(f) in loads]
-    return spark.read.schema(SCHEMAS[table]).option("basePath", os.path.join(root, table)).parquet(*parts) if parts else None
+    return spark.read.schema(SCHEMAS[table]).option("basePath", os.path.join(root, table)).parquet(*parts).drop("load") if parts else None
 
 
 def read_refreshed(spark: SparkSession, root: str) -> LoadedStar | None:
