@@ -3,8 +3,9 @@
 A logistic regression over words and word pairs is fitted to variants of known
 notices and to other text.  Its table of weights is small, so scoring is a join and
 a sum.  "Unknown" is a class of its own, and probabilities are calibrated on
-variants held out from fitting.  A prediction stands only if the lines resemble a
-notice of its family.
+variants held out from fitting.  Notices without the licence's name are of that class, so
+that other licences in the same words don't pass for a known one.  A prediction stands only if
+the lines resemble a notice of its family and hold the names in it.
 """
 
 from __future__ import annotations
@@ -73,6 +74,10 @@ OTHER_TEXT = [
     "The work of the committee is subject to review by the international board.",
 ]
 
+#: Words of notices that name a licence.
+NAMES = set("""affero agpl apache attribution bsd by cc cc0 commons creative general gnu gpl lesser lgpl mit mozilla nc noncommercial
+sa sharealike""".split())
+
 #: Too common in ordinary text to point to a notice on their own.
 COMMON = "a an and any are as at be by can for from in is it its may no not of on or that the this to under use with you your we they he she was were has have last all 0 1 2 3 4 v".split()
 _BREAK = "[^a-z0-9]+"
@@ -106,26 +111,31 @@ def train(seed: int = 0, per_notice: int = 60, steps: int = 400) -> tuple[list[s
     filler = [w for t in OTHER_TEXT for w in _tokens(t)]
     texts = [(v, i) for i, f in enumerate(NOTICES) for t in NOTICES[f] for v in _variants(rng, _tokens(t), filler, per_notice)]
     texts += [(v, len(NOTICES)) for t in OTHER_TEXT for v in _variants(rng, _tokens(t), filler, per_notice)]
+    nameless = [[w for w in _tokens(t) if w not in NAMES] for f in NOTICES for t in NOTICES[f] if NAMES & set(_tokens(t))]
+    texts += [(v, len(NOTICES)) for words in nameless for v in _variants(rng, words, filler, per_notice // 3)]
     texts += [([], len(NOTICES))] * per_notice
     names = sorted({x for v, _ in texts for x in _features(v)})
     at = {x: i for i, x in enumerate(names)}
-    x, y = np.zeros((len(texts), len(names) + 1)), np.eye(len(families))[[c for _, c in texts]]
-    for row, (v, _) in zip(x, texts):
-        row[[at[f] for f in _features(v)]] = 1
-        row[-1] = 1
-    kept_out = np.arange(len(x)) % 5 == 0
-    weights, speed = np.zeros((x.shape[1], len(families))), 0
-
-    def chances(rows: np.ndarray, heat: float = 1.0) -> np.ndarray:
-        e = rows @ weights * heat
+    # Each text's features, with one more that all have; then the texts of each feature.
+    features = [sorted(at[f] for f in _features(v)) + [len(names)] for v, _ in texts]
+    sizes = np.array([len(f) for f in features])
+    columns, starts = np.concatenate(features), np.cumsum(sizes) - sizes
+    order = np.argsort(columns, kind="stable")
+    owners, column_starts = np.repeat(np.arange(len(texts)), sizes)[order], np.searchsorted(columns[order], np.arange(len(names) + 1))
+    y = np.eye(len(families))[[c for _, c in texts]]
+    kept_out = np.arange(len(texts)) % 5 == 0
+    weights, speed = np.zeros((len(names) + 1, len(families))), 0
+
+    def chances(heat: float = 1.0) -> np.ndarray:
+        e = np.add.reduceat(weights[columns], starts) * heat
         e = np.exp(e - e.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
     for _ in range(steps):
-        slope = x[~kept_out].T @ (chances(x[~kept_out]) - y[~kept_out]) / (~kept_out).sum() + 1e-4 * weights
-        speed = 0.9 * speed - 0.5 * slope
+        error = np.where(kept_out[:, None], 0, chances() - y) / (~kept_out).sum()
+        speed = 0.9 * speed - 0.5 * (np.add.reduceat(error[owners], column_starts) + 1e-4 * weights)
         weights = weights + speed
-    loss = {heat: -np.log((chances(x[kept_out], heat) * y[kept_out]).sum(1) + 1e-12).mean() for heat in np.linspace(0.5, 2, 16)}
+    loss = {heat: -np.log((chances(heat) * y).sum(1)[kept_out] + 1e-12).mean() for heat in np.linspace(0.5, 2, 16)}
     weights = weights * min(loss, key=loss.get)
     return families, {f: weights[i].tolist() for f, i in at.items()}, weights[-1].tolist()
 
@@ -187,7 +197,8 @@ def find_notices(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """Licence notices, on one line or wrapped over several: ``key, paragraph, family, probability, similarity``.
 
     ``paragraph`` is the line, counted from 0, in which the notice begins.  ``similarity`` is
-    the largest share of a notice's distinct words that its lines hold.  Of readings that share
+    the largest share of a notice's distinct words that its lines hold; notices whose licence they don't name are
+    passed over, so a licence of none of the families is unknown and has no row.  Of readings that share
     a line the most similar counts, then that of the longest notice, then the shortest.  Null and empty texts have no notices;
     lines without a telling word of any notice are unknown and need not be scored.
     """
@@ -206,7 +217,8 @@ def find_notices(documents: DataFrame, key: str = "doc_id", text: str = "text",
     best = F.array_max("scores")
     judged = summed.withColumn("scores", scores).select(*place, F.lit(families)[F.array_position("scores", best).cast("int") - 1].alias("family"), (best / total).alias("probability"))
     notices = _table(spark, [(f, [sorted(set(_tokens(t))) for t in texts]) for f, texts in NOTICES.items()], "family string, notices array<array<string>>")
-    shares = F.transform("notices", lambda n: F.struct((F.size(F.array_intersect(n, F.col("words"))) / F.size(n)).alias("share"), F.size(n).alias("size")))
+    named = F.filter("notices", lambda n: F.size(F.array_except(F.array_intersect(n, F.lit(sorted(NAMES))), F.col("words"))) == 0)
+    shares = F.transform(named, lambda n: F.struct((F.size(F.array_intersect(n, F.col("words"))) / F.size(n)).alias("share"), F.size(n).alias("size")))
     compared = judged.where(F.col("probability") >= least).join(F.broadcast(notices), "family").withColumn("nearest", F.array_max(shares))
     order = F.struct((-F.col("nearest.share")).alias("unlike"), (-F.col("nearest.size")).alias("brief"), "lines", (-F.col("probability")).alias("unsure"), "paragraph", "family")
     found = compared.where(F.col("nearest.share") >= resemblance).groupBy("row", "key").agg(F.sort_array(F.collect_list(order)).alias("found"))

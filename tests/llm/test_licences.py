@@ -22,6 +22,19 @@ def test_families_and_unknown(spark):
     assert all(0.5 <= r.probability <= 1 for r in got)
 
 
+def test_licences_of_no_known_family(spark):
+    """Licences that training knows nothing of, and other sentences in the same words."""
+    texts = [
+        "Licensed under the Eclipse Public License, Version 2.0.", "Open Software License", "Released under the ISC License.",
+        "Text is available under the terms of service.", "This work is licensed under the Open Software License, version 3.0.",
+        "This program is licensed under the European Union Public Licence, version 1.2.", "Released under the zlib License.",
+        "You can redistribute this library under the terms of the Artistic License as published by the Perl Foundation.",
+        "This project is licensed under the terms of the Boost Software License.",
+    ]
+    found = licences.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(r.doc_id, r.family) for r in found.collect()] == []
+
+
 def test_wrapped_notices(spark):
     """A notice counts as a whole however its lines are broken, also between other lines."""
     long = [(f, t) for f, texts in licences.NOTICES.items() for t in texts if len(t) > 60]
