@@ -131,7 +131,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.nd
     n = len(words)
     rolling = np.zeros(n, np.uint64)
     with np.errstate(over="ignore"):
-        for i in range(k):
+        for i in range(min(k, n)):
             step = np.uint64(pow(_BASE, i + 1, 1 << 64))
             rolling[: n - i] += words[i:] * step
     keep = np.zeros(n, bool)

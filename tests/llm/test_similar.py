@@ -61,3 +61,11 @@ def test_repeated_rows_and_no_rows(spark):
     assert [r.component_id for r in got if r.doc_id] == [1, 1, 1]
     assert len(got) == 4
     assert similar.similar_documents(docs.limit(0), similar.Rule()).count() == 0
+
+
+def test_texts_with_fewer_words_than_a_shingle(spark):
+    """Each alone in its batch, one of them very long.  All texts are made up."""
+    texts = ["one two", "x" * 3_000_000, "ONE  two", None, "three"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5, "doc_id")
+    found = similar.similar_documents(docs, similar.Rule()).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(0, 1, 0), (1, 1, 1), (2, 1, 0), (3, 0, 3), (4, 1, 4)]
