@@ -63,6 +63,26 @@ def new_members(fresh: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return result
 
 
+def returned_members(fresh: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Latest rows of ``fresh`` that ``stored`` has, but no longer as the current row of their natural id.
+
+    A customer who goes back to an earlier tier is such a case.  The row becomes a member once more,
+    numbered above the others, so that later sales take it.
+    """
+    natural, *others = [c for c in fresh.columns if c != key]
+
+    def current(members: DataFrame, name: str) -> DataFrame:
+        row = F.struct(key, F.struct(*others).alias("row"))
+        return members.where(F.col(natural).isNotNull()).groupBy(natural).agg(F.max(row)["row"].alias(name))
+
+    both = current(fresh, "latest").join(current(stored, "kept"), natural)
+    rows = both.where(~F.col("latest").eqNullSafe(F.col("kept"))).select(natural, "latest.*")
+    numbered = assign_keys(rows, [natural], key, start=next_key_start(stored, key))
+    result = numbered.select(*fresh.columns)
+    result.row_count = known_rows(numbered)
+    return result
+
+
 def with_lasting_keys(star: LenientStar, root: str) -> LenientStar:
     """``star`` with the dimensions kept under ``root``, after adding its new members.
 
@@ -85,4 +105,7 @@ def _kept(fresh: DataFrame, table: str, key: str) -> DataFrame:
     if known_rows(added) != 0:
         added.write.parquet(os.path.join(table, new_part()))
         stored = finished_parts(fresh.sparkSession, table)
+    if added is not fresh and known_rows(again := returned_members(fresh, stored, key)) != 0:
+        again.write.parquet(os.path.join(table, new_part()))
+        stored = finished_parts(fresh.sparkSession, table)
     return fresh if stored is None else stored.select(*fresh.columns)

@@ -67,6 +67,17 @@ def test_a_sale_keeps_its_customer_when_others_arrive(spark):
     assert sorted(r.customer_key for r in members.collect()) == [1, 2, 3, 4]
 
 
+def test_a_customer_goes_back_to_an_earlier_tier(spark):
+    out, sold = _scratch(), []
+    # Staging holds the latest export only.
+    for day, tier in ((1, "Silver"), (2, "Gold"), (3, "Silver"), (4, "Silver")):
+        sold.append(sale(day, _days(day), 20, 1, 1))
+        st = staging(spark, sold, [customer(20, tier=tier, load=_days(day))], [product(1)], [store(1)])
+        jobs.incremental_sales_load(spark, st, out)
+    assert {day: tier for day, (_, tier) in _owners(spark, out).items()} == {1: "Silver", 2: "Gold", 3: "Silver", 4: "Silver"}
+    assert jobs.read_star(spark, out).tables["dim_customer"].count() == 3
+
+
 def test_a_restarted_stream_keeps_the_customers_of_earlier_sales(spark):
     out, landing = _scratch(), _scratch()
     items, shops = [product(1)], [store(1)]
