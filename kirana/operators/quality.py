@@ -101,27 +101,43 @@ GATE_CHECKS = (
 def staging_checks(staging: Staging, lo: dt.date = CALENDAR_LO, hi: dt.date = CALENDAR_HI) -> DataFrame:
     """All staging checks as ``check_name, violations`` rows, plus a ``_rows`` row.
 
-    The sales table is scanned once for every sales-only count; repeated ids
-    are counted from one grouped pass; orphans from one anti-join.
+    Both tables are scanned once.  A sale counts under its own id and under its customer's,
+    so one grouping finds repeated sales ids and customers that aren't staged.  Counts that need no
+    grouping travel with the sale's id.
     """
-    sales, customers = staging.sales, staging.customers
-    d = F.col("sale_date")
-    counts = {
-        "_rows": m.rows(),
-        "null_txn_id": m.count_where(F.col("src_txn_id").isNull()),
-        "null_revenue": m.count_where(F.col("gross_revenue").isNull()),
-        "null_sale_date": m.count_where(d.isNull()),
-        "negative_revenue": m.count_where(F.col("gross_revenue") < 0),
-        "pre_range_records": m.count_where(d < _d(lo)),
-        "post_range_records": m.count_where(d > _d(hi)),
+    d, one = F.col("sale_date"), F.lit(1).cast("long")
+    checks = {
+        "null_txn_id": F.col("src_txn_id").isNull(),
+        "null_revenue": F.col("gross_revenue").isNull(),
+        "null_sale_date": d.isNull(),
+        "negative_revenue": F.col("gross_revenue") < 0,
+        "pre_range_records": d < _d(lo),
+        "post_range_records": d > _d(hi),
+    }
+
+    def key(kind: str, column: str, sales: F.Column, customers: F.Column, counted: bool) -> F.Column:
+        counts = [(F.when(c, one).otherwise(0) if counted else 0 * one).alias(n) for n, c in checks.items()]
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"), sales.alias("sales"), customers.alias("customers"), *counts)
+
+    sold = staging.sales.select(F.inline(F.array(
+        key("sale", "src_txn_id", one, 0 * one, True), key("customer", "src_customer_id", one, 0 * one, False))))
+    known = staging.customers.select(
+        F.lit("customer").alias("kind"), F.col("src_customer_id").alias("id"), (0 * one).alias("sales"), one.alias("customers"),
+        *((0 * one).alias(n) for n in checks))
+    grouped = sold.unionByName(known).groupBy("kind", "id").agg(*(F.sum(c).alias(c) for c in ("sales", "customers", *checks)))
+    sale, missing = F.col("kind") == "sale", F.col("id").isNull()
+
+    def total(rows: F.Column, value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(rows, value)), F.lit(0))
+
+    found = {
+        "_rows": total(sale, F.col("sales")),
+        **{n: total(sale, F.col(n)) for n in checks},
+        "null_customer_id": total(~sale & missing, F.col("customers")),
+        "duplicate_rows": total(sale, F.col("sales") - 1),
+        "orphan_sales": total(~sale & (missing | (F.col("customers") == 0)), F.col("sales")),
     }
-    base = _long(sales.agg(*[c.alias(k) for k, c in counts.items()]), list(counts))
-    cust = _long(customers.agg(m.count_where(F.col("src_customer_id").isNull()).alias("null_customer_id")),
-                 ["null_customer_id"])
-    dups = _long(dq_duplicates(sales).agg(
-        F.coalesce(F.sum(F.col("duplicate_count") - 1), F.lit(0)).alias("duplicate_rows")), ["duplicate_rows"])
-    orphans = _long(dq_orphans(sales, customers), ["orphan_sales"])
-    return base.unionByName(cust).unionByName(dups).unionByName(orphans)
+    return _long(grouped.agg(*(c.alias(n) for n, c in found.items())), list(found))
 
 
 def _long(one_row: DataFrame, names: list[str]) -> DataFrame:

@@ -28,7 +28,7 @@ from kirana.operators.keys import assign_keys, scan_partitions
 from kirana.operators.latest import latest_sales, without_id
 from kirana.operators.loaded import LoadedStar
 from kirana.operators.star import FACT_COLUMNS, LenientStar
-from kirana.plans import analytics, reports, views
+from kirana.plans import analytics, reports, review, views
 from kirana.plans import customers as customer_plans
 from kirana.plans.cube import sales_cube as _sales_cube
 from kirana.sources.staging import read_staging, read_table
@@ -553,6 +553,13 @@ def load_path_comparison(spark: SparkSession, root: str, run_date: dt.date = DEF
     return analytics.load_path_comparison(default, strict)
 
 
+def yearly_business_review(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly review from the three views over a saved default star."""
+    saved = _written_star(spark, lenient_star(spark, root), jobs.run_folder(spark, "review"))
+    views.publish_views(saved)
+    return review.yearly_business_review(spark)
+
+
 def sales_deduplicate(spark: SparkSession, root: str) -> DataFrame:
     """The latest version of each staged sale, written; rows without an id go to a table of their own."""
     sales, out = read_table(spark, root, "stg_sales"), jobs.run_folder(spark, "latest-sales")
