@@ -105,14 +105,15 @@ def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- ingest ------------------------------------------------------------------------
 
-def staging_ingest(spark: SparkSession, source_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
+def staging_ingest(spark: SparkSession, source_root: str, target_root: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read the four staging exports under their declared schemas (bound by column
     name) and write them as typed tables; returns the written sales table.
 
-    Nothing is cleaned or de-duplicated; a rerun overwrites the tables.
+    Nothing is cleaned or de-duplicated; a rerun overwrites the tables.  For ``multi_line``
+    see :func:`kirana.sources.staging.read_table`.
     """
     for name in STAGING_TABLES:
-        write_table(read_table(spark, source_root, name, fmt), target_root, name)
+        write_table(read_table(spark, source_root, name, fmt, multi_line), target_root, name)
     return spark.read.parquet(_table(target_root, "stg_sales")).select(
         *schemas.column_names(schemas.STG_SALES)
     )

@@ -61,19 +61,21 @@ def _path(root: str, name: str, fmt: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, root: str, name: str, fmt: str = "parquet", multi_line: bool = True
 ) -> DataFrame:
     """Read one staging table from ``root`` under its declared schema.
 
     ``fmt`` is ``parquet`` (the default) or ``csv`` (a headed export; values are
     read as text and cast by name, so column order in the file does not matter).
+    A CSV file whose quoted fields may span lines is read by one task; with
+    ``multi_line`` false, for exports without such fields, many tasks share it.
     """
     schema = schemas.STAGING[name]
     path = _path(root, name, fmt)
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+        raw = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("mode", "FAILFAST").csv(path)
     else:
         raise ValueError(f"unsupported staging format {fmt!r}")
     return bind_schema(raw, schema, name)

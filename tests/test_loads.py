@@ -141,6 +141,8 @@ def test_csv_ingest_binds_by_name(spark):
     written = jobs.staging_ingest(spark, csv_root, out, fmt="csv")
     original = read_table(spark, root, "stg_sales")
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, original.collect()))
+    stores = read_table(spark, csv_root, "stg_stores", "csv", multi_line=False)
+    assert sorted(map(str, stores.collect())) == sorted(map(str, read_table(spark, root, "stg_stores").collect()))
     broken = _scratch()
     write_csv(read_table(spark, root, "stg_stores").drop("area_sqft"), os.path.join(broken, "stg_stores.csv"))
     with pytest.raises(MissingColumnError):
