@@ -95,7 +95,7 @@ def _without_copies(texts: list[tuple[int, np.ndarray, np.ndarray]], least: floa
     return [(label, terms) for (label, _), kept in sorted(alike.items(), key=lambda k: k[0]) for terms, _ in kept]
 
 
-def _informative(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: int, least: float = 10.8):
+def _informative(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, least: float = 10.8):
     """The terms whose presence depends on the label, by the likelihood-ratio test."""
     known, at = np.unique(terms, return_inverse=True)
     n1, n = toxic.sum(), len(toxic)
@@ -107,13 +107,12 @@ def _informative(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: i
 
     b = both - a
     g = 2 * (cell(a, both * n1 / n) + cell(b, both * (n - n1) / n) + cell(n1 - a, (n - both) * n1 / n) + cell(n - n1 - b, (n - both) * (n - n1) / n))
-    best = np.argsort(-g, kind="stable")[:most]
-    best = np.sort(best[(g[best] >= least) & (both[best] > 1)])
+    best = np.flatnonzero((g >= least) & (both > 1))
     odds = np.log((a[best] + 0.5) / (n1 + 1)) - np.log((b[best] + 0.5) / (n - n1 + 1))
     return known[best], odds
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text", max_documents: int = 10_000, max_terms: int = 4_000, factors: int = 4, epochs: int = 300) -> FactorizationMachine:
+def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text", max_documents: int = 10_000, factors: int = 4, epochs: int = 300) -> FactorizationMachine:
     """Fit on at most about ``max_documents`` labelled texts, chosen by a hash of their key.
 
     Labels other than 0 and 1 are passed over; null texts count as empty.  Of near copies with the same label one is used.  Without both labels the
@@ -131,7 +130,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
         return nothing
     rows_at = np.repeat(np.arange(len(texts)), [len(x) for _, x in texts])
     terms = np.concatenate([x for _, x in texts])
-    known, odds = _informative(rows_at, terms, toxic, max_terms)
+    known, odds = _informative(rows_at, terms, toxic)
     if not len(known):
         return nothing
     at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
