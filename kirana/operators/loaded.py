@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.functions import measures as m
+from kirana.functions import totals
 from kirana.functions.calendar import Calendar
 from kirana.operators.lookup import sized_join
 from kirana.operators.star import Attrs, attribute_names, with_date_attributes
@@ -49,6 +51,24 @@ class LoadedStar:
                 df = self._attach(df, name, names)
         return with_date_attributes(df, attribute_names(date), self.calendar)
 
+    def summed_sales(
+        self,
+        customer: Attrs | None = None,
+        product: Attrs | None = None,
+        store: Attrs | None = None,
+        date: Attrs | None = None,
+        net: bool = True,
+    ) -> DataFrame:
+        """Sales added up per member and date value before they are joined to the dimensions asked for."""
+        wanted = {n: a for n, a in (("store", store), ("product", product), ("customer", customer)) if a is not None}
+        dates = attribute_names(date)
+        rows = with_date_attributes(m.net(self.fact) if net else self.fact, dates, self.calendar)
+        df = totals.summed(rows, *[f"{n}_key" for n in wanted], *dates.values())
+        for name, attrs in wanted.items():
+            if attrs:
+                df = self._attach(df, name, attribute_names(attrs))
+        return df
+
     def _attach(self, df: DataFrame, name: str, attrs: dict[str, str]) -> DataFrame:
         key = f"{name}_key"
         members = self.tables[f"dim_{name}"].select(

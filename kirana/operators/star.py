@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from kirana import schemas
 from kirana.functions import calendar as cal_fn
 from kirana.functions import measures as m
+from kirana.functions import totals
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
 from kirana.operators.keys import assign_keys, known_rows, scan_partitions
@@ -262,6 +263,31 @@ class LenientStar:
                 df = self._attach(df, name, attribute_names(wanted[name]))
         return with_date_attributes(df, attribute_names(date), self.calendar)
 
+    def summed_sales(
+        self,
+        customer: Attrs | None = None,
+        product: Attrs | None = None,
+        store: Attrs | None = None,
+        date: Attrs | None = None,
+        net: bool = True,
+    ) -> DataFrame:
+        """Sales added up per member and date value first, then joined to the dimensions asked for.
+
+        Takes attributes as :meth:`sales` does and returns the columns of
+        :func:`kirana.functions.totals.summed` with them; ``net`` leaves out returns.  What is
+        joined grows with the members, not with the sales, and a member that holds most
+        sales is one row per date value.
+        """
+        wanted = {n: a for n, a in (("store", store), ("product", product), ("customer", customer)) if a is not None}
+        self.prepare(wanted)
+        dates = attribute_names(date)
+        rows = base_sales(self.staging.sales, self.calendar)
+        rows = with_date_attributes(m.net(rows) if net else rows, dates, self.calendar)
+        df = totals.summed(rows, *[self._dim(n).fact_id for n in wanted], *dates.values())
+        for name, attrs in wanted.items():
+            df = self._attach(df, name, attribute_names(attrs))
+        return df
+
     def fact_rows(self) -> DataFrame:
         """Every staged sale with all five keys, before sales keys are assigned."""
         df = self.sales(keys=("customer", "product", "store", "promotion"))

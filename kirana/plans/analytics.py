@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
+from kirana.functions import totals as t
 from kirana.functions.text import clean
 from kirana.operators.loaded import LoadedStar
 from kirana.operators.quantiles import exact_quantiles
@@ -33,13 +34,13 @@ _REV = "_rev"
 def category_quarter_revenue(star: LenientStar) -> DataFrame:
     """Net revenue, units, profit and margin by year, quarter and category,
     with each category's share of its year's net revenue."""
-    sales = m.net(star.sales(product=["category"], date=["year", "quarter"]))
+    sales = star.summed_sales(product=["category"], date=["year", "quarter"])
     g = sales.groupBy("year", "quarter", "category").agg(
-        m.rows().alias("transactions"),
-        m.units().alias("units_sold"),
-        m.money_sum("gross_revenue").alias(_REV),
-        m.revenue_crore("gross_profit").alias("profit_crore"),
-        m.margin().alias("avg_margin_pct"),
+        t.rows().alias("transactions"),
+        t.units().alias("units_sold"),
+        t.money_sum("gross_revenue").alias(_REV),
+        t.revenue_crore("gross_profit").alias("profit_crore"),
+        t.margin().alias("avg_margin_pct"),
     )
     year_total = F.sum(_REV).over(Window.partitionBy("year"))
     return g.select(
@@ -83,13 +84,13 @@ def loyalty_segments(star: LenientStar) -> DataFrame:
     """Net customers, baskets, revenue, per-customer revenue, margin and revenue
     share by loyalty tier, age group and income bracket."""
     keys = ["loyalty_tier", "age_group", "income_bracket"]
-    sales = m.net(star.sales(customer=keys))
+    sales = star.summed_sales(customer=keys)
     g = sales.groupBy(*keys).agg(
         m.distinct("customer_key").alias("customers"),
-        m.rows().alias("transactions"),
-        m.basket().alias("avg_basket_size"),
-        m.money_sum().alias(_REV),
-        m.margin().alias("avg_margin"),
+        t.rows().alias("transactions"),
+        t.basket().alias("avg_basket_size"),
+        t.money_sum().alias(_REV),
+        t.margin().alias("avg_margin"),
     )
     total = F.sum(_REV).over(Window.partitionBy())
     rev = m.per_crore(_REV)
@@ -134,10 +135,10 @@ def _growth(current, previous, digits: int = 2):
 def category_yoy(star: LenientStar) -> DataFrame:
     """Net yearly revenue and profit per category, the previous existing year's
     revenue and year-over-year growth on the rounded values."""
-    sales = m.net(star.sales(product=["category"], date=["year"]))
+    sales = star.summed_sales(product=["category"], date=["year"])
     g = sales.groupBy("year", "category").agg(
-        m.revenue_crore().alias("revenue_crore"),
-        m.revenue_crore("gross_profit").alias("profit_crore"),
+        t.revenue_crore().alias("revenue_crore"),
+        t.revenue_crore("gross_profit").alias("profit_crore"),
     )
     prev = F.lag("revenue_crore").over(Window.partitionBy("category").orderBy("year"))
     out = g.select("year", "category", "revenue_crore", "profit_crore", prev.alias("prev_year"))
@@ -376,13 +377,13 @@ def top_stores_by_key(star: LenientStar, n: int = 10) -> DataFrame:
 def price_band_category(star: LenientStar) -> DataFrame:
     """Transactions, average revenue, revenue, margin and return rate by price band
     and category, over all rows."""
-    sales = star.sales(product=["price_band", "category"])
+    sales = star.summed_sales(product=["price_band", "category"], net=False)
     g = sales.groupBy("price_band", "category").agg(
-        m.rows().alias("transactions"),
-        m.basket().alias("avg_revenue"),
-        m.money_sum().alias(_REV),
-        m.margin().alias("avg_margin"),
-        m.return_rate().alias("return_rate"),
+        t.rows().alias("transactions"),
+        t.basket().alias("avg_revenue"),
+        t.money_sum().alias(_REV),
+        t.margin().alias("avg_margin"),
+        t.return_rate().alias("return_rate"),
     )
     return g.select(
         "price_band", "category", "transactions", "avg_revenue",
@@ -409,9 +410,9 @@ def festival_basket_uplift(star: LenientStar) -> DataFrame:
 
 def loyalty_concentration(star: LenientStar) -> DataFrame:
     """Each loyalty tier's share of net customers beside its share of net revenue."""
-    sales = m.net(star.sales(customer=["loyalty_tier"]))
+    sales = star.summed_sales(customer=["loyalty_tier"])
     g = sales.groupBy("loyalty_tier").agg(
-        m.distinct("customer_key").alias("customers"), m.money_sum().alias(_REV)
+        m.distinct("customer_key").alias("customers"), t.money_sum().alias(_REV)
     )
     everyone = Window.partitionBy()
     return g.select(
@@ -455,11 +456,11 @@ def tier_revenue(sales: DataFrame) -> DataFrame:
 def store_cohort_revenue(star: LenientStar) -> DataFrame:
     """Net revenue by store opening-year cohort and sale year, with the number
     of selling stores, to separate new-store growth from like-for-like growth."""
-    sales = m.net(star.sales(store=["opening_year"], date=["year"]))
+    sales = star.summed_sales(store=["opening_year"], date=["year"])
     g = sales.groupBy("opening_year", "year").agg(
         m.distinct("store_key").alias("stores"),
-        m.rows().alias("transactions"),
-        m.money_sum().alias(_REV),
+        t.rows().alias("transactions"),
+        t.money_sum().alias(_REV),
     )
     return g.select(
         "opening_year", "year", "stores", "transactions", m.per_crore(_REV).alias("revenue_crore"),

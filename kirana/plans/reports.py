@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
+from kirana.functions import totals as t
 from kirana.operators.star import LenientStar
 from kirana.plans import analytics
 
@@ -23,8 +24,8 @@ _REV = "_rev"
 def report_yoy(star: LenientStar, first: int = 20) -> DataFrame:
     """Net yearly revenue per category with growth over the previous existing
     year, first rows by category and year."""
-    sales = m.net(star.sales(product=["category"], date=["year"]))
-    g = sales.groupBy("year", "category").agg(m.revenue_crore().alias("revenue_crore"))
+    sales = star.summed_sales(product=["category"], date=["year"])
+    g = sales.groupBy("year", "category").agg(t.revenue_crore().alias("revenue_crore"))
     prev = F.lag("revenue_crore").over(Window.partitionBy("category").orderBy("year"))
     return (
         g.select("year", "category", "revenue_crore", prev.alias("_prev"))
@@ -37,11 +38,11 @@ def report_yoy(star: LenientStar, first: int = 20) -> DataFrame:
 
 def report_region_format(star: LenientStar) -> DataFrame:
     """Net revenue, margin and store count by region and format, ranked over all groups."""
-    sales = m.net(star.sales(store=["region", "store_format"]))
+    sales = star.summed_sales(store=["region", "store_format"])
     g = sales.groupBy("region", "store_format").agg(
         m.distinct("store_key").alias("stores"),
-        m.money_sum().alias(_REV),
-        m.margin().alias("avg_margin"),
+        t.money_sum().alias(_REV),
+        t.margin().alias("avg_margin"),
     )
     rank = F.rank().over(Window.orderBy(F.col(_REV).desc_nulls_last()))
     return g.select(
@@ -71,11 +72,11 @@ def report_festival(star: LenientStar) -> DataFrame:
 
 def report_loyalty_share(star: LenientStar) -> DataFrame:
     """Net customers, revenue, revenue share and basket per loyalty tier."""
-    sales = m.net(star.sales(customer=["loyalty_tier"]))
+    sales = star.summed_sales(customer=["loyalty_tier"])
     g = sales.groupBy("loyalty_tier").agg(
         m.distinct("customer_key").alias("customers"),
-        m.money_sum().alias(_REV),
-        m.basket().alias("avg_basket"),
+        t.money_sum().alias(_REV),
+        t.basket().alias("avg_basket"),
     )
     total = F.sum(_REV).over(Window.partitionBy())
     return g.select(
@@ -97,17 +98,17 @@ def report_quality(star: LenientStar) -> DataFrame:
 
 
 def _headline(star: LenientStar, with_return_rate: bool) -> DataFrame:
-    sales = m.net(star.sales(keys=["customer"]))
+    sales = star.summed_sales(customer=[])
     aggs = [
-        m.rows().alias("txns"),
+        t.rows().alias("txns"),
         m.distinct("customer_key").alias("customers"),
-        m.revenue_crore().alias("gmv_crore"),
-        m.revenue_crore("gross_profit").alias("profit_crore"),
-        m.margin().alias("avg_margin"),
-        m.basket().alias("avg_basket"),
+        t.revenue_crore().alias("gmv_crore"),
+        t.revenue_crore("gross_profit").alias("profit_crore"),
+        t.margin().alias("avg_margin"),
+        t.basket().alias("avg_basket"),
     ]
     if with_return_rate:
-        aggs.append(m.return_rate().alias("return_rate"))
+        aggs.append(t.return_rate().alias("return_rate"))
     return sales.agg(*aggs)
 
 
@@ -141,20 +142,20 @@ def dash_kpis(star: LenientStar) -> DataFrame:
 
 def dash_yearly(star: LenientStar) -> DataFrame:
     """Net revenue, profit, margin and customers per calendar year."""
-    sales = m.net(star.sales(date=["year"], keys=["customer"]))
+    sales = star.summed_sales(date=["year"], customer=[])
     return sales.groupBy("year").agg(
-        m.revenue_crore().alias("revenue_crore"),
-        m.revenue_crore("gross_profit").alias("profit_crore"),
-        m.margin().alias("avg_margin"),
+        t.revenue_crore().alias("revenue_crore"),
+        t.revenue_crore("gross_profit").alias("profit_crore"),
+        t.margin().alias("avg_margin"),
         m.distinct("customer_key").alias("customers"),
     ).orderBy("year")
 
 
 def dash_category(star: LenientStar) -> DataFrame:
     """Revenue, margin and return rate per product category, over all rows."""
-    sales = star.sales(product=["category"])
+    sales = star.summed_sales(product=["category"], net=False)
     g = sales.groupBy("category").agg(
-        m.money_sum().alias(_REV), m.margin().alias("avg_margin"), m.return_rate().alias("return_rate")
+        t.money_sum().alias(_REV), t.margin().alias("avg_margin"), t.return_rate().alias("return_rate")
     )
     return g.select(
         "category", m.per_crore(_REV).alias("revenue_crore"), "avg_margin", "return_rate", F.col(_REV)
@@ -171,9 +172,9 @@ def dash_monthly(star: LenientStar) -> DataFrame:
 
 def dash_region(star: LenientStar) -> DataFrame:
     """Net revenue, margin and store count per sales region."""
-    sales = m.net(star.sales(store=["region"]))
+    sales = star.summed_sales(store=["region"])
     g = sales.groupBy("region").agg(
-        m.money_sum().alias(_REV), m.margin().alias("avg_margin"), m.distinct("store_key").alias("stores")
+        t.money_sum().alias(_REV), t.margin().alias("avg_margin"), m.distinct("store_key").alias("stores")
     )
     return g.select(
         "region", m.per_crore(_REV).alias("revenue_crore"), "avg_margin", "stores", F.col(_REV)
@@ -194,9 +195,9 @@ def dash_promotion(star: LenientStar) -> DataFrame:
 
 def dash_loyalty(star: LenientStar) -> DataFrame:
     """Net customers, revenue and basket per loyalty tier."""
-    sales = m.net(star.sales(customer=["loyalty_tier"]))
+    sales = star.summed_sales(customer=["loyalty_tier"])
     g = sales.groupBy("loyalty_tier").agg(
-        m.distinct("customer_key").alias("customers"), m.money_sum().alias(_REV), m.basket().alias("avg_basket")
+        m.distinct("customer_key").alias("customers"), t.money_sum().alias(_REV), t.basket().alias("avg_basket")
     )
     return g.select(
         "loyalty_tier", "customers", m.per_crore(_REV).alias("revenue_crore"), "avg_basket", F.col(_REV)
@@ -210,9 +211,9 @@ def dash_festival(star: LenientStar) -> DataFrame:
 
 def dash_price_band(star: LenientStar) -> DataFrame:
     """Net revenue, margin and row count per product price band."""
-    sales = m.net(star.sales(product=["price_band"]))
+    sales = star.summed_sales(product=["price_band"])
     g = sales.groupBy("price_band").agg(
-        m.money_sum().alias(_REV), m.margin().alias("avg_margin"), m.rows().alias("txns")
+        t.money_sum().alias(_REV), t.margin().alias("avg_margin"), t.rows().alias("txns")
     )
     return g.select(
         "price_band", m.per_crore(_REV).alias("revenue_crore"), "avg_margin", "txns", F.col(_REV)
@@ -222,8 +223,8 @@ def dash_price_band(star: LenientStar) -> DataFrame:
 def dash_top_stores(star: LenientStar, n: int = 20) -> DataFrame:
     """Top store groups by net revenue, grouped by name, city, state, format, region."""
     keys = ["store_name", "city", "state", "store_format", "region"]
-    sales = m.net(star.sales(store=keys))
-    g = sales.groupBy(*keys).agg(m.money_sum().alias(_REV), m.margin().alias("avg_margin"))
+    sales = star.summed_sales(store=keys)
+    g = sales.groupBy(*keys).agg(t.money_sum().alias(_REV), t.margin().alias("avg_margin"))
     return (
         g.orderBy(F.col(_REV).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
         .limit(n)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import calendar as cal_fn
 from kirana.functions import measures as m
+from kirana.functions import totals as t
 from kirana.operators.star import LenientStar
 
 VIEW_NAMES = ("v_daily_sales", "v_category_performance", "v_store_performance")
@@ -36,12 +37,12 @@ def v_daily_sales(star: LenientStar) -> DataFrame:
 
 def v_category_performance(star: LenientStar) -> DataFrame:
     """By category, subcategory, year and quarter: transactions, revenue, profit, margin."""
-    sales = star.sales(product=["category", "subcategory"], date=["year", "quarter"])
+    sales = star.summed_sales(product=["category", "subcategory"], date=["year", "quarter"], net=False)
     return sales.groupBy("category", "subcategory", "year", "quarter").agg(
-        m.rows().alias("transactions"),
-        m.revenue_crore().alias("revenue_crore"),
-        m.revenue_crore("gross_profit").alias("profit_crore"),
-        m.margin().alias("avg_margin_pct"),
+        t.rows().alias("transactions"),
+        t.revenue_crore().alias("revenue_crore"),
+        t.revenue_crore("gross_profit").alias("profit_crore"),
+        t.margin().alias("avg_margin_pct"),
     )
 
 
