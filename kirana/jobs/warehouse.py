@@ -29,7 +29,7 @@ from kirana.operators.keys import assign_keys, known_rows, next_key_start, scan_
 from kirana.operators.loaded import LoadedStar
 from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import reports
-from kirana.session import checkpoint_dir
+from kirana.session import checkpoint_dir, is_committed
 from kirana.sources.staging import Staging, read_table
 
 STAGING_TABLES = ("stg_sales", "stg_customers", "stg_products", "stg_stores")
@@ -193,6 +193,12 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def finished_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table whose write finished, or None."""
+    path = _table(root, name)
+    return spark.read.parquet(path) if is_committed(spark, path) else None
+
+
 def loaded_sales(spark: SparkSession, fact_root: str) -> DataFrame | None:
     """The fact of all finished incremental loads, or None before the first one."""
     found = finished_parts(spark, _table(fact_root, "fact_sales"))
@@ -216,17 +222,21 @@ def incremental_sales_load(spark: SparkSession, staging: Staging, fact_root: str
 
     The mark is the greatest load date in the finished loads (:func:`loaded_sales`); a
     stopped run does not move it, and its rerun adds the same rows.  Sales without a
-    load date can't be told from loaded ones: the first load takes them, later ones set
-    them aside in the table ``undated_sales``.  New sales keys continue above the highest
+    load date can't be told from later arrivals: the first load takes them and keeps a copy of
+    them in ``undated_loaded``, later ones set those beyond them aside in ``undated_sales``.  New sales keys continue above the highest
     existing key.  The dimensions are kept beside the fact with lasting keys
     (:func:`kirana.jobs.members.with_lasting_keys`).  Returns the rows this run added.
     """
     existing, start = loaded_sales(spark, fact_root), 1
     sales = staging.sales
-    if existing is not None:
+    undated = sales.where(F.col("etl_load_date").isNull())
+    if existing is None:
+        write_table(undated, fact_root, "undated_loaded")
+    else:
         mark = existing.agg(F.max("etl_load_date")).first()[0]
         start = next_key_start(existing, "sales_key")
-        write_table(sales.where(F.col("etl_load_date").isNull()), fact_root, "undated_sales")
+        loaded = finished_table(spark, fact_root, "undated_loaded")
+        write_table(undated if loaded is None else undated.exceptAll(loaded), fact_root, "undated_sales")
         if mark is None:
             sales = sales.where(F.col("etl_load_date").isNotNull())
         else:

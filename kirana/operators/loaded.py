@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kirana.functions import measures as m
 from kirana.functions import totals
 from kirana.functions.calendar import Calendar
-from kirana.operators.lookup import sized_join
+from kirana.operators.lookup import can_broadcast, sized_join
 from kirana.operators.star import Attrs, attribute_names, with_date_attributes
 
 
@@ -26,6 +26,7 @@ class LoadedStar:
     fact: DataFrame
     tables: dict[str, DataFrame]
     calendar: Calendar = field(default_factory=Calendar)
+    _rows: dict[str, int] = field(default_factory=dict, repr=False)
 
     def dimensions(self) -> dict[str, DataFrame]:
         return self.tables
@@ -74,5 +75,8 @@ class LoadedStar:
         members = self.tables[f"dim_{name}"].select(
             F.col(key).alias("_member"), *[F.col(c).alias(f"_member_{c}") for c in attrs])
         kept = [c for c in df.columns if c not in attrs.values()]
-        joined = sized_join(df, members, key, "_member")
+        if name not in self._rows:
+            self._rows[name] = members.count()
+        small = can_broadcast(df.sparkSession, self._rows[name], members.schema)
+        joined = sized_join(df, members, key, "_member", broadcast=small)
         return joined.select(*kept, *[F.col(f"_member_{c}").alias(out) for c, out in attrs.items()])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions import measures as m
@@ -256,23 +256,18 @@ def load_totals(fact: DataFrame) -> DataFrame:
 def staging_column_profile(staging: Staging) -> DataFrame:
     """Rows, nulls and distinct non-null values of every staging column.
 
-    One aggregate pass per table; distinct counts are exact and compare text
-    exactly (case and padding matter).
+    Each column is counted from a scan of its own that reads nothing else.  Equal values are
+    added up before they are shuffled, so a frequent one costs no more than a rare one.
+    Distinct counts are exact and compare text exactly (case and padding matter).
     """
-    spark: SparkSession = staging.spark
     parts = []
-    for name, df in (("stg_sales", staging.sales), ("stg_customers", staging.customers),
-                     ("stg_products", staging.products), ("stg_stores", staging.stores)):
-        aggs = [m.rows().alias("_rows")]
+    for name in ("stg_sales", "stg_customers", "stg_products", "stg_stores"):
+        df = staging.table(name)
         for c in df.columns:
-            aggs.append(m.count_where(F.col(c).isNull()).alias(f"n__{c}"))
-            aggs.append(F.count_distinct(c).alias(f"d__{c}"))
-        one = df.agg(*aggs)
-        parts.append(one.select(F.inline(F.array(*[
-            F.struct(
-                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                F.col("_rows").alias("row_count"), F.col(f"n__{c}").alias("null_count"),
-                F.col(f"d__{c}").cast("bigint").alias("distinct_count"),
-            ) for c in df.columns
-        ]))))
+            values = df.groupBy(F.col(c).alias("value")).agg(m.rows().alias("n"))
+            parts.append(values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+                F.count("value").alias("distinct_count"),
+            ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count"))
     return reduce(DataFrame.unionByName, parts)

@@ -31,6 +31,7 @@ from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.plans import analytics, reports, review, views
 from kirana.plans import customers as customer_plans
 from kirana.plans.cube import sales_cube as _sales_cube
+from kirana.schemas import STAGING
 from kirana.sources.staging import read_staging, read_table
 from kirana.streaming import loads as streams
 
@@ -43,8 +44,9 @@ _BUILT_STARS: dict[tuple, LenientStar] = {}
 
 
 def _staging_signature(spark: SparkSession, root: str) -> tuple:
-    """Identity of the files under ``root`` on any file system: names, sizes and times only."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    """Identity of the staging tables' files on any file system: names, sizes and times only."""
+    tables = f"{root}/{{{','.join(STAGING)}}}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
     identity = F.xxhash64("path", "length", "modificationTime")
     return tuple(files.agg(F.count("path"), F.sum("length"), F.bit_xor(identity)).first())
 

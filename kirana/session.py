@@ -63,6 +63,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any file system that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(files.exists(place) and files.getFileStatus(place).isFile())
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 

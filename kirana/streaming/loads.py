@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from kirana import schemas
 from kirana.functions import measures as m
 from kirana.jobs.members import with_lasting_keys
+from kirana.jobs.warehouse import write_fact
 from kirana.operators import scd
 from kirana.operators.keys import assign_keys
 from kirana.operators.star import FACT_COLUMNS, LenientStar
-from kirana.session import is_committed
+from kirana.session import is_committed, is_file
 from kirana.sources.staging import Staging
 
 #: Sales keys of micro-batch ``b`` start at ``b * KEY_BLOCK + 1``; a batch may
@@ -36,16 +37,18 @@ KEY_BLOCK = 10**12
 _EPOCH = "stream_batch"
 
 
-def staged_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files that a micro-batch takes at most, so that a long backlog is loaded in steps.
+FILES_PER_BATCH = 1000
+
+
+def staged_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of one staging table under its declared schema.
 
     ``path`` is a folder receiving files of that table, or a single file (then
-    its folder is watched for files of the same name).
+    its folder is watched for files of the same name), on any file system.
     """
-    reader = spark.readStream.schema(schemas.STAGING[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    reader = spark.readStream.schema(schemas.STAGING[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -75,9 +78,7 @@ def stream_fact_load(staging: Staging, sales_path: str, out_root: str, checkpoin
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         keyed = assign_keys(batch, ["src_txn_id"], "sales_key", start=epoch * KEY_BLOCK + 1)
-        keyed.select(*FACT_COLUMNS).write.mode("overwrite").partitionBy("etl_batch_id").parquet(
-            _epoch_path(target, epoch)
-        )
+        write_fact(keyed.select(*FACT_COLUMNS), target, f"{_EPOCH}={epoch}")
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
     return read_stream_fact(spark, out_root)

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.builders import D, customer, product, sale, staging, store
 from tests.conftest import sample
 
 from kirana import queries
@@ -70,6 +71,17 @@ def test_undated_sales_are_set_aside(spark):
     assert spark.read.parquet(os.path.join(out, "undated_sales")).count() == 5
 
 
+def test_undated_sales_of_the_first_load_are_not_listed_again(spark):
+    """Made-up arrivals: two undated sales come with the first load, and again with one more."""
+    days = [D(2021, 1, 2), None, None, None]
+    sales = [{**sale(i, D(2021, 1, 1), 7, 1, 1), "etl_load_date": day} for i, day in enumerate(days, 1)]
+    st = staging(spark, sales, [customer(7)], [product(1)], [store(1)])
+    out = _scratch()
+    assert jobs.incremental_sales_load(spark, st.with_sales(st.sales.where("src_txn_id < 4")), out).count() == 3
+    assert jobs.incremental_sales_load(spark, st, out).count() == 0
+    assert [r.src_txn_id for r in spark.read.parquet(os.path.join(out, "undated_sales")).collect()] == [4]
+
+
 def test_a_half_written_load_is_done_again(spark):
     st = read_staging(spark, sample("sf0.001"))
     out = _scratch()
