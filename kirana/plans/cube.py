@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ HIERARCHIES = {
     "product_level": ("category", "subcategory"),
 }
 DIMENSIONS = [c for levels in HIERARCHIES.values() for c in levels]
+#: Rows whose customers are counted at a time.
+PART_ROWS = 500_000
+_COUNTED = (
+    "time_level string, place_level string, product_level string, year int, quarter string, region string, state string, "
+    "category string, subcategory string, transactions long, unique_customers long, revenue decimal(38,2), profit decimal(38,2)")
 
 
 def sales_cube(star: LoadedStar) -> DataFrame:
@@ -27,30 +34,35 @@ def sales_cube(star: LoadedStar) -> DataFrame:
     null.  A null at its own level is a group.  Transactions and money add up to the level above; customers
     need not, as one may buy in several groups.
 
-    Sales are summed per customer and finest group first, and per customer in each combination
-    next.  What is left to count is one row per customer, so no distinct count holds a group in a task.
+    Sales are summed per customer and finest group first.  All groups of a customer then meet in one part, so
+    customers are counted part by part at every level, and only the counts of groups are added up between parts.
     """
     sales = m.net(star.sales(store=["region", "state"], product=["category", "subcategory"], date=["year", "quarter"]))
-    keys = [*DIMENSIONS, "customer_key"]
-    finest = sales.groupBy(*keys).agg(
+    finest = sales.groupBy(*DIMENSIONS, "customer_key").agg(
         m.rows().alias("transactions"), F.sum("gross_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"))
-    depths = list(product(range(3), repeat=len(HIERARCHIES)))
-    combinations = [[*(c for d, levels in zip(depth, HIERARCHIES.values()) for c in levels[:d]), "customer_key"] for depth in depths]
-    totals = [F.sum(c).alias(c) for c in ("transactions", "revenue", "profit")]
-    grouped = finest.groupingSets([[F.col(c) for c in columns] for columns in combinations], *map(F.col, keys))
-    by_customer = grouped.agg(F.grouping_id(*keys).alias("left_out"), *totals)
-    cube = by_customer.groupBy("left_out", *DIMENSIONS).agg(F.count("*").alias("unique_customers"), *totals)
+    parts = -(-star.fact.count() // PART_ROWS) or 1
+    part = F.pmod(F.xxhash64("customer_key"), F.lit(parts)).alias("part")
+    counted = finest.select("*", part).groupBy("part").applyInArrow(_all_levels, _COUNTED)
+    totals = [F.sum(c).alias(c) for c in ("transactions", "unique_customers", "revenue", "profit")]
+    cube = counted.groupBy(*HIERARCHIES, *DIMENSIONS).agg(*totals)
     return cube.select(
-        *(_level(i, name).alias(name) for i, name in enumerate(HIERARCHIES)), *DIMENSIONS, "transactions", "unique_customers",
+        *HIERARCHIES, *DIMENSIONS, "transactions", "unique_customers",
         *(F.coalesce(c, F.lit(0)).cast("decimal(24,2)").alias(c) for c in ("revenue", "profit")))
 
 
-def _level(hierarchy: int, name: str) -> F.Column:
-    """The lowest column of a hierarchy that a row was grouped by: a bit of ``left_out`` is set for each one it wasn't."""
-    upper, lower = HIERARCHIES[name]
-    bit = len(DIMENSIONS) - 2 * hierarchy
-
-    def kept(place: int) -> F.Column:
-        return F.col("left_out").bitwiseAND(F.lit(1 << place)) == 0
-
-    return F.when(kept(bit - 1), lower).when(kept(bit), upper).otherwise("all")
+def _all_levels(sales: pa.Table) -> pa.Table:
+    """Totals and distinct customers of one part at each combination of levels."""
+    money = pa.decimal128(38, 2)
+    totals = [("transactions", "sum"), ("customer_key", "count_distinct", pc.CountOptions(mode="all")), ("revenue", "sum"), ("profit", "sum")]
+    found = []
+    for depths in product(range(3), repeat=len(HIERARCHIES)):
+        kept = [c for depth, levels in zip(depths, HIERARCHIES.values()) for c in levels[:depth]]
+        # The part is the same in all rows: it stands in for a key where no level is kept.
+        groups = sales.group_by(["part", *kept], use_threads=False).aggregate(totals)
+        n = groups.num_rows
+        names = {h: pa.array([("all", *levels)[depth]] * n, pa.string()) for depth, (h, levels) in zip(depths, HIERARCHIES.items())}
+        values = {c: groups[c] if c in kept else pa.nulls(n, sales.schema.field(c).type) for c in DIMENSIONS}
+        found.append(pa.table({
+            **names, **values, "transactions": groups["transactions_sum"], "unique_customers": groups["customer_key_count_distinct"],
+            "revenue": groups["revenue_sum"].cast(money), "profit": groups["profit_sum"].cast(money)}))
+    return pa.concat_tables(found)
