@@ -19,9 +19,9 @@ from kirana.functions.calendar import Calendar
 from kirana.jobs.members import MEMBER_KEYS, finished_folders, new_part
 from kirana.jobs.warehouse import LAYERS, write_fact
 from kirana.operators.dimensions import dim_date
-from kirana.operators.keys import assign_keys, next_key_start, scan_partitions
+from kirana.operators.keys import assign_keys, next_key_start, sort_ranges
 from kirana.operators.loaded import LoadedStar
-from kirana.operators.star import FACT_COLUMNS, LenientStar
+from kirana.operators.star import DERIVED, FACT_COLUMNS, LenientStar, base_sales
 from kirana.sources.staging import Staging
 
 #: Staging tables that arrive in loads.
@@ -65,10 +65,10 @@ def refresh_star(spark: SparkSession, staging: Staging, root: str, until: dt.dat
         return stored.fact
     fresh, load = replace(staging, **arrived), new_part()
     members = _extend_members(spark, LenientStar(fresh), stored, latest, root, load)
-    rows = LenientStar(fresh).with_dimensions(members).fact_rows()
+    star = LenientStar(fresh).with_dimensions(members)
     start = 1 if stored is None else next_key_start(stored.fact, "sales_key")
-    sales = assign_keys(rows, ["src_txn_id"], "sales_key", start=start, partitions=scan_partitions(staging.sales))
-    write_fact(sales.select(*FACT_COLUMNS), os.path.join(root, "fact_sales"), load)
+    sales = assign_keys(star.fact_rows().drop(*DERIVED), ["src_txn_id"], "sales_key", start=start, partitions=sort_ranges(staging.sales))
+    write_fact(base_sales(sales, star.calendar).select(*FACT_COLUMNS), os.path.join(root, "fact_sales"), load)
     marks = [tuple(latest[t][1] or taken.get(t) for t in ARRIVING)]
     spark.createDataFrame(marks, SCHEMAS["commits"]).coalesce(1).write.parquet(os.path.join(root, "commits", load))
     return read_refreshed(spark, root).fact

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kirana.functions import calendar as cal_fn
 from kirana.functions.calendar import Calendar
 from kirana.functions.text import clean
-from kirana.operators.keys import assign_keys, known_rows, scan_partitions
+from kirana.operators.keys import assign_keys, known_rows, sort_ranges
 from kirana.operators.lookup import sized_join
 
 #: End date of an open (current) history version.
@@ -115,7 +115,7 @@ def _keyed(df: DataFrame, order: list[str], key: str, source: DataFrame) -> Data
     every output column so the numbering never depends on how input is split.
     ``source`` is the staging scan the rows come from (it sizes the sort)."""
     tie_break = [c for c in df.columns if c not in order and not c.startswith("_")]
-    out = assign_keys(df, [*order, *tie_break], key, partitions=scan_partitions(source))
+    out = assign_keys(df, [*order, *tie_break], key, partitions=sort_ranges(source))
     result = out.drop(*[c for c in out.columns if c.startswith("_")])
     result.row_count = known_rows(out)
     return result

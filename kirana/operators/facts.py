@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
-from kirana.operators.keys import assign_keys, scan_partitions
+from kirana.operators.keys import assign_keys, sort_ranges
 from kirana.operators.lookup import sized_join
 from kirana.functions.measures import hundredths_to_pct
 from kirana.operators.star import FACT_COLUMNS, batch_id, margin_hundredths
@@ -124,9 +124,11 @@ class StrictStar:
     @cached_property
     def fact(self) -> DataFrame:
         """The strict fact, sales_key gapless from 1 (ordered by staged id)."""
-        keyed = assign_keys(self.fact_rows(), ["src_txn_id"], "sales_key",
-                            partitions=scan_partitions(self.staging.sales))
-        return keyed.select(*FACT_COLUMNS)
+        rows = self.fact_rows().drop("profit_margin_pct", "etl_batch_id")
+        keyed = assign_keys(rows, ["src_txn_id"], "sales_key", partitions=sort_ranges(self.staging.sales))
+        return keyed.select(
+            "*", strict_margin(F.col("gross_revenue"), F.col("gross_profit")).alias("profit_margin_pct"),
+            batch_id(F.col("sale_date")).alias("etl_batch_id")).select(*FACT_COLUMNS)
 
     def share_dimensions(self, other) -> "StrictStar":
         """Reuse the date, store and promotion dimensions of another star over

@@ -4,20 +4,21 @@ A global ``row_number()`` runs in a single partition, and
 ``monotonically_increasing_id()`` alone is neither gapless nor stable.  Here the
 rows are range-partitioned and sorted on the natural key (a tie-breaker column
 spreads a hot key or a block of identical rows over several partitions), the
-sorted result is checkpointed so its partitions are fixed, each partition is
+sorted result is written so its partitions are fixed, each partition is
 counted, and every row's key is its partition's running offset plus its
-position inside the partition.  Only one number per partition reaches the
+position in the partition's file.  Only one number per partition reaches the
 driver; the offsets travel back inside the plan as a literal array.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kirana.session import reliable_checkpoint
+from kirana.session import checkpoint_dir
 
 _TIE = "_kirana_tie"
 _PID = "_kirana_pid"
@@ -26,8 +27,8 @@ _PID = "_kirana_pid"
 #: disk where needed, instead of exchanging blocks between every pair of its splits.
 MAX_RANGES = 10_000
 
-# monotonically_increasing_id() packs the partition index above the low 33 bits.
-_POSITION_BITS = 33
+#: Rows that one range should hold, so that a task's memory doesn't grow with the table.
+RANGE_ROWS = 500_000
 
 
 def sort_spec(cols: Sequence[str | Column]) -> list[Column]:
@@ -38,13 +39,13 @@ def sort_spec(cols: Sequence[str | Column]) -> list[Column]:
     return out
 
 
-def scan_partitions(df: DataFrame) -> int:
-    """Split count of a plain table scan (planning only, nothing runs).
+def sort_ranges(source: DataFrame) -> int:
+    """Ranges in which to sort the rows of a plain table scan: one per split, more if a range would exceed ``RANGE_ROWS``.
 
-    Use it on a source table, not on a plan with shuffles: adaptive execution
-    would run those shuffles just to report the final partition count.
+    Use it on a source table, not on a plan with shuffles, which would run for it.
+    A split of compressed columns can hold many times more rows than a task should sort.
     """
-    return df.rdd.getNumPartitions()
+    return max(source.rdd.getNumPartitions(), -(-source.count() // RANGE_ROWS))
 
 
 def assign_keys(
@@ -58,34 +59,33 @@ def assign_keys(
 
     Rows that tie on ``order_by`` get consecutive keys in an unspecified order.
     The key column comes first in the result.  Eager: the sorted rows are
-    written to the session's checkpoint folder, and one count per partition
+    written to the session's checkpoint folder as Parquet, and one count per partition
     (a list as long as the partition count) comes back to the driver, where
     the running offsets are taken.  The result carries ``row_count`` so
     callers can size joins without counting again.  ``partitions`` is the
-    number of sort partitions, normally the source scan's split count; it is
+    number of sort partitions, normally :func:`sort_ranges` of the source; it is
     held to ``MAX_RANGES``.
     """
     spec = sort_spec(order_by)
-    # The source scan's split count follows the input size (and the core count
-    # for small inputs); without it, fall back to the session's shuffle width.
-    parts = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    # Ranges sized by the source follow the input; without them, fall back to the session's shuffle width.
+    spark = df.sparkSession
+    parts = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     ordered = tagged.repartitionByRange(parts, *spec, F.col(_TIE)).sortWithinPartitions(*spec, F.col(_TIE))
-    ordered = reliable_checkpoint(ordered.drop(_TIE))
+    numbered = ordered.select(*[F.col(c) for c in df.columns], F.spark_partition_id().alias(_PID))
+    path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    # One file per partition: positions count from its start.
+    numbered.write.option("maxRecordsPerFile", 0).parquet(path)
+    stored = spark.read.schema(numbered.schema).parquet(path)
 
-    pid = F.spark_partition_id()
-    sizes = dict(
-        ordered.groupBy(pid.alias(_PID)).agg(F.count(F.lit(1)).alias("_n")).collect()
-    )
-    parts = ordered.rdd.getNumPartitions()
+    sizes = dict(stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], 0
-    for p in range(parts):
+    for p in range(max(sizes, default=0) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"), pid + 1)
-    pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)
-    key_col = (F.lit(start).cast("long") + offset + pos).alias(key)
-    keyed = ordered.select(key_col, *[F.col(c) for c in df.columns])
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col(_PID) + 1)
+    key_col = (F.lit(start).cast("long") + offset + F.col("_metadata.row_index")).alias(key)
+    keyed = stored.select(key_col, *[F.col(c) for c in df.columns])
     keyed.row_count = running
     return keyed
 

@@ -35,7 +35,7 @@ from kirana.functions import measures as m
 from kirana.functions import totals
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
-from kirana.operators.keys import assign_keys, known_rows, scan_partitions
+from kirana.operators.keys import assign_keys, known_rows, sort_ranges
 from kirana.operators.lookup import can_broadcast, sized_join
 from kirana.session import reliable_checkpoint
 from kirana.sources.staging import Staging
@@ -45,6 +45,9 @@ DEFAULT_MEMBER_KEY = 1
 
 FACT_COLUMNS = schemas.column_names(schemas.FACT_SALES)
 
+#: Fact columns that follow from others of the same row, so joins and sorts needn't carry them.
+DERIVED = ("date_key", "profit_margin_pct", "etl_batch_id")
+
 Attrs = Iterable[str] | Mapping[str, str]
 
 
@@ -252,7 +255,7 @@ class LenientStar:
         {column: output name} map; ``keys`` names dimensions whose key alone is
         needed.  Passing an empty list still resolves that dimension's key.
         """
-        df = base_sales(self.staging.sales, self.calendar)
+        df = self.staging.sales
         wanted = {"customer": customer, "product": product, "store": store, "promotion": promotion}
         for k in keys:
             if wanted.get(k) is None:
@@ -261,7 +264,7 @@ class LenientStar:
         for name in ("promotion", "store", "product", "customer"):
             if wanted[name] is not None:
                 df = self._attach(df, name, attribute_names(wanted[name]))
-        return with_date_attributes(df, attribute_names(date), self.calendar)
+        return with_date_attributes(base_sales(df, self.calendar), attribute_names(date), self.calendar)
 
     def summed_sales(
         self,
@@ -296,7 +299,7 @@ class LenientStar:
     @cached_property
     def fact(self) -> DataFrame:
         """The lenient fact: one row per staged sale, sales_key gapless by src_txn_id."""
-        keyed = assign_keys(self.fact_rows(), ["src_txn_id"], "sales_key",
-                            partitions=scan_partitions(self.staging.sales))
-        return keyed.select(*FACT_COLUMNS)
+        keyed = assign_keys(self.fact_rows().drop(*DERIVED), ["src_txn_id"], "sales_key",
+                            partitions=sort_ranges(self.staging.sales))
+        return base_sales(keyed, self.calendar).select(*FACT_COLUMNS)
 

@@ -24,10 +24,10 @@ from kirana.operators import dimensions as dims
 from kirana.operators import quality, scd
 from kirana.operators.facts import StrictStar
 from kirana.operators.facts import price_sales as _price_sales
-from kirana.operators.keys import assign_keys, scan_partitions
+from kirana.operators.keys import assign_keys, sort_ranges
 from kirana.operators.latest import latest_sales, without_id
 from kirana.operators.loaded import LoadedStar
-from kirana.operators.star import FACT_COLUMNS, LenientStar
+from kirana.operators.star import DERIVED, FACT_COLUMNS, LenientStar, base_sales
 from kirana.plans import analytics, reports, review, views
 from kirana.plans import customers as customer_plans
 from kirana.plans.cube import sales_cube as _sales_cube
@@ -322,7 +322,7 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Gapless customer keys in natural-key order, assigned without a single-task sort."""
     customers = read_table(spark, root, "stg_customers").select("src_customer_id", "etl_load_date")
     return assign_keys(customers, ["src_customer_id", "etl_load_date"], "customer_key",
-                       partitions=scan_partitions(customers))
+                       partitions=sort_ranges(customers))
 
 
 # ---- data quality --------------------------------------------------------------------
@@ -426,9 +426,9 @@ def scd2_replay_batches(spark: SparkSession, root: str, out_root: str | None = N
 def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The default fact with each sale credited to the customer version valid on its date."""
     rows = _point_in_time_sales(spark, root, {}, keys=("product", "store", "promotion"))
-    keyed = assign_keys(rows.select(*[c for c in FACT_COLUMNS if c != "sales_key"], "src_txn_id"),
-                        ["src_txn_id"], "sales_key", partitions=scan_partitions(read_table(spark, root, "stg_sales")))
-    return keyed.select(*FACT_COLUMNS)
+    keyed = assign_keys(rows.select(*[c for c in FACT_COLUMNS if c not in ("sales_key", *DERIVED)], "src_txn_id"),
+                        ["src_txn_id"], "sales_key", partitions=sort_ranges(read_table(spark, root, "stg_sales")))
+    return base_sales(keyed, lenient_star(spark, root).calendar).select(*FACT_COLUMNS)
 
 
 def tier_revenue_point_in_time(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kirana.operators import scd
+from kirana.operators import keys, scd
 from kirana.operators.dimensions import dim_customer_snapshot
 from kirana.operators.keys import assign_keys
 from kirana.operators.star import LenientStar
@@ -36,6 +36,16 @@ def test_keys_start_offset_and_empty_input(spark):
     assert assign_keys(empty, ["id"], "k").count() == 0
 
 
+def test_ranges_follow_the_rows_not_only_the_splits(spark, monkeypatch):
+    monkeypatch.setattr(keys, "RANGE_ROWS", 10)
+    source = spark.range(0, 195, 1, 2)
+    assert keys.sort_ranges(source) == 20
+    keyed = assign_keys(source, ["id"], "k", partitions=keys.sort_ranges(source))
+    assert [(r.k, r.id) for r in keyed.orderBy("k").collect()] == [(i + 1, i) for i in range(195)]
+    # The fixed copy is a compressed table, one file per range.
+    assert 10 <= len(keyed.inputFiles()) <= 20
+
+
 def _base(spark):
     customers = [
         customer(1, tier="Silver", reg=D(2020, 1, 1)),
