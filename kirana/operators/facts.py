@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
+from kirana.operators.assembly import PLACE, assembled, placed
 from kirana.operators.keys import assign_keys, sort_ranges
 from kirana.operators.lookup import sized_join
 from kirana.functions.measures import hundredths_to_pct
@@ -37,6 +38,17 @@ def strict_margin(revenue: Column, profit: Column) -> Column:
     return hundredths_to_pct(margin_hundredths(revenue, profit)).try_cast("decimal(6,2)")
 
 
+def _derived(keyed: DataFrame) -> DataFrame:
+    """The whole fact from the columns that joins and sorts carry."""
+    return keyed.select(
+        "*", strict_margin(F.col("gross_revenue"), F.col("gross_profit")).alias("profit_margin_pct"),
+        batch_id(F.col("sale_date")).alias("etl_batch_id")).select(*FACT_COLUMNS)
+
+
+#: What a sale needs to be loaded, besides its members.
+_SOLD = "gross_revenue > 0 and quantity > 0"
+
+
 @dataclass
 class StrictStar:
     """The strict star over one set of staging tables for one run date."""
@@ -103,13 +115,17 @@ class StrictStar:
                 self.__dict__.setdefault(name, df)
         return self
 
-    def fact_rows(self) -> DataFrame:
-        """Strict fact rows before sales keys are assigned."""
+    def _matched(self, df: DataFrame) -> DataFrame:
+        """Every combination of a sale with members that carry its ids; small dimensions come first."""
         self.prepare()
-        df = self.staging.sales.where((F.col("gross_revenue") > 0) & (F.col("quantity") > 0))
-        for _, lookup, col, key in self._matches():
+        for _, lookup, col, key in sorted(self._matches(), key=lambda m: m[3] in ("customer_key", "product_key")):
             joined = sized_join(df, lookup, col, "_m_id", "inner")
             df = joined.drop("_m_id").withColumnRenamed("_m_key", key)
+        return df
+
+    def fact_rows(self) -> DataFrame:
+        """Strict fact rows before sales keys are assigned."""
+        df = self._matched(self.staging.sales.where(_SOLD))
         return df.select(
             *[F.col(c) for c in ("date_key", "customer_key", "product_key", "store_key", "promotion_key")],
             "sale_date", "sale_time", "payment_method", "channel", "quantity", "unit_price", "discount_pct",
@@ -125,10 +141,17 @@ class StrictStar:
     def fact(self) -> DataFrame:
         """The strict fact, sales_key gapless from 1 (ordered by staged id)."""
         rows = self.fact_rows().drop("profit_margin_pct", "etl_batch_id")
-        keyed = assign_keys(rows, ["src_txn_id"], "sales_key", partitions=sort_ranges(self.staging.sales))
-        return keyed.select(
-            "*", strict_margin(F.col("gross_revenue"), F.col("gross_profit")).alias("profit_margin_pct"),
-            batch_id(F.col("sale_date")).alias("etl_batch_id")).select(*FACT_COLUMNS)
+        return _derived(assign_keys(rows, ["src_txn_id"], "sales_key", partitions=sort_ranges(self.staging.sales)))
+
+    def fact_by_month(self) -> DataFrame:
+        """The rows of :attr:`fact`, dealt to tasks by month (see :mod:`kirana.operators.assembly`)."""
+        rows, parts = placed(self.staging.sales.where(_SOLD))
+        ids = ["sale_date", "src_customer_id", "src_product_id", "src_store_id", "promotion_name"]
+        matched = self._matched(rows.select(*PLACE, "src_txn_id", *ids)).drop(*ids)
+        keyed = assign_keys(matched, ["src_txn_id"], "sales_key", partitions=sort_ranges(self.staging.sales))
+        loaded = F.lit(str(self.run_date)).cast("date").alias("etl_load_date")
+        copied = [c for c in FACT_COLUMNS if c in rows.columns and c != "etl_load_date"]
+        return _derived(assembled(rows.select(*PLACE, *copied), keyed.drop("src_txn_id"), parts).select("*", loaded))
 
     def share_dimensions(self, other) -> "StrictStar":
         """Reuse the date, store and promotion dimensions of another star over

@@ -48,6 +48,14 @@ def sort_ranges(source: DataFrame) -> int:
     return max(source.rdd.getNumPartitions(), -(-source.count() // RANGE_ROWS))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder as Parquet, one file per partition, so that positions count from its start."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.option("maxRecordsPerFile", 0).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def assign_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -72,20 +80,16 @@ def assign_keys(
     parts = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     ordered = tagged.repartitionByRange(parts, *spec, F.col(_TIE)).sortWithinPartitions(*spec, F.col(_TIE))
-    numbered = ordered.select(*[F.col(c) for c in df.columns], F.spark_partition_id().alias(_PID))
-    path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
-    # One file per partition: positions count from its start.
-    numbered.write.option("maxRecordsPerFile", 0).parquet(path)
-    stored = spark.read.schema(numbered.schema).parquet(path)
+    fixed = stored(ordered.select(*[F.col(c) for c in df.columns], F.spark_partition_id().alias(_PID)))
 
-    sizes = dict(stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")).collect())
+    sizes = dict(fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], 0
     for p in range(max(sizes, default=0) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col(_PID) + 1)
     key_col = (F.lit(start).cast("long") + offset + F.col("_metadata.row_index")).alias(key)
-    keyed = stored.select(key_col, *[F.col(c) for c in df.columns])
+    keyed = fixed.select(key_col, *[F.col(c) for c in df.columns])
     keyed.row_count = running
     return keyed
 

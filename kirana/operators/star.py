@@ -21,7 +21,7 @@ scale and are then shuffle-joined.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -35,6 +35,7 @@ from kirana.functions import measures as m
 from kirana.functions import totals
 from kirana.functions.calendar import Calendar
 from kirana.operators import dimensions as dims
+from kirana.operators.assembly import PLACE, assembled, placed
 from kirana.operators.keys import assign_keys, known_rows, sort_ranges
 from kirana.operators.lookup import can_broadcast, sized_join
 from kirana.session import reliable_checkpoint
@@ -303,3 +304,29 @@ class LenientStar:
                             partitions=sort_ranges(self.staging.sales))
         return base_sales(keyed, self.calendar).select(*FACT_COLUMNS)
 
+    def fact_parts(self, credit: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+        """The ids of all sales, still to be numbered by ``src_txn_id``, and what makes the fact of them once they are.
+
+        That fact is dealt to tasks by month (see :mod:`kirana.operators.assembly`).  ``credit`` gives sales another
+        ``customer_key`` than that of the latest member; it gets their ids and dates.
+        """
+        self.prepare(("customer", "product", "store", "promotion"))
+        rows, parts = placed(self.staging.sales)
+        ids = self._attach(rows.select(*PLACE, "src_txn_id", "sale_date", "src_customer_id", "src_product_id"), "product", {})
+        ids = self._attach(ids, "customer", {}) if credit is None else credit(ids)
+        rows = self._attach(self._attach(rows, "promotion", {}), "store", {})
+        looked_up = ("sales_key", "product_key", "customer_key", *DERIVED)
+        rows = rows.select(*PLACE, *[c for c in FACT_COLUMNS if c not in looked_up])
+
+        def whole(keyed: DataFrame) -> DataFrame:
+            return base_sales(assembled(rows, keyed.drop("src_txn_id"), parts), self.calendar).select(*FACT_COLUMNS)
+
+        return ids.select(*PLACE, "src_txn_id", "product_key", "customer_key"), whole
+
+    def fact_by_month(self, start: int = 1, credit: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows of :attr:`fact` as :meth:`fact_parts` deals them, with keys from ``start``."""
+        ids, whole = self.fact_parts(credit)
+        keyed = assign_keys(ids, ["src_txn_id"], "sales_key", start=start, partitions=sort_ranges(self.staging.sales))
+        fact = whole(keyed)
+        fact.row_count = known_rows(keyed)
+        return fact
