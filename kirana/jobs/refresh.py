@@ -21,7 +21,7 @@ from kirana.jobs.warehouse import LAYERS, write_fact
 from kirana.operators.dimensions import dim_date
 from kirana.operators.keys import assign_keys, next_key_start, sort_ranges
 from kirana.operators.loaded import LoadedStar
-from kirana.operators.star import DERIVED, FACT_COLUMNS, LenientStar, base_sales
+from kirana.operators.star import FACT_COLUMNS, LenientStar
 from kirana.sources.staging import Staging
 
 #: Staging tables that arrive in loads.
@@ -67,8 +67,9 @@ def refresh_star(spark: SparkSession, staging: Staging, root: str, until: dt.dat
     members = _extend_members(spark, LenientStar(fresh), stored, latest, root, load)
     star = LenientStar(fresh).with_dimensions(members)
     start = 1 if stored is None else next_key_start(stored.fact, "sales_key")
-    sales = assign_keys(star.fact_rows().drop(*DERIVED), ["src_txn_id"], "sales_key", start=start, partitions=sort_ranges(staging.sales))
-    write_fact(base_sales(sales, star.calendar).select(*FACT_COLUMNS), os.path.join(root, "fact_sales"), load)
+    ids, whole = star.fact_parts()
+    sales = assign_keys(ids, ["src_txn_id"], "sales_key", start=start, partitions=sort_ranges(staging.sales))
+    write_fact(whole(sales), os.path.join(root, "fact_sales"), load, by_month=True)
     marks = [tuple(latest[t][1] or taken.get(t) for t in ARRIVING)]
     spark.createDataFrame(marks, SCHEMAS["commits"]).coalesce(1).write.parquet(os.path.join(root, "commits", load))
     return read_refreshed(spark, root).fact
