@@ -27,7 +27,7 @@ from kirana.operators.facts import price_sales as _price_sales
 from kirana.operators.keys import assign_keys, sort_ranges
 from kirana.operators.latest import latest_sales, without_id
 from kirana.operators.loaded import LoadedStar
-from kirana.operators.star import DERIVED, FACT_COLUMNS, LenientStar, base_sales
+from kirana.operators.star import LenientStar
 from kirana.plans import analytics, reports, review, views
 from kirana.plans import customers as customer_plans
 from kirana.plans.cube import sales_cube as _sales_cube
@@ -400,14 +400,13 @@ def scd_audit(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd_audit(_history(spark, root)[1].dimension)
 
 
-def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
+def _point_in_time_sales(spark: SparkSession, root: str, attrs: dict[str, str]) -> DataFrame:
     star, applied = _history(spark, root)
     dim = applied.dimension
     versions = scd.versions_for_lookup(star.dim_customer, dim)
     default_row = dim.where(F.col("customer_key") == 1).select(*attrs).first()
     default = default_row.asDict() if default_row is not None else {}
-    sales = star.sales(keys=keys)
-    return scd.credit_versions(sales, versions, default, attrs)
+    return scd.credit_versions(star.sales(), versions, default, attrs)
 
 
 def scd2_replay_batches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -425,10 +424,9 @@ def scd2_replay_batches(spark: SparkSession, root: str, out_root: str | None = N
 
 def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The default fact with each sale credited to the customer version valid on its date."""
-    rows = _point_in_time_sales(spark, root, {}, keys=("product", "store", "promotion"))
-    keyed = assign_keys(rows.select(*[c for c in FACT_COLUMNS if c not in ("sales_key", *DERIVED)], "src_txn_id"),
-                        ["src_txn_id"], "sales_key", partitions=sort_ranges(read_table(spark, root, "stg_sales")))
-    return base_sales(keyed, lenient_star(spark, root).calendar).select(*FACT_COLUMNS)
+    star, applied = _history(spark, root)
+    versions = scd.versions_for_lookup(star.dim_customer, applied.dimension)
+    return star.fact_by_month(credit=lambda sales: scd.credit_versions(sales, versions, {}))
 
 
 def tier_revenue_point_in_time(spark: SparkSession, root: str) -> DataFrame:
