@@ -116,9 +116,9 @@ class StrictStar:
         return self
 
     def _matched(self, df: DataFrame) -> DataFrame:
-        """Every combination of a sale with members that carry its ids; small dimensions come first."""
+        """Every combination of a sale with members that carry its ids."""
         self.prepare()
-        for _, lookup, col, key in sorted(self._matches(), key=lambda m: m[3] in ("customer_key", "product_key")):
+        for _, lookup, col, key in self._matches():
             joined = sized_join(df, lookup, col, "_m_id", "inner")
             df = joined.drop("_m_id").withColumnRenamed("_m_key", key)
         return df
